@@ -26,7 +26,7 @@ def remove_literal(c, text: str) -> Column:
 def normalize_text(c) -> Column:
     """Delete every character that is not a Unicode letter, Unicode digit or white space (no
     space is left in its place), then lower-case. Accented letters and digits stay."""
-    return F.lower(F.regexp_replace(col_of(c), r"[^\p{L}\p{N}\s]", ""))
+    return F.lower(F.regexp_replace(col_of(c), r"[^\p{L}\p{N}\s\p{Z}]", ""))
 
 
 def power_feature(c, p: float = 2) -> Column:

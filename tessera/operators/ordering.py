@@ -18,6 +18,17 @@ def _bounds_expr(key: Column, buckets: int) -> Column:
     return F.percentile_approx(key.cast("double"), probs, 10 * buckets)
 
 
+def _count_below(x: Column, bounds: list[float], offset: int = 0) -> Column:
+    """Number of sorted literal ``bounds`` strictly below ``x``, as a binary search of nested
+    CASE expressions (depth log2 of the bound count)."""
+    if not bounds:
+        return F.lit(offset)
+    mid = len(bounds) // 2
+    return F.when(x > F.lit(bounds[mid]),
+                  _count_below(x, bounds[mid + 1:], offset + mid + 1)).otherwise(
+        _count_below(x, bounds[:mid], offset))
+
+
 def ordered_position(df: DataFrame, order_cols: list, partition_cols: list[str] | None = None,
                      weight: str | Column | None = None, out: str = "position",
                      buckets: int = 64, sums: dict | None = None) -> DataFrame:
@@ -41,9 +52,8 @@ def ordered_position(df: DataFrame, order_cols: list, partition_cols: list[str]
         staged = staged.withColumn("_bucket", bucket).drop("_bounds")
     else:
         row = df.agg(_bounds_expr(lead, buckets).alias("_bounds")).first()
-        bnds = [float(b) for b in (row["_bounds"] or [])] if row else []
-        arr = F.array(*[F.lit(b) for b in bnds]) if bnds else F.array().cast("array<double>")
-        staged = df.withColumn("_bucket", F.size(F.filter(arr, lambda b: b < lead.cast("double"))))
+        bnds = sorted({float(b) for b in (row["_bounds"] or [])}) if row else []
+        staged = df.withColumn("_bucket", _count_below(lead.cast("double"), bnds))
 
     allw = {out: w, **{k: (F.col(v) if isinstance(v, str) else v) for k, v in sums.items()}}
     names = list(allw)
@@ -65,3 +75,12 @@ def ordered_position(df: DataFrame, order_cols: list, partition_cols: list[str]
         outs[k] = F.col(f"_o{i}") + local
     drop = ["_bucket"] + [f"_w{i}" for i in range(len(names))] + [f"_o{i}" for i in range(len(names))]
     return staged.withColumns(outs).drop(*drop)
+
+
+def string_order_key(col) -> Column:
+    """A non-negative long that orders like the first 7 UTF-8 bytes of a string (binary string
+    order), to use as the leading key of ``ordered_position`` for text. Strings sharing those
+    bytes tie on the key and are ordered by the full string inside one range."""
+    c = F.col(col) if isinstance(col, str) else col
+    head = F.hex(F.substring(F.encode(c, "UTF-8"), 1, 7))
+    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("long")
