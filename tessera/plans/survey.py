@@ -180,6 +180,12 @@ def survey_category_levels(spark: SparkSession, root: str) -> DataFrame:
                                          rank.alias("knowledge_rank"))
 
 
+def survey_response_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Responses per day and trust answer, tallied as a stream and upserted per key."""
+    from tessera.streaming.jobs import survey_response_tally
+    return survey_response_tally(spark, root)
+
+
 # Reference SQL (DuckDB dialect).
 
 _EDU_SQL = ("CASE WHEN lower(trim(q3)) = 'secondary school' THEN 'No degree' "
@@ -350,3 +356,7 @@ WITH rep AS ({_REPAIR_SQL})
 SELECT {_FILLED}, {", ".join(f"rep.q7_{i}" for i in range(1, 19))}
 FROM survey_responses LEFT JOIN rep USING (urn)
 """
+
+SURVEY_RESPONSE_STREAM_SQL = """
+SELECT CAST(submitted_at AS DATE) AS day, q12, COUNT(*) AS n FROM survey_responses GROUP BY ALL
+"""

@@ -74,6 +74,12 @@ def training_model_summary(spark: SparkSession, root: str) -> DataFrame:
         .alias("mean_best_val_accuracy"))
 
 
+def training_best_epoch_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Best epochs kept current from the log read as a stream, upserted per run."""
+    from tessera.streaming.jobs import training_best_epoch_live
+    return training_best_epoch_live(spark, root)
+
+
 # Reference SQL (DuckDB dialect).
 
 _FINAL = """
@@ -111,3 +117,5 @@ SELECT model_name, COUNT(*) AS runs, SUM(div) AS diverged_runs,
        AVG(val_accuracy_at_best) FILTER (WHERE best_epoch IS NOT NULL) AS mean_best_val_accuracy
 FROM best JOIN d USING (run_id) GROUP BY model_name
 """
+
+TRAINING_BEST_EPOCH_STREAM_SQL = TRAINING_BEST_EPOCH_SQL
