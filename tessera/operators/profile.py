@@ -160,22 +160,22 @@ def approx_quantiles(df: DataFrame, cols: list[str], probs: list[float],
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete rows, with the number of
-    rows used; null when either column has zero variance there. One aggregate."""
+    rows used; null when either column has zero variance there. Each row is expanded into its
+    column pairs inside the scan and aggregated map-side, so the output of a partition is one
+    row per pair and the plan stays small however many columns there are."""
     pairs = list(product(cols, cols))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
+    structs = []
+    for a, b in pairs:
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x = F.when(both, F.col(a).cast("double"))
-        y = F.when(both, F.col(b).cast("double"))
-        aggs += [F.count_if(both).alias(f"n{i}"), F.corr(x, y).alias(f"c{i}"),
-                 F.var_pop(x).alias(f"vx{i}"), F.var_pop(y).alias(f"vy{i}")]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                     F.col(f"n{i}").cast("bigint").alias("n"),
-                     F.when((F.col(f"vx{i}") > 0) & (F.col(f"vy{i}") > 0),
-                            F.col(f"c{i}")).alias("corr"))
-            for i, (a, b) in enumerate(pairs)]
-    return wide.select(F.inline(F.array(*rows)))
+        structs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                                F.when(both, F.col(a).cast("double")).alias("x"),
+                                F.when(both, F.col(b).cast("double")).alias("y")))
+    long = df.select(F.inline(F.array(*structs)))
+    agg = long.groupBy("column_a", "column_b").agg(
+        F.count("x").cast("bigint").alias("n"), F.corr("x", "y").alias("_c"),
+        F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"))
+    return agg.select("column_a", "column_b", "n",
+                      F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_c")).alias("corr"))
 
 
 def box_stats(long: DataFrame, group_cols: list[str], whisker: float = 1.5) -> DataFrame:

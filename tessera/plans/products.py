@@ -279,3 +279,63 @@ def product_category_cascade(spark, root, alpha: float = 1.0):
                         output_path(spark, "tables", "product_predicted_paths"))
     acc = hierarchy_accuracy(test, paths, f_te, ct, cl)
     return acc.filter(F.col("parent").isNull())
+
+
+# Reference SQL (DuckDB dialect).
+
+_NORM = "lower(regexp_replace(description, '[^\\p{L}\\p{N}\\s\\p{Z}]', '', 'g'))"
+_TOKENS = f"list_filter(regexp_split_to_array({_NORM}, '[\\s\\p{{Z}}]+'), lambda t: t <> '')"
+_TRI = (f"(SELECT listing_id, {_TOKENS} AS t FROM product_listings WHERE description IS NOT NULL)")
+_GRAMS = ("(SELECT listing_id, CASE WHEN len(t) < 3 THEN []::VARCHAR[] ELSE "
+          "list_transform(range(1, len(t) - 1), lambda i: t[i] || ' ' || t[i + 1] || ' ' || t[i + 2]) "
+          "END AS trigrams FROM " + _TRI + ")")
+
+_PRODUCT_SQL = {
+    "product_normalized_text": f"SELECT listing_id, {_NORM} AS normalised, {_TOKENS} AS tokens "
+                               "FROM product_listings WHERE description IS NOT NULL",
+    "product_trigrams": f"SELECT listing_id, trigrams FROM {_GRAMS}",
+    "product_term_counts": f"SELECT listing_id, term, COUNT(*) AS count FROM "
+                           f"(SELECT listing_id, unnest(trigrams) AS term FROM {_GRAMS}) GROUP BY ALL",
+    "product_vocabulary": (
+        f"WITH c AS (SELECT term, COUNT(DISTINCT listing_id) AS doc_freq FROM "
+        f"(SELECT listing_id, unnest(trigrams) AS term FROM {_GRAMS}) GROUP BY term) "
+        "SELECT term, doc_freq, CAST(ROW_NUMBER() OVER (ORDER BY term) - 1 AS INTEGER) AS term_index FROM c"),
+    "product_tfidf": (
+        f"WITH tc AS (SELECT listing_id, term, COUNT(*) AS cnt FROM "
+        f"(SELECT listing_id, unnest(trigrams) AS term FROM {_GRAMS}) GROUP BY ALL), "
+        "df AS (SELECT term, COUNT(*) AS d FROM tc GROUP BY term), "
+        "n AS (SELECT COUNT(*) AS n FROM product_listings WHERE description IS NOT NULL), "
+        "r AS (SELECT listing_id, term, cnt * (ln((1 + n.n) / (1.0 + d)) + 1) AS raw FROM tc JOIN df USING (term), n) "
+        "SELECT listing_id, term, raw / sqrt(SUM(raw * raw) OVER (PARTITION BY listing_id)) AS weight FROM r"),
+    "product_profile": " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, COUNT({c}) AS non_null, COUNT(*) - COUNT({c}) AS nulls, "
+        f"COUNT(DISTINCT {c}) AS distinct_values, "
+        f"(SELECT {c} FROM product_listings WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY COUNT(*) DESC, {c} LIMIT 1) AS top, "
+        f"(SELECT COUNT(*) FROM product_listings WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY COUNT(*) DESC, {c} LIMIT 1) AS top_n "
+        "FROM product_listings" for c in ["description", "level_1", "level_2", "level_3"]),
+    "product_rare_class_filter": (
+        "WITH a AS (SELECT * FROM product_listings WHERE description IS NOT NULL AND level_1 IS NOT NULL "
+        "AND level_2 IS NOT NULL AND level_3 IS NOT NULL), "
+        "b AS (SELECT * FROM a WHERE level_2 IN (SELECT level_2 FROM a GROUP BY level_2 HAVING COUNT(*) >= 10)) "
+        "SELECT listing_id, description, level_1, level_2, level_3 FROM b "
+        "WHERE level_3 IN (SELECT level_3 FROM b GROUP BY level_3 HAVING COUNT(*) >= 10)"),
+    "product_label_encoding": " UNION ALL ".join(
+        f"SELECT '{c}' AS level_name, v AS value, CAST(ROW_NUMBER() OVER (ORDER BY v) - 1 AS INTEGER) AS code "
+        f"FROM (SELECT DISTINCT {c} AS v FROM product_listings WHERE {c} IS NOT NULL)"
+        for c in ["level_1", "level_2", "level_3"]),
+    "product_level_pairs": (
+        "WITH p AS (SELECT level_1, level_2, COUNT(*) AS n, COUNT(DISTINCT level_3) AS leaves "
+        "FROM product_listings WHERE level_1 IS NOT NULL AND level_2 IS NOT NULL GROUP BY ALL) "
+        "SELECT level_1, level_2, n, leaves, COUNT(*) OVER (PARTITION BY level_1) AS siblings FROM p"),
+}
+
+
+PRODUCT_NORMALIZED_TEXT_SQL = _PRODUCT_SQL["product_normalized_text"]
+PRODUCT_TRIGRAMS_SQL = _PRODUCT_SQL["product_trigrams"]
+PRODUCT_TERM_COUNTS_SQL = _PRODUCT_SQL["product_term_counts"]
+PRODUCT_VOCABULARY_SQL = _PRODUCT_SQL["product_vocabulary"]
+PRODUCT_TFIDF_SQL = _PRODUCT_SQL["product_tfidf"]
+PRODUCT_PROFILE_SQL = _PRODUCT_SQL["product_profile"]
+PRODUCT_RARE_CLASS_FILTER_SQL = _PRODUCT_SQL["product_rare_class_filter"]
+PRODUCT_LABEL_ENCODING_SQL = _PRODUCT_SQL["product_label_encoding"]
+PRODUCT_LEVEL_PAIRS_SQL = _PRODUCT_SQL["product_level_pairs"]

@@ -319,3 +319,109 @@ def wine_classifier_comparison(spark, root):
     ranked = sorted(accs, key=lambda m: (-accs[m], m))
     rows = [(m, float(accs[m]), ranked.index(m) + 1) for m in accs]
     return spark.createDataFrame(rows, "model string, accuracy double, rank int")
+
+
+# Reference SQL (DuckDB dialect).
+
+_F = WINE_FEATURES
+_COMPLETE = ("(SELECT sample_id, cultivar AS label, " + ", ".join(_F) +
+             " FROM wine_samples WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in _F) + ")")
+
+
+def _dist_sql(metric: str) -> str:
+    terms = [f"(q.{c} - t.{c}) * (q.{c} - t.{c})" if metric == "euclidean" else f"abs(q.{c} - t.{c})"
+             for c in _F]
+    s = " + ".join(terms)
+    return f"sqrt({s})" if metric == "euclidean" else s
+
+
+def _neighbors_sql(k: int, metric: str = "euclidean", folds: int | None = None) -> str:
+    pair = ("q.sample_id % 5 = 0 AND t.sample_id % 5 <> 0" if folds is None
+            else f"q.sample_id % {folds} <> t.sample_id % {folds}")
+    return f"""
+(SELECT * FROM (SELECT q.sample_id AS query_id, q.label AS actual, t.sample_id AS neighbor_id,
+        t.label AS neighbor_label, {_dist_sql(metric)} AS distance,
+        ROW_NUMBER() OVER (PARTITION BY q.sample_id ORDER BY {_dist_sql(metric)}, t.sample_id) AS rank
+ FROM {_COMPLETE} q JOIN {_COMPLETE} t ON {pair}) WHERE rank <= {k})"""
+
+
+def _vote_sql(neigh: str, k_expr: str, keys: str) -> str:
+    return f"""
+(SELECT {keys}, arg_min(neighbor_label, (-v, neighbor_label)) AS predicted FROM
+  (SELECT {keys}, neighbor_label, COUNT(*) AS v FROM {neigh} WHERE rank <= {k_expr}
+   GROUP BY ALL) GROUP BY ALL)"""
+
+
+WINE_FEATURE_MATRIX_SQL = (f"SELECT sample_id, [{', '.join(f'CAST({c} AS DOUBLE)' for c in _F)}] "
+                           f"AS features, label FROM {_COMPLETE}")
+
+WINE_STANDARDIZE_SQL = (
+    f"WITH c AS {_COMPLETE}, s AS (SELECT " +
+    ", ".join(f"AVG({c}) AS m_{c}, CASE WHEN STDDEV_POP({c}) = 0 THEN 1 ELSE STDDEV_POP({c}) END AS s_{c}"
+              for c in _F) + " FROM c WHERE sample_id % 5 <> 0) SELECT sample_id, [" +
+    ", ".join(f"({c} - m_{c}) / s_{c}" for c in _F) + "] AS z FROM c, s")
+
+WINE_KNN_NEIGHBORS_SQL = f"SELECT query_id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance FROM {_neighbors_sql(5)}"
+
+WINE_KNN_CLASSIFY_SQL = " UNION ALL ".join(
+    f"SELECT query_id AS sample_id, '{m}' AS metric, actual, CAST(predicted AS INTEGER) AS predicted "
+    f"FROM {_vote_sql(_neighbors_sql(5, m), '5', 'query_id, actual')}" for m in ("euclidean", "manhattan"))
+
+WINE_KNN_SWEEP_SQL = f"""
+WITH n AS {_neighbors_sql(29)}, ks AS (SELECT CAST(k AS INTEGER) AS k FROM range(3, 30) r(k)),
+nk AS (SELECT n.*, ks.k FROM n JOIN ks ON n.rank <= ks.k),
+v AS {_vote_sql('nk', 'k', 'query_id, actual, k')}
+SELECT k, AVG(CASE WHEN predicted = actual THEN 1.0 ELSE 0.0 END) AS accuracy FROM v GROUP BY k
+"""
+
+WINE_CROSS_VAL_SCORES_SQL = f"""
+WITH v AS {_vote_sql(_neighbors_sql(9, folds=10), '9', 'query_id, actual')}
+SELECT CAST(query_id % 10 AS INTEGER) AS fold, COUNT(*) AS rows,
+       AVG(CASE WHEN predicted = actual THEN 1.0 ELSE 0.0 END) AS accuracy FROM v GROUP BY ALL
+"""
+
+WINE_KNN_GRID_SEARCH_SQL = f"""
+WITH n AS {_neighbors_sql(30, folds=10)}, ks AS (SELECT CAST(k AS INTEGER) AS k FROM range(3, 31) r(k)),
+nk AS (SELECT n.*, ks.k FROM n JOIN ks ON n.rank <= ks.k),
+v AS {_vote_sql('nk', 'k', 'query_id, actual, k')},
+f AS (SELECT k, query_id % 10 AS fold, AVG(CASE WHEN predicted = actual THEN 1.0 ELSE 0.0 END) AS acc
+      FROM v GROUP BY ALL),
+m AS (SELECT k, AVG(acc) AS mean_accuracy FROM f GROUP BY k)
+SELECT k, mean_accuracy, k = (SELECT arg_min(k, (-mean_accuracy, k)) FROM m) AS is_best FROM m
+"""
+
+WINE_PAIR_DENSITY_SQL = " UNION ALL ".join(f"""
+SELECT '{a}' AS feature_a, '{b}' AS feature_b, cultivar,
+       CASE WHEN r.hi_a = r.lo_a THEN 0 ELSE LEAST(CAST(floor(({a} - r.lo_a) / ((r.hi_a - r.lo_a) / 10)) AS INTEGER), 9) END AS bin_a,
+       CASE WHEN r.hi_b = r.lo_b THEN 0 ELSE LEAST(CAST(floor(({b} - r.lo_b) / ((r.hi_b - r.lo_b) / 10)) AS INTEGER), 9) END AS bin_b,
+       COUNT(*) AS n
+FROM wine_samples, (SELECT MIN({a}) AS lo_a, MAX({a}) AS hi_a, MIN({b}) AS lo_b, MAX({b}) AS hi_b FROM wine_samples) r
+WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY ALL"""
+    for i, a in enumerate(PLOT_FEATURES) for b in PLOT_FEATURES[i + 1:])
+
+WINE_CLASS_HISTOGRAM_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS feature, r.cultivar, CAST(b.bin AS INTEGER) AS bin,
+       r.lo + b.bin * (r.hi - r.lo) / 10 AS bin_start, r.lo + (b.bin + 1) * (r.hi - r.lo) / 10 AS bin_end,
+       COALESCE(x.n, 0) AS n
+FROM (SELECT cultivar, MIN({c}) AS lo, MAX({c}) AS hi FROM wine_samples WHERE {c} IS NOT NULL GROUP BY cultivar) r
+CROSS JOIN range(0, 10) b(bin)
+LEFT JOIN (SELECT w.cultivar, CASE WHEN r2.hi = r2.lo THEN 0
+                  ELSE LEAST(CAST(floor((w.{c} - r2.lo) / ((r2.hi - r2.lo) / 10)) AS INTEGER), 9) END AS bin,
+                  COUNT(*) AS n
+           FROM wine_samples w JOIN (SELECT cultivar, MIN({c}) AS lo, MAX({c}) AS hi FROM wine_samples
+                                     WHERE {c} IS NOT NULL GROUP BY cultivar) r2 USING (cultivar)
+           WHERE w.{c} IS NOT NULL GROUP BY ALL) x ON x.cultivar = r.cultivar AND x.bin = b.bin""" for c in _F)
+
+WINE_BOX_STATS_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS feature, b.cultivar, b.q1, b.median, b.q3, b.lower_whisker, b.upper_whisker,
+       COUNT(*) FILTER (WHERE w.{c} < b.lower_whisker OR w.{c} > b.upper_whisker) AS outliers
+FROM (SELECT q.cultivar, q.q1, q.median, q.q3,
+             MIN({c}) FILTER (WHERE {c} >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+             MAX({c}) FILTER (WHERE {c} <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker
+      FROM (SELECT cultivar, QUANTILE_CONT({c}, 0.25) AS q1, QUANTILE_CONT({c}, 0.5) AS median,
+                   QUANTILE_CONT({c}, 0.75) AS q3 FROM wine_samples WHERE {c} IS NOT NULL
+            GROUP BY cultivar) q
+      JOIN wine_samples w USING (cultivar) WHERE {c} IS NOT NULL
+      GROUP BY q.cultivar, q.q1, q.median, q.q3) b
+JOIN wine_samples w ON w.cultivar = b.cultivar AND w.{c} IS NOT NULL
+GROUP BY ALL""" for c in _F)
