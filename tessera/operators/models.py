@@ -69,7 +69,7 @@ def binary_scores(predictions: DataFrame, id_col: str, label_col: str = "label")
                               score.cast("double").alias("score"))
 
 
-def grid_search(train: DataFrame, estimator, grid: list[dict], fold_col: str,
+def grid_search(train: DataFrame, estimator, grid: list[dict], fold_col: str, num_folds: int,
                 parallelism: int = 4, metric: str = "areaUnderROC"):
     """Mean k-fold score of every parameter set (in grid order) and the best set refitted on all
     training rows. Folds come from ``fold_col`` so they repeat from a seed. Parameters are bound
@@ -80,7 +80,7 @@ def grid_search(train: DataFrame, estimator, grid: list[dict], fold_col: str,
         maps.append({estimator.getParam(k): v for k, v in cand.items()})
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName=metric)
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=maps or builder.build(),
-                        evaluator=evaluator, foldCol=fold_col, parallelism=parallelism,
-                        seed=11)
+                        evaluator=evaluator, foldCol=fold_col, numFolds=num_folds,
+                        parallelism=parallelism, seed=11)
     model = cv.fit(train)
     return model.avgMetrics, model.bestModel

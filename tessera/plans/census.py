@@ -228,9 +228,9 @@ def census_model_tuning(spark: SparkSession, root: str) -> DataFrame:
     feats = feats.withColumns({"fold3": F.pmod(h, F.lit(3)).cast("int"),
                                "fold5": F.pmod(h, F.lit(5)).cast("int")}).persist()
     rows = []
-    for name, grid, fold in (("logistic_regression", _logistic_grid(), "fold3"),
-                             ("naive_bayes", _bayes_grid(), "fold5")):
-        metrics, best = models.grid_search(feats, models.binary_estimator(name), grid, fold)
+    for name, grid, fold, k in (("logistic_regression", _logistic_grid(), "fold3", 3),
+                                ("naive_bayes", _bayes_grid(), "fold5", 5)):
+        metrics, best = models.grid_search(feats, models.binary_estimator(name), grid, fold, k)
         best.write().overwrite().save(output_path(spark, "models", "census_tuned", name))
         top = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
         for i, (cand, m) in enumerate(zip(grid, metrics)):
