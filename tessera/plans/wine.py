@@ -169,10 +169,14 @@ def fold_neighbors(df: DataFrame, folds: int, k: int, metrics=("euclidean",)) ->
 
 
 def _cv_votes(spark, root, folds: int, k_max: int) -> DataFrame:
+    """For every row, its k_max nearest rows outside its own fold (fold = sample_id mod folds):
+    exactly the neighbours a model trained on the other folds would use."""
     df = complete(samples(spark, root))
-    n = fold_neighbors(df, folds, k_max)
-    merged = nn.rerank(n, k_max, ["query_id", "metric"])
-    return merged
+    f = _ids(df).withColumn("fold", F.pmod(F.col("id"), F.lit(folds)).cast("int"))
+    n = nn.knn_candidates(f, f, k_max, group_col="fold", exclude_own_group=True)
+    q = f.select(F.col("id").alias("query_id"), F.col("fold").alias("query_fold"),
+                 F.col("label").alias("actual"))
+    return n.join(q, "query_id")
 
 
 def wine_cross_val_scores(spark, root):
