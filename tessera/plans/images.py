@@ -15,7 +15,7 @@ from tessera.functions.columns import argmax, decode_labels
 from tessera.operators import images as im
 from tessera.operators import metrics
 from tessera.operators.scoring import batch_score, centroid_softmax
-from tessera.session import output_path, write_table
+from tessera.session import output_path, spread, write_table
 from tessera.sources.files import write_dataset
 from tessera.sources.tables import read_table
 
@@ -102,7 +102,8 @@ def image_reshape_check(spark, root):
 
 def valid_images(spark, root) -> DataFrame:
     df = pixels(spark, root)
-    return df.filter(F.col("pixels").isNotNull() & (F.size("pixels") == SIDE * SIDE))
+    valid = df.filter(F.col("pixels").isNotNull() & (F.size("pixels") == SIDE * SIDE))
+    return spread(valid, "image_id")
 
 
 def image_resize(spark, root):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import normalize_text, seeded_uniform
 from tessera.operators import bayes, clean, profile, text
-from tessera.session import output_path, write_table
+from tessera.session import output_path, spread, write_table
 from tessera.sources.tables import read_table
 
 LEVELS = ["level_1", "level_2", "level_3"]
@@ -22,7 +22,7 @@ def listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_tokens(df: DataFrame) -> DataFrame:
-    described = df.filter(F.col("description").isNotNull())
+    described = spread(df.filter(F.col("description").isNotNull()), "listing_id")
     return described.withColumns({"normalised": normalize_text("description"),
                                   "tokens": text.tokenize("description")})
 
@@ -111,14 +111,16 @@ def train_features(train: DataFrame, test: DataFrame):
     """TF-IDF features of train and test listings with N, document frequencies and the
     vocabulary taken from the training rows only. Returns (train_features, test_features,
     vocabulary size) with features as (listing_id, term, weight)."""
-    c_tr = text.term_counts(with_trigrams(train), "listing_id", "trigrams")
-    vocab = text.document_frequency(c_tr)
+    # The training term counts feed the vocabulary, the idf and the training weights: they
+    # are checkpointed once rather than recomputed from the text for each.
+    c_tr = text.term_counts(with_trigrams(train), "listing_id", "trigrams").checkpoint()
+    vocab = text.document_frequency(c_tr).checkpoint()
     n_docs = train.filter(F.col("description").isNotNull()).select(F.count(F.lit(1))).scalar()
     idf = text.idf_table(vocab, n_docs)
     c_te = text.term_counts(with_trigrams(test), "listing_id", "trigrams", vocab)
-    f_tr = text.tfidf(c_tr, idf, "listing_id")
-    f_te = text.tfidf(c_te, idf, "listing_id")
-    return f_tr, f_te, vocab.select(F.count(F.lit(1))).scalar()
+    f_tr = text.tfidf(c_tr, idf, "listing_id").checkpoint()
+    f_te = text.tfidf(c_te, idf, "listing_id").checkpoint()
+    return f_tr, f_te, vocab.count()
 
 
 def tree_labels(train: DataFrame) -> DataFrame:
@@ -170,7 +172,7 @@ def product_naive_bayes(spark, root):
     f_tr, f_te, v = train_features(train, test)
     labels = tree_labels(train).filter(F.col("level") == 1)
     ct, cl = bayes.fit(f_tr, labels, "listing_id", v)
-    ct, cl, f_te = ct.checkpoint(), cl.checkpoint(), f_te.checkpoint()
+    ct, cl = ct.checkpoint(), cl.checkpoint()
     routing = test.select("listing_id", F.lit(1).alias("level"), F.lit("").alias("parent"))
     pred = bayes.predict(f_te, routing, ct, cl, "listing_id")
     return test.select("listing_id", F.col("level_1").alias("actual")).join(
@@ -183,7 +185,7 @@ def _fit_fixed(spark, root):
     train, test = fixed_split(rare_class_filter(listings(spark, root)))
     f_tr, f_te, v = train_features(train, test)
     ct, cl = fit_tree(train, f_tr, v)
-    return train, test.checkpoint(), f_te.checkpoint(), ct.checkpoint(), cl.checkpoint()
+    return train, test.checkpoint(), f_te, ct.checkpoint(), cl.checkpoint()
 
 
 def product_hierarchy_predict(spark, root):
@@ -274,7 +276,7 @@ def product_category_cascade(spark, root, alpha: float = 1.0):
     path = output_path(spark, "models", "product_tree_cascade")
     model_table(ct, cl).write.mode("overwrite").partitionBy("level").parquet(path)
     ct, cl = split_model_table(spark.read.parquet(path))
-    test, f_te = test.checkpoint(), f_te.checkpoint()
+    test = test.checkpoint()
     paths = write_table(cascade(test, f_te, ct, cl),
                         output_path(spark, "tables", "product_predicted_paths"))
     acc = hierarchy_accuracy(test, paths, f_te, ct, cl)

@@ -60,3 +60,15 @@ def write_table(df, path: str, partition_by: list[str] | None = None):
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by \
         else df.sparkSession.read.parquet(path)
+
+
+def spread(df, key: str | None = None):
+    """Spread a narrow input over the cluster before CPU-heavy per-row work (text parsing,
+    pixel kernels): when the scan yields fewer splits than the default parallelism (a small or
+    single-row-group file), repartition it by ``key`` (or round robin); otherwise leave the
+    scan's own splits alone, so large inputs pay no extra shuffle."""
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key) if key else df.repartition(target)
