@@ -3,6 +3,8 @@ score, tune and save binary income classifiers."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import power_feature, seeded_uniform
 from tessera.operators import clean, models, profile, tabulate
 from tessera.operators.metrics import binary_summary
-from tessera.session import output_path, write_table
+from tessera.session import output_path, spread, write_table
 from tessera.sources.tables import read_table
 
 CATEGORICAL = ["workclass", "education", "marital_status", "occupation", "relationship", "race",
@@ -136,7 +138,7 @@ def census_random_split(spark: SparkSession, root: str) -> DataFrame:
 
 def modelling_frame(spark: SparkSession, root: str) -> DataFrame:
     """Clean rows with the binary label (1.0 for '>50K') and the train/test split."""
-    df = clean_census(census(spark, root)).withColumn(
+    df = clean_census(spread(census(spark, root), "record_id")).withColumn(
         "label", (F.col("income") == ">50K").cast("double"))
     return with_split(df)
 
@@ -192,12 +194,16 @@ def census_income_models(spark: SparkSession, root: str) -> DataFrame:
     encoder.write().overwrite().save(output_path(spark, "models", "census", "encoder"))
     train = encoder.transform(train_raw).select("record_id", "features", "label").persist()
     test = encoder.transform(test_raw).select("record_id", "features", "label").persist()
-    scored = []
-    for name in models.BINARY_MODELS:
+
+    def fit_one(name):
         pipe = Pipeline(stages=[models.binary_estimator(name)])
         fitted = models.fit_save_reload(pipe, train, output_path(spark, "models", "census", name))
-        scored.append(models.binary_scores(fitted.transform(test), "record_id")
-                      .withColumn("model", F.lit(name)))
+        return (models.binary_scores(fitted.transform(test), "record_id")
+                .withColumn("model", F.lit(name)))
+
+    # Independent fits run as concurrent Spark jobs, as CrossValidator's parallelism does.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        scored = list(pool.map(fit_one, models.BINARY_MODELS))
     allp = scored[0]
     for s in scored[1:]:
         allp = allp.unionByName(s)
