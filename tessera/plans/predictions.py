@@ -19,13 +19,17 @@ GARMENT_NAMES = ["T-shirt/top", "Trouser", "Pullover", "Dress", "Coat", "Sandal"
 BY = ["model_name"]
 
 
-def predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Stored predictions with identical repeated rows collapsed (one row per model and item)."""
-    return read_table(spark, root, "model_predictions").dropDuplicates(["model_name", "item_id"])
+def predictions(spark: SparkSession, root: str, where=None) -> DataFrame:
+    """Stored predictions with identical repeated rows collapsed (one row per model and item).
+    Repeats are exact copies, so a row filter ``where`` is applied first, in the scan."""
+    df = read_table(spark, root, "model_predictions")
+    if where is not None:
+        df = df.filter(where)
+    return df.dropDuplicates(["model_name", "item_id"])
 
 
 def binary_predictions(spark, root) -> DataFrame:
-    return predictions(spark, root).filter(F.col("model_name").isin(*BINARY_MODELS))
+    return predictions(spark, root, F.col("model_name").isin(*BINARY_MODELS))
 
 
 def prediction_confusion_matrix(spark, root):
@@ -64,7 +68,7 @@ def prediction_misclassified(spark, root):
 
 def prediction_pooled_confusion(spark, root):
     """Per model, the fold confusion matrices added up, with tp, fp, fn, precision, recall."""
-    folds = predictions(spark, root).filter(F.col("fold").isNotNull())
+    folds = predictions(spark, root, F.col("fold").isNotNull())
     cm = m.confusion_matrix(folds, BY)
     return m.per_class(cm, BY).select("model_name", F.col("cls").alias("class"), "tp", "fp",
                                       "fn", "precision", "recall")
@@ -125,7 +129,7 @@ def prediction_log_loss(spark, root):
 
 def prediction_fold_summary(spark, root):
     """Mean and population std of each cross-validated model's fold accuracies."""
-    folds = predictions(spark, root).filter(F.col("fold").isNotNull())
+    folds = predictions(spark, root, F.col("fold").isNotNull())
     per_fold = m.accuracy(folds, BY + ["fold"])
     return m.fold_summary(per_fold, BY)
 
