@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import safe_divide
+from tessera.operators.joins import broadcast_if_small
 from tessera.operators.ordering import ordered_position
 
 
@@ -163,7 +164,7 @@ def approx_roc_auc(df: DataFrame, by: list[str], actual: str = "actual", score:
     used = df.filter(F.col(score).isNotNull()).withColumn("_s", F.col(score).cast("double"))
     probs = [i / bins for i in range(1, bins)]
     bounds = used.groupBy(*by).agg(F.percentile_approx("_s", probs, 10 * bins).alias("_b"))
-    binned = used.join(F.broadcast(bounds), by).withColumn(
+    binned = used.join(broadcast_if_small(bounds, 1000), by).withColumn(
         "_bin", F.size(F.filter(F.array_distinct("_b"), lambda b: b < F.col("_s"))))
     g = binned.groupBy(*by, "_bin").agg(F.count_if(F.col(actual) == 1).alias("pos"),
                                         F.count_if(F.col(actual) != 1).alias("neg"))

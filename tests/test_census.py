@@ -57,14 +57,11 @@ def test_feature_vectors_shape(spark, small):
 
 
 def test_age_out_of_range_fails(spark):
+    # A made-up person whose age lies below the first bucket edge.
     rows = [(1, 12, "Private", 1, "HS-grad", 9, "Never-married", "Sales", "Own-child", "White",
              "Male", 0, 0, 20, "United-States", "<=50K")]
-    df = spark.createDataFrame(rows, census.census.__annotations__ and
-                               "record_id long, age int, workclass string, fnlwgt long, "
-                               "education string, educational_num int, marital_status string, "
-                               "occupation string, relationship string, race string, "
-                               "gender string, capital_gain int, capital_loss int, "
-                               "hours_per_week int, native_country string, income string")
+    from tessera.sources.tables import CENSUS
+    df = spark.createDataFrame(rows, CENSUS)
     with pytest.raises(Exception):
         census.clean_census(df).collect()
 

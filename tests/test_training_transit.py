@@ -37,6 +37,7 @@ def test_components_on_made_up_graph(spark):
 def test_restart_keeps_latest_line(spark):
     import datetime as dt
     t0 = dt.datetime(2024, 1, 1)
+    # Made-up log lines: epoch 2 is logged twice after a restart, epoch 3 diverges.
     rows = [(1, "m", 1, 1.0, 0.5, 0.9, 0.4, None, None, t0),
             (1, "m", 2, 0.8, 0.6, 0.7, 0.5, None, None, t0 + dt.timedelta(hours=1)),
             (1, "m", 2, 0.6, 0.7, 0.5, 0.6, None, None, t0 + dt.timedelta(hours=3)),
