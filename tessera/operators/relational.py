@@ -1,0 +1,132 @@
+"""Projection by position, sorts and limits, key subsets and set operations, side-by-side
+alignment, simple group summaries and encodings."""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import StringIndexer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tessera.operators.tabulate import category_values
+
+
+def select_columns(df: DataFrame, cols) -> DataFrame:
+    """Project by names or 0-based positions (negative positions count from the end, so -1 is
+    the label column and ``range(0, n - 1)`` all but the last)."""
+    names = [df.columns[c] if isinstance(c, int) else c for c in cols]
+    return df.select(*names)
+
+
+def sort_rows(df: DataFrame, by: list[str], ascending: bool | list[bool] = True) -> DataFrame:
+    """Sort with nulls last in both directions."""
+    asc = ascending if isinstance(ascending, list) else [ascending] * len(by)
+    return df.orderBy(*[F.col(c).asc_nulls_last() if a else F.col(c).desc_nulls_last()
+                        for c, a in zip(by, asc)])
+
+
+def head_rows(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
+    """The first n rows of a total order (a top-k, not a full sort)."""
+    return sort_rows(df, order_by).limit(n)
+
+
+def tail_rows(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
+    """The last n rows of a sort, returned in sort order."""
+    rev = df.orderBy(*[F.col(c).desc_nulls_first() for c in order_by]).limit(n)
+    return sort_rows(rev, order_by)
+
+
+def subset_by_keys(df: DataFrame, keys: DataFrame, on: list[str], keep: bool = True) -> DataFrame:
+    """Keep (semi join) or remove (anti join) the rows named in a key table."""
+    return df.join(keys.select(*on).distinct(), on, "left_semi" if keep else "left_anti")
+
+
+def intersect_keys(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """Keys present in both tables."""
+    return a.select(key).intersect(b.select(key))
+
+
+def except_keys(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """Keys of ``a`` that ``b`` lacks (the complement of a fold)."""
+    return a.select(key).subtract(b.select(key))
+
+
+def union_parts(frames: list[DataFrame]) -> DataFrame:
+    """Concatenate parts with the same columns, matched by name."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def merge_on_key(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Left outer equi-join: every left row kept."""
+    return left.join(right, on, "left")
+
+
+def align_predictions(df: DataFrame, key: str, by: str, value: str,
+                      values: list | None = None) -> DataFrame:
+    """One row per key and one column per ``by`` value (a pivot with listed values, so no extra
+    pass discovers them)."""
+    vals = values if values is not None else category_values(df, by)
+    return df.groupBy(key).pivot(by, vals).agg(F.max(value))
+
+
+def table_info(df: DataFrame) -> DataFrame:
+    """Row count, column count and per-column type and non-null count, from one aggregate."""
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"),
+                    *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(df.columns)])
+    rows = [F.struct(F.lit(c).alias("column_name"),
+                     F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
+                     F.col(f"_nn{i}").cast("bigint").alias("non_null"))
+            for i, c in enumerate(df.columns)]
+    return counts.select(F.col("_rows").cast("bigint").alias("rows"),
+                         F.lit(len(df.columns)).alias("columns"), F.inline(F.array(*rows)))
+
+
+def sentinel_counts(df: DataFrame, token: str = "?") -> DataFrame:
+    """Cells exactly equal to ``token`` in each string column (other columns are skipped, as a
+    numeric comparison with text would fail under ANSI mode)."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    wide = df.agg(*[F.count_if(F.col(c) == F.lit(token)).alias(c) for c in text])
+    return wide.unpivot([], text, "column_name", "sentinels")
+
+
+def column_range(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Global min and max per column, from one aggregate."""
+    wide = df.agg(*[F.struct(F.min(c).cast("double").alias("min"),
+                             F.max(c).cast("double").alias("max")).alias(c) for c in cols])
+    return wide.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                                   F.col(f"{c}.min").alias("min"),
+                                                   F.col(f"{c}.max").alias("max"))
+                                          for c in cols])))
+
+
+def group_mean(df: DataFrame, by: list[str], col: str) -> DataFrame:
+    """Mean of ``col`` per group."""
+    return df.groupBy(*by).agg(F.avg(col).alias(f"mean_{col}"))
+
+
+def pivot_sum(df: DataFrame, index: str, values: list[str]) -> DataFrame:
+    """Sum of chosen columns per index value (a pivot table of sums)."""
+    return df.groupBy(index).agg(*[F.sum(v).alias(v) for v in values])
+
+
+def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct combinations of ``cols``."""
+    return df.select(*cols).distinct()
+
+
+def dummy_columns(df: DataFrame, col: str, values: list | None = None) -> DataFrame:
+    """One 0/1 column per value of ``col``, none dropped; the values are a checked category
+    list, so the width stays bounded."""
+    vals = values if values is not None else category_values(df, col)
+    return df.withColumns({f"{col}_{v}": (F.col(col) == F.lit(v)).cast("int") for v in vals})
+
+
+def label_encode(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Alphabetical integer codes (0-based) for each column, as ``<col>_code``."""
+    idx = StringIndexer(inputCols=cols, outputCols=[f"{c}_code" for c in cols],
+                        stringOrderType="alphabetAsc", handleInvalid="keep").fit(df)
+    out = idx.transform(df)
+    return out.withColumns({f"{c}_code": F.col(f"{c}_code").cast("int") for c in cols})

@@ -1,0 +1,48 @@
+from pyspark.sql import functions as F
+
+from tessera.operators import relational as rel
+
+
+def _df(spark):
+    # Made-up rows with a null, a repeated key and a text column.
+    return spark.createDataFrame(
+        [(1, "b", 3.0), (2, "a", None), (3, "b", 1.0), (3, "c", 2.0)],
+        "id long, cat string, x double")
+
+
+def test_positions_sorts_and_limits(spark):
+    df = _df(spark)
+    assert rel.select_columns(df, [0, -1]).columns == ["id", "x"]
+    assert [r.x for r in rel.sort_rows(df, ["x"], False).collect()] == [3.0, 2.0, 1.0, None]
+    assert [r.x for r in rel.head_rows(df, 2, ["x"]).collect()] == [1.0, 2.0]
+    assert [r.x for r in rel.tail_rows(df, 2, ["x"]).collect()] == [3.0, None]
+
+
+def test_key_sets(spark):
+    df = _df(spark)
+    keys = spark.createDataFrame([(3,), (9,)], "id long")
+    assert rel.subset_by_keys(df, keys, ["id"]).count() == 2
+    assert rel.subset_by_keys(df, keys, ["id"], keep=False).count() == 2
+    assert [r.id for r in rel.intersect_keys(df, keys, "id").collect()] == [3]
+    assert sorted(r.id for r in rel.except_keys(df, keys, "id").collect()) == [1, 2]
+    assert rel.union_parts([df, df]).count() == 8
+
+
+def test_summaries_and_encodings(spark):
+    df = _df(spark)
+    info = rel.table_info(df).collect()
+    assert info[0].rows == 4 and info[0].columns == 3
+    assert {r.column_name: r.non_null for r in info}["x"] == 3
+    rng = {r.column_name: (r.min, r.max) for r in rel.column_range(df, ["x"]).collect()}
+    assert rng["x"] == (1.0, 3.0)
+    dm = rel.dummy_columns(df, "cat")
+    assert set(dm.columns) >= {"cat_a", "cat_b", "cat_c"}
+    assert dm.agg(F.sum("cat_b")).first()[0] == 2
+    codes = {r.cat: r.cat_code for r in rel.label_encode(df, ["cat"]).collect()}
+    assert codes == {"a": 0, "b": 1, "c": 2}
+    ps = {r.cat: r.x for r in rel.pivot_sum(df, "cat", ["x"]).collect()}
+    assert ps["b"] == 4.0
+    wide = rel.align_predictions(df, "id", "cat", "x")
+    assert wide.count() == 3
+    assert {r.column_name: r.sentinels for r in rel.sentinel_counts(
+        spark.createDataFrame([("?",), ("a",)], "c string")).collect()} == {"c": 1}
