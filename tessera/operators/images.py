@@ -5,13 +5,21 @@ augmentation and batching. Pixel work runs as higher-order array expressions ins
 from __future__ import annotations
 
 import math
+import sys
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.columns import path_parts, seeded_hash, seeded_uniform
 from tessera.operators.ordering import ordered_position
 
+# Ship this module's pixel kernels to Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 IMAGE_EXTENSIONS = ["jpg", "jpeg", "png"]
 # File signatures (hex): JPEG start and end markers, PNG start signature and IEND trailer.
 JPEG_START, JPEG_END = "FFD8FF", "FFD9"
@@ -138,46 +146,66 @@ def resize_bilinear(pixels, src_h: int, src_w: int, dst_h: int, dst_w: int) -> C
     return F.transform(F.sequence(F.lit(0), F.lit(dst_h * dst_w - 1)), value)
 
 
+def _warp_batch(pixels: pd.Series, theta: pd.Series, zoom: pd.Series, dy: pd.Series,
+                dx: pd.Series, flip: pd.Series, height: int, width: int) -> pd.Series:
+    """Bilinear resampling of a batch of row-major images under per-image rotation, zoom,
+    shift and horizontal flip; coordinates outside the image take the nearest edge pixel."""
+    n = len(pixels)
+    if n == 0:
+        return pd.Series([], dtype=object)
+    img = np.stack([np.asarray(p, dtype=np.float64) for p in pixels]).reshape(n, height, width)
+    ii, jj = np.meshgrid(np.arange(height), np.arange(width), indexing="ij")
+    jj = np.where(flip.to_numpy()[:, None, None], width - 1 - jj[None], jj[None])
+    cy, cx = (height - 1) / 2.0, (width - 1) / 2.0
+    t, z = theta.to_numpy()[:, None, None], zoom.to_numpy()[:, None, None]
+    yr = (ii[None] - cy - dy.to_numpy()[:, None, None]) / z
+    xr = (jj - cx - dx.to_numpy()[:, None, None]) / z
+    sy = np.cos(t) * yr - np.sin(t) * xr + cy
+    sx = np.sin(t) * yr + np.cos(t) * xr + cx
+    y0, x0 = np.floor(sy).astype(int), np.floor(sx).astype(int)
+    wy, wx = sy - y0, sx - x0
+    b = np.arange(n)[:, None, None]
+
+    def px(y, x):
+        return img[b, np.clip(y, 0, height - 1), np.clip(x, 0, width - 1)]
+
+    top = px(y0, x0) * (1 - wx) + px(y0, x0 + 1) * wx
+    bot = px(y0 + 1, x0) * (1 - wx) + px(y0 + 1, x0 + 1) * wx
+    out = (top * (1 - wy) + bot * wy).reshape(n, height * width)
+    return pd.Series(list(out))
+
+
 def augment(df: DataFrame, key: str, pixels: str, height: int, width: int, copies: int = 1,
             seed: int = 0, max_rotation_deg: float = 15.0, max_zoom: float = 0.1,
             max_shift: float = 0.1, flip: bool = True) -> DataFrame:
     """Expand each image into ``copies`` random variants (plus the original as copy 0): a
-    horizontal flip, a rotation, a zoom and a shift, each drawn from a seeded hash of
-    (key, copy), sampled bilinearly with edges filled by the nearest pixel."""
+    horizontal flip, a rotation, a zoom and a shift, each drawn in Spark from a seeded hash of
+    (key, copy), then resampled bilinearly in Arrow batches with NumPy, edges filled by the
+    nearest pixel."""
     out = df.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies))))
 
     def u(tag):
         return seeded_uniform(seed, key, "copy", F.lit(tag))
 
-    theta = (u(1) * 2 - 1) * math.radians(max_rotation_deg)
-    zoom = 1 + (u(2) * 2 - 1) * max_zoom
-    dy, dx = (u(3) * 2 - 1) * max_shift * height, (u(4) * 2 - 1) * max_shift * width
-    fl = (u(5) < 0.5) if flip else F.lit(False)
-    out = out.withColumns({"_t": theta, "_z": zoom, "_dy": dy, "_dx": dx, "_f": fl})
-    cy, cx = (height - 1) / 2.0, (width - 1) / 2.0
-    c = F.col(pixels)
-
-    def px(y, x):
-        yy = F.least(F.greatest(y, F.lit(0)), F.lit(height - 1))
-        xx = F.least(F.greatest(x, F.lit(0)), F.lit(width - 1))
-        return F.get(c, yy * width + xx).cast("double")
-
-    def value(k):
-        i, j = F.floor(k / width), k % width
-        j = F.when(F.col("_f"), F.lit(width - 1) - j).otherwise(j)
-        yr, xr = (i - cy - F.col("_dy")) / F.col("_z"), (j - cx - F.col("_dx")) / F.col("_z")
-        sy = F.cos("_t") * yr - F.sin("_t") * xr + cy
-        sx = F.sin("_t") * yr + F.cos("_t") * xr + cx
-        y0, x0 = F.floor(sy).cast("int"), F.floor(sx).cast("int")
-        wy, wx = sy - y0, sx - x0
-        top = px(y0, x0) * (1 - wx) + px(y0, x0 + 1) * wx
-        bot = px(y0 + 1, x0) * (1 - wx) + px(y0 + 1, x0 + 1) * wx
-        return top * (1 - wy) + bot * wy
-
-    seq = F.sequence(F.lit(0), F.lit(height * width - 1))
-    aug = F.when(F.col("copy") == 0, F.transform(c, lambda x: x.cast("double"))).otherwise(
-        F.transform(seq, value))
-    return out.withColumn(pixels, aug).drop("_t", "_z", "_dy", "_dx", "_f")
+    params = {
+        "_t": (u(1) * 2 - 1) * math.radians(max_rotation_deg),
+        "_z": 1 + (u(2) * 2 - 1) * max_zoom,
+        "_dy": (u(3) * 2 - 1) * max_shift * height,
+        "_dx": (u(4) * 2 - 1) * max_shift * width,
+        "_f": (u(5) < 0.5) if flip else F.lit(False),
+    }
+    out = out.withColumns(params)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def warp(p: pd.Series, t: pd.Series, z: pd.Series, dy: pd.Series, dx: pd.Series,
+             fl: pd.Series) -> pd.Series:
+        return _warp_batch(p, t, z, dy, dx, fl, height, width)
+
+    warped = warp(F.col(pixels), F.col("_t"), F.col("_z"), F.col("_dy"), F.col("_dx"),
+                  F.col("_f"))
+    aug = F.when(F.col("copy") == 0, F.transform(pixels, lambda x: x.cast("double"))) \
+        .otherwise(warped)
+    return out.withColumn(pixels, aug).drop(*params)
 
 
 def assign_batches(df: DataFrame, key: str, size: int = 32, shuffle: bool = False,

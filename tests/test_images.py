@@ -94,3 +94,15 @@ def test_embedding_head_rows(spark, medium):
     assert p.count() == emb.filter("vec_id % 5 = 0").count()
     seen = {r[0] for r in emb.filter("vec_id % 5 <> 0").select("label").distinct().collect()}
     assert {r[0] for r in p.select("predicted").distinct().collect()} <= seen
+
+
+def test_warp_identity_and_flip():
+    import pandas as pd
+    from tessera.operators.images import _warp_batch
+    img = np.arange(16, dtype=float)
+    def one(v):
+        return pd.Series([v])
+    same = _warp_batch(pd.Series([img]), one(0.0), one(1.0), one(0.0), one(0.0), one(False), 4, 4)
+    assert np.allclose(same[0], img)
+    flipped = _warp_batch(pd.Series([img]), one(0.0), one(1.0), one(0.0), one(0.0), one(True), 4, 4)
+    assert np.allclose(flipped[0].reshape(4, 4), img.reshape(4, 4)[:, ::-1])
