@@ -157,22 +157,27 @@ def roc_auc(df: DataFrame, by: list[str], actual: str = "actual",
 
 
 def approx_roc_auc(df: DataFrame, by: list[str], actual: str = "actual", score: str = "score",
-                   bins: int = 2000) -> DataFrame:
-    """ROC area from a bounded summary: per key, ``bins`` quantile bins of the scores (one
-    sketch pass), positives and negatives counted per bin and pairs within a bin scored one
-    half. No key's scores are ever sorted; the summary holds at most ``bins`` rows per key."""
+                   bins: int = 100_000, tail: float = 0.001) -> DataFrame:
+    """ROC area from a bounded summary. Per key, one sketch pass finds the ``tail`` and
+    1 - ``tail`` score quantiles; scores are cut into ``bins`` equal-width bins between them
+    (the tails are clamped into the end bins), positives and negatives are counted per bin, and
+    pairs within a bin count one half. No key's scores are sorted, the summary holds at most
+    ``bins`` rows per key, and only a pair sharing a bin can be misjudged (at most
+    sum(pos_b * neg_b) / (2 P N))."""
     used = df.filter(F.col(score).isNotNull()).withColumn("_s", F.col(score).cast("double"))
-    probs = [i / bins for i in range(1, bins)]
-    bounds = used.groupBy(*by).agg(F.percentile_approx("_s", probs, 10 * bins).alias("_b"))
-    binned = used.join(broadcast_if_small(bounds, 1000), by).withColumn(
-        "_bin", F.size(F.filter(F.array_distinct("_b"), lambda b: b < F.col("_s"))))
+    rng = used.groupBy(*by).agg(F.percentile_approx("_s", [tail, 1 - tail], 10000).alias("_q"))
+    rng = rng.select(*by, F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
+    raw = F.floor((F.col("_s") - F.col("_lo")) / width)
+    b = F.when(F.col("_hi") <= F.col("_lo"), F.lit(0)).otherwise(
+        F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)))
+    binned = used.join(broadcast_if_small(rng, 1000), by).withColumn("_bin", b.cast("long"))
     g = binned.groupBy(*by, "_bin").agg(F.count_if(F.col(actual) == 1).alias("pos"),
                                         F.count_if(F.col(actual) != 1).alias("neg"))
-    # Bins per key are few (at most ``bins``): running totals over them are cheap.
-    w = Window.partitionBy(*by).orderBy(F.desc("_bin")).rowsBetween(Window.unboundedPreceding, -1)
-    g = g.withColumn("_above", F.coalesce(F.sum("pos").over(w), F.lit(0)))
+    g = ordered_position(g.withColumn("_desc", -F.col("_bin")), ["_desc"], by, weight="pos",
+                         out="_cum").drop("_desc")
     area = g.groupBy(*by).agg(
-        F.sum(F.col("neg") * (F.col("_above") + F.col("pos") / 2.0)).alias("_u"),
+        F.sum(F.col("neg") * ((F.col("_cum") - F.col("pos")) + F.col("pos") / 2.0)).alias("_u"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return area.select(*by, safe_divide("_u", F.col("P") * F.col("N")).alias("roc_auc"))
 
