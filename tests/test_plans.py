@@ -43,3 +43,16 @@ def test_inventory_never_reads_content(spark, small):
 def test_filters_reach_the_scan(spark, small):
     plan = plan_of(predictions.prediction_fold_summary(spark, small))
     assert "PushedFilters: [IsNotNull(fold)" in plan or "IsNotNull(fold)" in plan
+
+
+@pytest.mark.parametrize("name", ["census_profile", "census_correlation", "census_income_share"])
+def test_profiles_scan_once(spark, small, name):
+    plan = plan_of(getattr(census, name)(spark, small))
+    scans = [m for m in re.findall(r"FileScan parquet [^\n]*", plan)]
+    # census_income_share reads the table once for the groups and once for the grand total.
+    assert len(scans) == (2 if name == "census_income_share" else 1)
+
+
+def test_top_k_is_not_a_full_sort(spark, small):
+    plan = plan_of(census.census_top_countries(spark, small))
+    assert "TakeOrderedAndProject" in plan
