@@ -66,26 +66,36 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.filter(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(canon: DataFrame, nodes: DataFrame, node_id: str = "stop_id",
-                         max_rounds: int = 64) -> DataFrame:
-    """(node, component_id, component_size): component_id is the smallest node id in the
-    component; nodes without edges are their own component. Each round is a pair of joins and
-    aggregates; the edge table is checkpointed every round to cut the lineage, and a high-degree
-    node is handled by joins rather than by collecting its neighbour list."""
-    e = canon.select(F.col("a").alias("u"), F.col("b").alias("v")).distinct()
-    e = e.checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = (nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count())
-        e = nxt
-        if changed == 0:
+def component_labels(links: DataFrame) -> DataFrame:
+    """(``node``, ``component_id``) for every node on an edge of ``links`` (``u``, ``v``, ids in
+    any order): component_id is the smallest id that can be reached, the node's own included.
+
+    Rounds go on until the edges stay the same, however long the longest chain is; their number
+    grows with the logarithm of its length. Each round is a pair of joins and aggregates, saved
+    to the checkpoint folder, and a node with many neighbours is handled by joins rather than by
+    collecting them."""
+    def state(e: DataFrame) -> tuple:
+        return tuple(e.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+    edges = links.select("u", "v").filter(F.col("u") != F.col("v")).distinct().checkpoint()
+    seen = state(edges)
+    while True:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        now = state(edges)
+        if now == seen:
             break
-    # After convergence every edge joins a node to its component's smallest id.
-    label = e.groupBy("u").agg(F.min("v").alias("_m"))
-    ids = nodes.select(F.col(node_id).alias("node"))
-    comp = ids.join(label, ids["node"] == label["u"], "left").select(
-        "node", F.least(F.coalesce(F.col("_m"), F.col("node")), F.col("node"))
-        .alias("component_id"))
-    sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).cast("bigint")
-                                             .alias("component_size"))
+        seen = now
+    # Every edge now joins a node to its component's smallest id.
+    inner = edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component_id"))
+    return inner.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component_id")).distinct())
+
+
+def connected_components(canon: DataFrame, nodes: DataFrame, node_id: str = "stop_id") -> DataFrame:
+    """(node, component_id, component_size): component_id is the smallest node id in the
+    component; nodes without edges are their own component."""
+    labels = component_labels(canon.select(F.col("a").alias("u"), F.col("b").alias("v")))
+    ids = nodes.select(F.col(node_id).alias("_id"))
+    comp = ids.join(labels, F.col("_id") == F.col("node"), "left").select(
+        F.col("_id").alias("node"), F.coalesce("component_id", "_id").alias("component_id"))
+    sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return comp.join(sizes, "component_id").select("node", "component_id", "component_size")
