@@ -12,65 +12,79 @@ from pyspark.sql import functions as F
 
 from tessera.llm.set_join import families, head_size, in_blocks
 from tessera.llm.storage import saved
-from tessera.llm.words import GAP, ascii_lower
+from tessera.llm.words import GAP
 from tessera.operators.joins import broadcast_if_small
 
 #: Shorter lines (headings, list items, closing phrases) repeat for good reason and stay.
 MIN_WORDS = 5
-SLACK = 2
+SLACK = 1
 BLOCK = 256
 
 
 def line_words(line: Column) -> Column:
     """Lower-cased words of a line."""
-    return F.filter(F.split(ascii_lower(line), GAP), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(line), GAP), "")
 
 
-def word_runs(words: Column) -> Column:
-    """Sorted distinct hashes of all runs of five words."""
-    starts = F.sequence(F.lit(1), F.size(words) - (MIN_WORDS - 1))
-    return F.sort_array(F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, MIN_WORDS)))))
+def with_runs(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``runs``, the sorted distinct hashes of all runs of five of its ``words``,
+    and their number ``n``.
+
+    Each word is hashed once. Runs of two, four and five words are made from shorter ones by
+    exclusive or, shifted by place. Every step is a column of its own, so it is computed once."""
+    def joined(short: str, by: int, other: str, shift: int) -> Column:
+        ends = F.size("words") - (by + {"_one": 0, "_two": 1}[other])
+        return F.zip_with(F.slice(short, F.lit(1), ends), F.slice(other, F.lit(by + 1), ends),
+                          lambda x, y: x.bitwiseXOR(F.shiftleft(y, shift)))
+
+    return (lines.withColumn("_one", F.transform("words", lambda w: F.xxhash64(w)))
+            .withColumn("_two", joined("_one", 1, "_one", 9))
+            .withColumn("_four", joined("_two", 2, "_two", 18))
+            .withColumn("runs", F.sort_array(F.array_distinct(joined("_four", 4, "_one", 36))))
+            .withColumn("n", F.size("runs").cast("long")).drop("_one", "_two", "_four"))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """(``doc_id``, ``print``, ``line_no``, ``words``, ``a``, ``b``) of each line with five or
-    more words; ``print`` tells texts with the same id apart, ``a`` and ``b`` name the words."""
-    return (docs.select("doc_id", F.xxhash64("text").alias("print"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """(``doc_id``, ``print``, ``line_no``, ``words``) of each line with five or more words;
+    ``print`` tells texts with the same id apart."""
+    # The text is hashed below the explode, once a document and not once a line.
+    return (docs.select("doc_id", F.xxhash64("text").alias("print"), F.split("text", "\n").alias("lines"))
+            .select("doc_id", "print", F.posexplode("lines").alias("line_no", "line"))
             .select("doc_id", "print", "line_no", line_words(F.col("line")).alias("words"))
-            .filter(F.size("words") >= MIN_WORDS)
-            .withColumns({"a": F.xxhash64("words"), "b": F.xxhash64(F.lit(1), "words")}))
+            .filter(F.size("words") >= MIN_WORDS))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(``doc_id``, ``print``, ``line_no``) of every line of ``docs`` that has an equal or similar
     line before it. Lines come in the order of document id, then place in the text."""
     order = F.struct("doc_id", "print", "line_no")
-    lines = saved(lines_of(docs).withColumn("runs", word_runs(F.col("words")))
-                  .withColumn("n", F.size("runs").cast("long"))
-                  .select("doc_id", "print", "line_no", "a", "b", "n",
-                          F.slice("runs", F.lit(1), head_size(F.col("n"), SLACK).cast("int")).alias("head")))
-    distinct = saved(lines.groupBy("a", "b").agg(F.min(order).alias("first"), F.first("n").alias("n"), F.first("head").alias("head"))
-                     .withColumn("id", F.monotonically_increasing_id()))
-    members = in_blocks(families(distinct.select("id", "n", "head"), SLACK), BLOCK).checkpoint()
-    wanted = distinct.join(members.select("id").distinct(), "id", "left_semi").select("a", "b", "id", "first", "n")
+    lines = saved(with_runs(lines_of(docs))
+                  .select(order.alias("at"), F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b"), "n",
+                          F.slice("runs", F.lit(1), head_size(F.col("n"), SLACK).cast("int")).alias("head"),
+                          F.monotonically_increasing_id().alias("id")))
+    # Of equal lines, the first stands for all.
+    distinct = saved(lines.groupBy("a", "b").agg(F.min(F.struct("at", "id", "n")).alias("first")).select("a", "b", "first.*"))
+    found = families(lines.select("id", "n", "head"), SLACK)
+    members = in_blocks(found.join(distinct.select("id"), "id", "left_semi"), BLOCK).checkpoint()
 
     # The words of the few lines in question are read again rather than kept for all lines.
-    runs = (lines_of(docs).withColumn("at", order).join(broadcast_if_small(wanted), ["a", "b"]).filter(F.col("at") == F.col("first"))
-            .select("id", "first", "n", word_runs(F.col("words")).alias("runs")).dropDuplicates(["id"]).checkpoint())
+    wanted = distinct.join(members.select("id").distinct(), "id", "left_semi").select("id", "at", "n").checkpoint()
+    theirs = docs.join(broadcast_if_small(wanted.select("at.doc_id").distinct()), "doc_id", "left_semi")
+    runs = (with_runs(lines_of(theirs).withColumn("at", order).join(broadcast_if_small(wanted.select("id", "at")), "at"))
+            .select("id", "at", "n", "runs").dropDuplicates(["id"]).checkpoint())
     placed = members.join(runs, "id")
-    block = placed.groupBy("family", F.col("own").alias("other")).agg(F.collect_list(F.struct("first", "n", "runs")).alias("block"))
+    block = placed.groupBy("family", F.col("own").alias("other")).agg(F.collect_list(F.struct("at", "n", "runs")).alias("block"))
 
     def matches(line: Column) -> Column:
         both = F.size(F.array_intersect(line["runs"], F.col("runs")))
-        total = line["n"] + F.col("n")
-        return (F.when(line["first"] >= F.col("first"), False)
+        return (F.when(line["at"] >= F.col("at"), False)
                 .when(4 * F.greatest(line["n"], F.col("n")) > 5 * F.least(line["n"], F.col("n")), False)
-                .otherwise(9 * both >= 4 * total))
+                .otherwise(9 * both >= 4 * (line["n"] + F.col("n"))))
 
     similar = placed.join(block, "family").filter(F.exists("block", matches)).select("id").distinct()
-    later = distinct.join(similar.withColumn("similar", F.lit(True)), "id", "left").select("a", "b", "first", "similar")
-    return (lines.join(later, ["a", "b"]).filter(F.col("similar").isNotNull() | (order != F.col("first")))
-            .select("doc_id", "print", "line_no").distinct())
+    first = distinct.join(similar.withColumn("similar", F.lit(True)), "id", "left").select("a", "b", F.col("at").alias("first"), "similar")
+    return (lines.select("a", "b", "at").join(first, ["a", "b"]).filter(F.col("similar").isNotNull() | (F.col("at") != F.col("first")))
+            .select("at.*").distinct())
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -81,11 +95,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     already named ``lines_removed`` is replaced."""
     plain = docs.drop("lines_removed")
     removed = (repeated_lines(plain.select("doc_id", "text")).groupBy("doc_id", "print")
-               .agg(F.collect_list("line_no").alias("_gone")).select(F.col("doc_id").alias("_id"), F.col("print").alias("_print"), "_gone"))
+               .agg(F.collect_list("line_no").alias("_gone")).select(F.col("doc_id").alias("_id"), F.col("print").alias("_print"), "_gone").checkpoint())
     gone = F.coalesce("_gone", F.array().cast("array<int>"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(gone, i))
     changed = (F.col("doc_id").eqNullSafe(F.col("_id"))) & (F.xxhash64("text") == F.col("_print"))
-    return (plain.join(removed, changed, "left")
+    return (plain.join(broadcast_if_small(removed), changed, "left")
             .withColumn("lines_removed", F.size(gone))
             .withColumn("text", F.when(F.col("lines_removed") > 0, F.array_join(kept, "\n")).otherwise(F.col("text")))
             .select(*[F.col(f"`{c}`") for c in plain.columns], "lines_removed"))
