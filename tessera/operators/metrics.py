@@ -171,7 +171,7 @@ def approx_roc_auc(df: DataFrame, by: list[str], actual: str = "actual", score:
     raw = F.floor((F.col("_s") - F.col("_lo")) / width)
     b = F.when(F.col("_hi") <= F.col("_lo"), F.lit(0)).otherwise(
         F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)))
-    binned = used.join(broadcast_if_small(rng, 1000), by).withColumn("_bin", b.cast("long"))
+    binned = used.join(broadcast_if_small(rng), by).withColumn("_bin", b.cast("long"))
     g = binned.groupBy(*by, "_bin").agg(F.count_if(F.col(actual) == 1).alias("pos"),
                                         F.count_if(F.col(actual) != 1).alias("neg"))
     g = ordered_position(g.withColumn("_desc", -F.col("_bin")), ["_desc"], by, weight="pos",
