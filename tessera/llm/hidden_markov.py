@@ -200,6 +200,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     known = dealt.mapInPandas(vocabulary, "block long, word binary").join(counts, "word")
 
     def encode(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        words = words.drop_duplicates("word")  # a block may have been read in several batches
         index = {bytes(w): i for i, w in enumerate(words.word)}
         count = np.append(words.n.to_numpy(np.float64), 0)
         cls = np.array([class_of(w, frequent) for w in index] + [1], np.int16)

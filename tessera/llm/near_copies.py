@@ -92,7 +92,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
     equal = usable.groupBy("print_a", "print_b", "n").agg(F.min("doc_id").alias("first"))
     first = equal.select(F.col("first").alias("id")).distinct()
     found = families(usable.select(F.col("doc_id").alias("id"), "n", "head"), SLACK)
-    members = in_blocks(found.join(first, "id", "left_semi"), BLOCK).checkpoint()
+    members = saved(in_blocks(found.join(first, "id", "left_semi"), BLOCK))
 
     def load(batches):
         for b in batches:
@@ -109,7 +109,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
         ids = group.id.to_numpy()
         return pd.DataFrame({"u": ids, "v": ids[label]})[label != np.arange(len(ids))]
 
-    links = dealt.join(tokens, "id").groupBy("family", "low", "high").applyInPandas(compare, "u long, v long")
+    links = saved(dealt.join(tokens, "id").groupBy("family", "low", "high").applyInPandas(compare, "u long, v long"))
     same = (usable.join(equal, ["print_a", "print_b", "n"]).filter(F.col("doc_id") != F.col("first"))
             .select(F.col("doc_id").alias("u"), F.col("first").alias("v")))
     labels = component_labels(links.unionByName(same))

@@ -17,7 +17,7 @@ from tessera.operators.joins import broadcast_if_small
 
 #: Shorter lines (headings, list items, closing phrases) repeat for good reason and stay.
 MIN_WORDS = 5
-SLACK = 1
+SLACK = 3
 BLOCK = 256
 
 
@@ -65,13 +65,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # Of equal lines, the first stands for all.
     distinct = saved(lines.groupBy("a", "b").agg(F.min(F.struct("at", "id", "n")).alias("first")).select("a", "b", "first.*"))
     found = families(lines.select("id", "n", "head"), SLACK)
-    members = in_blocks(found.join(distinct.select("id"), "id", "left_semi"), BLOCK).checkpoint()
+    members = saved(in_blocks(found.join(distinct.select("id"), "id", "left_semi"), BLOCK))
 
     # The words of the few lines in question are read again rather than kept for all lines.
-    wanted = distinct.join(members.select("id").distinct(), "id", "left_semi").select("id", "at", "n").checkpoint()
+    wanted = saved(distinct.join(members.select("id").distinct(), "id", "left_semi").select("id", "at", "n"))
     theirs = docs.join(broadcast_if_small(wanted.select("at.doc_id").distinct()), "doc_id", "left_semi")
-    runs = (with_runs(lines_of(theirs).withColumn("at", order).join(broadcast_if_small(wanted.select("id", "at")), "at"))
-            .select("id", "at", "n", "runs").dropDuplicates(["id"]).checkpoint())
+    runs = saved(with_runs(lines_of(theirs).withColumn("at", order).join(broadcast_if_small(wanted.select("id", "at")), "at"))
+                 .select("id", "at", "n", "runs").dropDuplicates(["id"]))
     placed = members.join(runs, "id")
     block = placed.groupBy("family", F.col("own").alias("other")).agg(F.collect_list(F.struct("at", "n", "runs")).alias("block"))
 
@@ -81,7 +81,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 .when(4 * F.greatest(line["n"], F.col("n")) > 5 * F.least(line["n"], F.col("n")), False)
                 .otherwise(9 * both >= 4 * (line["n"] + F.col("n"))))
 
-    similar = placed.join(block, "family").filter(F.exists("block", matches)).select("id").distinct()
+    similar = saved(placed.join(block, "family").filter(F.exists("block", matches)).select("id").distinct())
     first = distinct.join(similar.withColumn("similar", F.lit(True)), "id", "left").select("a", "b", F.col("at").alias("first"), "similar")
     return (lines.select("a", "b", "at").join(first, ["a", "b"]).filter(F.col("similar").isNotNull() | (F.col("at") != F.col("first")))
             .select("at.*").distinct())
@@ -94,8 +94,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     null. Rows with equal id and text are one document and keep the same lines. A column that is
     already named ``lines_removed`` is replaced."""
     plain = docs.drop("lines_removed")
-    removed = (repeated_lines(plain.select("doc_id", "text")).groupBy("doc_id", "print")
-               .agg(F.collect_list("line_no").alias("_gone")).select(F.col("doc_id").alias("_id"), F.col("print").alias("_print"), "_gone").checkpoint())
+    removed = saved(repeated_lines(plain.select("doc_id", "text")).groupBy("doc_id", "print")
+                    .agg(F.collect_list("line_no").alias("_gone")).select(F.col("doc_id").alias("_id"), F.col("print").alias("_print"), "_gone"))
     gone = F.coalesce("_gone", F.array().cast("array<int>"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(gone, i))
     changed = (F.col("doc_id").eqNullSafe(F.col("_id"))) & (F.xxhash64("text") == F.col("_print"))

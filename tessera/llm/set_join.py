@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import saved
+
 
 def least_overlap(n: Column) -> Column:
     """Tokens that a set of ``n`` shares with any match: 4/5 of them, rounded up."""
@@ -48,11 +50,11 @@ def families(sets: DataFrame, slack: int) -> DataFrame:
     spots = sets.select("id", "n", F.explode("head").alias("token"))
     repeated = spots.groupBy("token").agg(F.count("*").alias("rows")).filter("rows > 1")
     shared = head_overlap(least_overlap(F.col("n")), slack)
-    rarest = (spots.join(repeated, "token").groupBy("id", "n")
-              .agg(F.collect_list(F.struct("rows", "token")).alias("tokens"))
-              .filter(F.size("tokens") >= shared)
-              .select("id", F.explode(F.slice(F.sort_array("tokens"), F.lit(1), (F.size("tokens") - shared + 1).cast("int"))).alias("t"))
-              .select("id", F.col("t.token").alias("token")).checkpoint())
+    rarest = saved(spots.join(repeated, "token").groupBy("id", "n")
+                   .agg(F.collect_list(F.struct("rows", "token")).alias("tokens"))
+                   .filter(F.size("tokens") >= shared)
+                   .select("id", F.explode(F.slice(F.sort_array("tokens"), F.lit(1), (F.size("tokens") - shared + 1).cast("int"))).alias("t"))
+                   .select("id", F.col("t.token").alias("token")))
     named = rarest.groupBy("token").agg(F.min("id").alias("family"), F.count("*").alias("rows")).filter("rows > 1")
     return rarest.join(named, "token").select("family", "id").distinct()
 

@@ -9,9 +9,19 @@ from pyspark.sql import DataFrame
 from tessera.session import shared_dir
 
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet to a new folder under ``spark.checkpoint.dir`` and read back, so
-    that later steps neither repeat its work nor depend on the executors that did it."""
-    path = f"{shared_dir(df.sparkSession)}/table-{uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    that later steps neither repeat its work nor depend on the executors that did it. The shuffle
+    files of the write are dropped as soon as it is done."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/table-{uuid4().hex}"
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
