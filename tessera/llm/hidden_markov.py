@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -71,7 +72,9 @@ class HiddenMarkov:
         read in segments of 256 tokens, each with a first state of its own."""
         parts = sorted((t[i:i + SEGMENT] for t in texts for i in range(0, len(t), SEGMENT)), key=len, reverse=True)
         first, steps, emits = np.zeros_like(self.start), np.zeros_like(self.step), np.zeros_like(self.emit)
-        by_class = np.ascontiguousarray(self.emit.T)
+        # Single precision serves inside a segment, where every step is scaled.
+        start, step = self.start.astype(np.float32), self.step.astype(np.float32)
+        by_class = np.ascontiguousarray(self.emit.T, np.float32)
         for a in range(0, len(parts), SEGMENTS_AT_ONCE):
             own = parts[a:a + SEGMENTS_AT_ONCE]
             lengths = np.array([len(p) for p in own])
@@ -82,18 +85,18 @@ class HiddenMarkov:
             seen = [padded[:n, t] for t, n in enumerate(live)]
             forward, scales = [], []
             for t, n in enumerate(live):
-                now = (forward[-1][:n] @ self.step if t else np.tile(self.start, (n, 1))) * by_class[seen[t]]
+                now = (forward[-1][:n] @ step if t else np.tile(start, (n, 1))) * by_class[seen[t]]
                 scales.append(now.sum(1, keepdims=True))
                 forward.append(now / scales[-1])
-            after, shares = np.ones((live[-1], len(self.start))), [None] * len(live)
+            after, shares = np.ones((live[-1], len(start)), np.float32), [None] * len(live)
             for t in range(len(live) - 1, -1, -1):
                 if len(after) < live[t]:
-                    after = np.concatenate([after, np.ones((live[t] - len(after), len(self.start)))])
+                    after = np.concatenate([after, np.ones((live[t] - len(after), len(start)), np.float32)])
                 shares[t] = forward[t] * after
                 if t:
                     ahead = by_class[seen[t]] * after / scales[t]
-                    steps += self.step * (forward[t - 1][:live[t]].T @ ahead)
-                    after = ahead @ self.step.T
+                    steps += step * (forward[t - 1][:live[t]].T @ ahead)
+                    after = ahead @ step.T
             first += shares[0].sum(0)
             tokens, weight = np.concatenate(seen), np.concatenate(shares)
             for k in range(len(first)):
@@ -178,11 +181,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def classify(batches):
         for b in batches:
-            c = np.array([class_of(w, frequent) for w in b.word], np.int64)
-            mass = np.bincount(c, b.n.to_numpy() + SMOOTHING, CLASSES)
-            yield pd.DataFrame({"cls": np.flatnonzero(mass), "mass": mass[mass > 0]})
+            yield b.assign(cls=[class_of(w, frequent) for w in b.word])
 
-    masses = counts.mapInPandas(classify, "cls long, mass double").groupBy("cls").agg(F.sum("mass").alias("mass")).toPandas()
+    counts = saved(counts.mapInPandas(classify, "word binary, n long, cls int"))
+    masses = counts.groupBy("cls").agg(F.sum(F.col("n") + SMOOTHING).alias("mass")).toPandas()
     mass = np.zeros(CLASSES)
     mass[masses.cls] = masses["mass"]
     mass[1] = SMOOTHING
@@ -200,18 +202,18 @@ def score_texts(docs: DataFrame) -> DataFrame:
     known = dealt.mapInPandas(vocabulary, "block long, word binary").join(counts, "word")
 
     def encode(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        words = words.drop_duplicates("word")  # a block may have been read in several batches
-        index = {bytes(w): i for i, w in enumerate(words.word)}
+        # A block that was read in several batches has some words twice; either row serves.
+        index = dict(zip(words.word, range(len(words))))
         count = np.append(words.n.to_numpy(np.float64), 0)
-        cls = np.array([class_of(w, frequent) for w in index] + [1], np.int16)
+        cls = np.append(words.cls.to_numpy(np.int16), np.int16(1))
         base = np.log10((count + SMOOTHING) / whole)
         inside = np.log10((count + SMOOTHING) / mass[cls])
-        unknown, rows = len(index), []
+        unknown, rows = repeat(len(words)), []
         for t in texts.text:
-            words = words_of(t)
-            words.append(END)
-            at = np.fromiter((index.get(w, unknown) for w in words), np.int64, len(words))
-            rows.append((len(at), int(np.count_nonzero(at != unknown)), base[at].sum(), inside[at].sum(), cls[at].tobytes()))
+            tokens = words_of(t)
+            tokens.append(END)
+            at = np.fromiter(map(index.get, tokens, unknown), np.int64, len(tokens))
+            rows.append((len(at), int(np.count_nonzero(count[at])), base[at].sum(), inside[at].sum(), cls[at].tobytes()))
         out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "inside", "classes"])
         return out.assign(doc_id=texts.doc_id.astype("Int64").to_numpy(), held_out=texts.held_out.to_numpy())
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.set_join import families, head_length, in_blocks
-from tessera.llm.storage import saved
+from tessera.llm.storage import saved, scratch
 from tessera.llm.words import mixed, shingle_hashes
 from tessera.operators.graph import component_labels
 from tessera.operators.joins import broadcast_if_small
@@ -66,15 +66,8 @@ def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
             return label
 
 
-def group_documents(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (``doc_id``, ``text``): ``n_shingles`` (distinct runs of five words;
-    a shorter text is one run) and ``component_id`` (smallest ``doc_id`` reachable over pairs
-    with a similarity of 0.8 or more, its own included).
-
-    Null, empty and blank texts have no runs and link with nothing; a row without an id links
-    with nothing either. Rows that share an id are one document of the graph. Of documents with
-    equal runs only the one with the smallest id is compared with others. A family of over 1000
-    documents is compared block by block in separate tasks."""
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``group_documents``, still reading its intermediate tables."""
     docs = docs.select("doc_id", "text")
 
     def describe(batches):
@@ -117,6 +110,19 @@ def group_documents(docs: DataFrame) -> DataFrame:
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def group_documents(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs`` (``doc_id``, ``text``): ``n_shingles`` (distinct runs of five words;
+    a shorter text is one run) and ``component_id`` (smallest ``doc_id`` reachable over pairs
+    with a similarity of 0.8 or more, its own included).
+
+    Null, empty and blank texts have no runs and link with nothing; a row without an id links
+    with nothing either. Rows that share an id are one document of the graph. Of documents with
+    equal runs only the one with the smallest id is compared with others. A family of over 1000
+    documents is compared block by block in separate tasks."""
+    with scratch(docs.sparkSession):
+        return saved(_grouped(docs), outlives=True)
+
+
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest id. Of
     rows that share an id one stays; rows without an id all stay."""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.set_join import families, head_size, in_blocks
-from tessera.llm.storage import saved
+from tessera.llm.storage import saved, scratch
 from tessera.llm.words import GAP
 from tessera.operators.joins import broadcast_if_small
 
@@ -94,8 +94,10 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     null. Rows with equal id and text are one document and keep the same lines. A column that is
     already named ``lines_removed`` is replaced."""
     plain = docs.drop("lines_removed")
-    removed = saved(repeated_lines(plain.select("doc_id", "text")).groupBy("doc_id", "print")
-                    .agg(F.collect_list("line_no").alias("_gone")).select(F.col("doc_id").alias("_id"), F.col("print").alias("_print"), "_gone"))
+    with scratch(docs.sparkSession):
+        removed = saved(repeated_lines(plain.select("doc_id", "text"))
+                        .groupBy(F.col("doc_id").alias("_id"), F.col("print").alias("_print"))
+                        .agg(F.collect_list("line_no").alias("_gone")), outlives=True)
     gone = F.coalesce("_gone", F.array().cast("array<int>"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(gone, i))
     changed = (F.col("doc_id").eqNullSafe(F.col("_id"))) & (F.xxhash64("text") == F.col("_print"))
