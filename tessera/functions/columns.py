@@ -26,7 +26,7 @@ def remove_literal(c, text: str) -> Column:
 def normalize_text(c) -> Column:
     """Delete every character that is not a Unicode letter, Unicode digit or white space (no
     space is left in its place), then lower-case. Accented letters and digits stay."""
-    return F.lower(F.regexp_replace(col_of(c), r"[^\p{L}\p{N}\s\p{Z}]", ""))
+    return F.lower(F.regexp_replace(col_of(c), r"[^\p{L}\p{Nd}\s\p{Z}]", ""))
 
 
 def power_feature(c, p: float = 2) -> Column:
@@ -41,14 +41,16 @@ def safe_divide(n, d) -> Column:
 
 def percent(n, total, digits: int | None = 2, half_even: bool = False) -> Column:
     """100 * n / total for whole counts, rounded half-up (or half-even) to ``digits``; unrounded
-    when None. The rounded form divides in decimal arithmetic, so a share that is exactly on a
-    rounding tie (351 of 4,000 is 8.775) rounds as written rather than as its binary
-    approximation."""
+    when None. The rounded form uses whole-number division and looks at the remainder, so each
+    share is rounded once and ties (351 of 4,000 is 8.775) are seen exactly."""
     if digits is None:
         return F.lit(100.0) * safe_divide(n, total)
-    exact = F.try_divide((col_of(n).cast("decimal(38,0)") * 100), col_of(total).cast("decimal(38,0)"))
-    rounded = F.bround(exact, digits) if half_even else F.round(exact, digits)
-    return rounded.cast("double")
+    whole = F.nullif(col_of(total).cast("long"), F.lit(0))
+    scaled = col_of(n).cast("long") * (100 * 10 ** digits)
+    down = F.call_function("div", scaled, whole)
+    twice = 2 * (scaled - down * whole)
+    up = (twice > whole) | ((twice == whole) & (F.lit(not half_even) | (down % 2 == 1)))
+    return (down + up.cast("long")).cast("double") / F.lit(float(10 ** digits))
 
 
 def _pairwise(a, b) -> Column:

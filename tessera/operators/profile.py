@@ -202,10 +202,13 @@ def box_stats(long: DataFrame, group_cols: list[str], whisker: float = 1.5) -> D
 
 def equal_width_bins(value, lo, hi, bins: int):
     """Bin index 0..bins-1 of ``value`` over [lo, hi] in equal widths, last bin closed; every
-    value is in bin 0 when hi = lo."""
+    value is in bin 0 when hi = lo. The quotient only proposes a bin: the value is compared with
+    the edges lo + bin * width, so it lies between the edges that are reported."""
     width = (hi - lo) / F.lit(float(bins))
     raw = F.floor((value - lo) / width).cast("int")
-    return F.when(hi == lo, F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1)))
+    exact = (F.when(value < lo + raw * width, raw - 1)
+             .when(value >= lo + (raw + 1) * width, raw + 1).otherwise(raw))
+    return F.when(hi == lo, F.lit(0)).otherwise(F.greatest(F.lit(0), F.least(exact, F.lit(bins - 1))))
 
 
 def class_histogram(long: DataFrame, group_cols: list[str], bins: int = 10) -> DataFrame:

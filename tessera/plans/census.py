@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import power_feature, seeded_uniform
 from tessera.operators import clean, models, profile, tabulate
 from tessera.operators.metrics import binary_summary
-from tessera.session import output_path, spread, write_table
+from tessera.session import source_path, spread, write_table
 from tessera.sources.tables import read_table
 
 CATEGORICAL = ["workclass", "education", "marital_status", "occupation", "relationship", "race",
@@ -57,7 +57,7 @@ def clean_census(raw: DataFrame) -> DataFrame:
 def census_clean(spark: SparkSession, root: str) -> DataFrame:
     """Clean the raw export and write the modelling table to the shared folder."""
     out = clean_census(census(spark, root))
-    return write_table(out, output_path(spark, "tables", "census_clean"))
+    return write_table(out, source_path(spark, root, "tables", "census_clean"))
 
 
 def census_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +150,7 @@ def fit_and_score(spark: SparkSession, root: str, model_name: str) -> DataFrame:
     train, test = df.filter("split = 'train'"), df.filter("split = 'test'")
     pipe = Pipeline(stages=models.encoding_stages(CATEGORICAL, MODEL_NUMERIC) +
                     [models.binary_estimator(model_name)])
-    fitted = models.fit_save_reload(pipe, train, output_path(spark, "models", "census",
+    fitted = models.fit_save_reload(pipe, train, source_path(spark, root, "models", "census",
                                                              model_name))
     return models.binary_scores(fitted.transform(test), "record_id")
 
@@ -191,13 +191,13 @@ def census_income_models(spark: SparkSession, root: str) -> DataFrame:
     df = modelling_frame(spark, root)
     train_raw, test_raw = df.filter("split = 'train'"), df.filter("split = 'test'")
     encoder = Pipeline(stages=models.encoding_stages(CATEGORICAL, MODEL_NUMERIC)).fit(train_raw)
-    encoder.write().overwrite().save(output_path(spark, "models", "census", "encoder"))
+    encoder.write().overwrite().save(source_path(spark, root, "models", "census", "encoder"))
     train = encoder.transform(train_raw).select("record_id", "features", "label").persist()
     test = encoder.transform(test_raw).select("record_id", "features", "label").persist()
 
     def fit_one(name):
         pipe = Pipeline(stages=[models.binary_estimator(name)])
-        fitted = models.fit_save_reload(pipe, train, output_path(spark, "models", "census", name))
+        fitted = models.fit_save_reload(pipe, train, source_path(spark, root, "models", "census", name))
         return (models.binary_scores(fitted.transform(test), "record_id")
                 .withColumn("model", F.lit(name)))
 
@@ -209,7 +209,7 @@ def census_income_models(spark: SparkSession, root: str) -> DataFrame:
         allp = allp.unionByName(s)
     summary = binary_summary(allp, ["model"]).select(
         "model", "test_rows", "accuracy", "weighted_f1", "roc_auc", "hard_label_auc")
-    out = write_table(summary, output_path(spark, "tables", "census_income_metrics"))
+    out = write_table(summary, source_path(spark, root, "tables", "census_income_metrics"))
     train.unpersist()
     test.unpersist()
     return out
@@ -237,7 +237,7 @@ def census_model_tuning(spark: SparkSession, root: str) -> DataFrame:
     for name, grid, fold, k in (("logistic_regression", _logistic_grid(), "fold3", 3),
                                 ("naive_bayes", _bayes_grid(), "fold5", 5)):
         metrics, best = models.grid_search(feats, models.binary_estimator(name), grid, fold, k)
-        best.write().overwrite().save(output_path(spark, "models", "census_tuned", name))
+        best.write().overwrite().save(source_path(spark, root, "models", "census_tuned", name))
         top = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
         for i, (cand, m) in enumerate(zip(grid, metrics)):
             rows.append((name, cand.get("regParam"), cand.get("elasticNetParam"),

@@ -15,7 +15,7 @@ from tessera.functions.columns import argmax, decode_labels
 from tessera.operators import images as im
 from tessera.operators import metrics
 from tessera.operators.scoring import batch_score, centroid_softmax
-from tessera.session import output_path, spread, write_table
+from tessera.session import source_path, spread, write_table
 from tessera.sources.files import write_dataset
 from tessera.sources.tables import read_table
 
@@ -57,7 +57,7 @@ def image_file_quarantine(spark, root):
     the source files untouched."""
     chk = checked_files(spark, root).select("path", "split", "class", "format", "readable",
                                             "reason")
-    write_table(chk.filter(~F.col("readable")), output_path(spark, "tables", "pets_quarantine"))
+    write_table(chk.filter(~F.col("readable")), source_path(spark, root, "tables", "pets_quarantine"))
     return chk
 
 
@@ -79,7 +79,7 @@ def pets_dataset_curation(spark, root):
     cur = keys.join(payload, "path").withColumn(
         "label", (F.array_position(F.array(*[F.lit(c) for c in PET_CLASSES]), F.col("class"))
                   - 1).cast("int"))
-    path = output_path(spark, "datasets", "pets_curated")
+    path = source_path(spark, root, "datasets", "pets_curated")
     write_dataset(cur.select("path", "split", "class", "label", "length", "content"), path,
                   ["split", "class"])
     return spark.read.parquet(path).select("path", "split", "label", "length", "content")
@@ -96,7 +96,7 @@ def image_reshape_check(spark, root):
     """Shape check of every pixel array; writes the invalid ones with their reason."""
     chk = im.shape_check(pixels(spark, root)).select(
         "image_id", "n_values", "valid", "reason", "height", "width", "channels")
-    write_table(chk.filter(~F.col("valid")), output_path(spark, "tables", "pixels_quarantine"))
+    write_table(chk.filter(~F.col("valid")), source_path(spark, root, "tables", "pixels_quarantine"))
     return chk
 
 
@@ -148,7 +148,7 @@ def dense_network_predictions(spark, root, save: bool = False) -> DataFrame:
     train = valid.filter(F.col("split") == "train").persist()
     model = train_dense_network(train)
     if save:
-        model.write().overwrite().save(output_path(spark, "models", "fashion_dense_network"))
+        model.write().overwrite().save(source_path(spark, root, "models", "fashion_dense_network"))
     scored = model.transform(valid.filter(F.col("split") == "test"))
     probs = vector_to_array("probability")
     return scored.select("image_id", "label", argmax(probs).alias("predicted"),
@@ -165,9 +165,9 @@ def fashion_image_classifier(spark, root):
     write test predictions and report per-class precision, recall and F1."""
     chk = im.shape_check(pixels(spark, root))
     write_table(chk.filter(~F.col("valid")).select("image_id", "n_values", "reason"),
-                output_path(spark, "tables", "fashion_quarantine"))
+                source_path(spark, root, "tables", "fashion_quarantine"))
     preds = write_table(dense_network_predictions(spark, root, save=True),
-                        output_path(spark, "tables", "fashion_test_predictions"))
+                        source_path(spark, root, "tables", "fashion_test_predictions"))
     cm = metrics.confusion_counts(preds.withColumnRenamed("label", "actual")
                                   .withColumn("m", F.lit(1)), ["m"])
     labels = spark.range(10).select(F.col("id").cast("int").alias("cls"), F.lit(1).alias("m"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import normalize_text, seeded_uniform
 from tessera.operators import bayes, clean, profile, text
-from tessera.session import output_path, spread, write_table
+from tessera.session import source_path, spread, write_table
 from tessera.sources.tables import read_table
 
 LEVELS = ["level_1", "level_2", "level_3"]
@@ -219,7 +219,7 @@ def split_model_table(table: DataFrame):
 def product_hierarchy_models(spark, root):
     """Fit every node's model and store the tree as one Parquet table partitioned by level."""
     _, _, _, ct, cl = _fit_fixed(spark, root)
-    path = output_path(spark, "models", "product_tree")
+    path = source_path(spark, root, "models", "product_tree")
     model_table(ct, cl).write.mode("overwrite").partitionBy("level").parquet(path)
     return spark.read.parquet(path)
 
@@ -273,19 +273,19 @@ def product_category_cascade(spark, root, alpha: float = 1.0):
     train, test = seeded_split(rare_class_filter(listings(spark, root)))
     f_tr, f_te, v = train_features(train, test)
     ct, cl = fit_tree(train, f_tr, v, alpha)
-    path = output_path(spark, "models", "product_tree_cascade")
+    path = source_path(spark, root, "models", "product_tree_cascade")
     model_table(ct, cl).write.mode("overwrite").partitionBy("level").parquet(path)
     ct, cl = split_model_table(spark.read.parquet(path))
     test = test.checkpoint()
     paths = write_table(cascade(test, f_te, ct, cl),
-                        output_path(spark, "tables", "product_predicted_paths"))
+                        source_path(spark, root, "tables", "product_predicted_paths"))
     acc = hierarchy_accuracy(test, paths, f_te, ct, cl)
     return acc.filter(F.col("parent").isNull())
 
 
 # Reference SQL (DuckDB dialect).
 
-_NORM = "lower(regexp_replace(description, '[^\\p{L}\\p{N}\\s\\p{Z}]', '', 'g'))"
+_NORM = "lower(regexp_replace(description, '[^\\p{L}\\p{Nd}\\s\\p{Z}]', '', 'g'))"
 _TOKENS = f"list_filter(regexp_split_to_array({_NORM}, '[\\s\\p{{Z}}]+'), lambda t: t <> '')"
 _TRI = (f"(SELECT listing_id, {_TOKENS} AS t FROM product_listings WHERE description IS NOT NULL)")
 _GRAMS = ("(SELECT listing_id, CASE WHEN len(t) < 3 THEN []::VARCHAR[] ELSE "

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import clean, profile, tabulate
 from tessera.operators import survey as sv
-from tessera.session import output_path, write_table
+from tessera.session import source_path, write_table
 from tessera.sources.tables import SURVEY, read_table
 
 # Five-level agreement scale, in order.
@@ -67,7 +67,7 @@ def tidy_responses(main: DataFrame, export: DataFrame) -> DataFrame:
 def survey_report_tables(spark: SparkSession, root: str) -> DataFrame:
     """End-to-end survey job; writes the tidy respondent table."""
     out = tidy_responses(responses(spark, root), read_table(spark, root, "survey_multi_select"))
-    return write_table(out, output_path(spark, "tables", "survey_respondents"))
+    return write_table(out, source_path(spark, root, "tables", "survey_respondents"))
 
 
 def survey_multi_response_frequency(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import output_path, write_table
+from tessera.session import source_path, write_table
 from tessera.sources.tables import read_table
 
 METRICS = ["loss", "val_loss", "accuracy", "val_accuracy"]
@@ -51,7 +51,7 @@ def best_epochs(lines: DataFrame, monitor: str = "val_loss") -> DataFrame:
 def training_history_report(spark: SparkSession, root: str) -> DataFrame:
     """Learning curves after resolving restarts; writes the curves table."""
     out = learning_curves(final_lines(history(spark, root)))
-    return write_table(out, output_path(spark, "tables", "training_curves"))
+    return write_table(out, source_path(spark, root, "tables", "training_curves"))
 
 
 def training_best_epoch(spark: SparkSession, root: str) -> DataFrame:

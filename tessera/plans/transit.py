@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
-from tessera.session import output_path, write_table
+from tessera.session import source_path, write_table
 from tessera.sources.tables import read_table
 
 # Layer labels by layer id.
@@ -30,9 +30,9 @@ def transit_network_load(spark: SparkSession, root: str) -> DataFrame:
     """Canonical undirected edges with layer labels; writes the edge table and the quarantine
     list of self-loops and links to unknown stops."""
     _, canon, quarantine = network(spark, root)
-    write_table(quarantine, output_path(spark, "tables", "transit_quarantine"))
+    write_table(quarantine, source_path(spark, root, "tables", "transit_quarantine"))
     out = canon.select("layer", layer_label().alias("layer_label"), "a", "b", "weight")
-    return write_table(out, output_path(spark, "tables", "transit_edges"))
+    return write_table(out, source_path(spark, root, "tables", "transit_edges"))
 
 
 def transit_layer_summary(spark: SparkSession, root: str) -> DataFrame:

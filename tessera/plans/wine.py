@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import gaussian_noise
 from tessera.operators import neighbors as nn
 from tessera.operators import profile, sampling
-from tessera.session import output_path, write_table
+from tessera.session import source_path, write_table
 from tessera.sources.tables import WINE_FEATURES, read_table
 
 SEED = 42
@@ -41,7 +41,7 @@ def wine_feature_matrix(spark, root):
     """Complete rows as a labelled feature matrix; incomplete rows go to a quarantine list."""
     df = samples(spark, root)
     bad = df.filter(F.greatest(*[F.col(c).isNull() for c in WINE_FEATURES]))
-    write_table(bad, output_path(spark, "tables", "wine_quarantine"))
+    write_table(bad, source_path(spark, root, "tables", "wine_quarantine"))
     return complete(df)
 
 
@@ -394,10 +394,16 @@ m AS (SELECT k, AVG(acc) AS mean_accuracy FROM f GROUP BY k)
 SELECT k, mean_accuracy, k = (SELECT arg_min(k, (-mean_accuracy, k)) FROM m) AS is_best FROM m
 """
 
+
+def _bin_sql(value: str, lo: str, hi: str) -> str:
+    """How many of the nine inner edges of ten equal bins ``value`` has reached."""
+    return "(" + " + ".join(f"CAST({value} >= {lo} + {k} * (({hi} - {lo}) / 10) AS INTEGER)" for k in range(1, 10)) + ")"
+
+
 WINE_PAIR_DENSITY_SQL = " UNION ALL ".join(f"""
 SELECT '{a}' AS feature_a, '{b}' AS feature_b, cultivar,
-       CASE WHEN r.hi_a = r.lo_a THEN 0 ELSE LEAST(CAST(floor(({a} - r.lo_a) / ((r.hi_a - r.lo_a) / 10)) AS INTEGER), 9) END AS bin_a,
-       CASE WHEN r.hi_b = r.lo_b THEN 0 ELSE LEAST(CAST(floor(({b} - r.lo_b) / ((r.hi_b - r.lo_b) / 10)) AS INTEGER), 9) END AS bin_b,
+       CASE WHEN r.hi_a = r.lo_a THEN 0 ELSE {_bin_sql(a, 'r.lo_a', 'r.hi_a')} END AS bin_a,
+       CASE WHEN r.hi_b = r.lo_b THEN 0 ELSE {_bin_sql(b, 'r.lo_b', 'r.hi_b')} END AS bin_b,
        COUNT(*) AS n
 FROM wine_samples, (SELECT MIN({a}) AS lo_a, MAX({a}) AS hi_a, MIN({b}) AS lo_b, MAX({b}) AS hi_b FROM wine_samples) r
 WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY ALL"""
@@ -410,7 +416,7 @@ SELECT '{c}' AS feature, r.cultivar, CAST(b.bin AS INTEGER) AS bin,
 FROM (SELECT cultivar, MIN({c}) AS lo, MAX({c}) AS hi FROM wine_samples WHERE {c} IS NOT NULL GROUP BY cultivar) r
 CROSS JOIN range(0, 10) b(bin)
 LEFT JOIN (SELECT w.cultivar, CASE WHEN r2.hi = r2.lo THEN 0
-                  ELSE LEAST(CAST(floor((w.{c} - r2.lo) / ((r2.hi - r2.lo) / 10)) AS INTEGER), 9) END AS bin,
+                  ELSE {_bin_sql('w.' + c, 'r2.lo', 'r2.hi')} END AS bin,
                   COUNT(*) AS n
            FROM wine_samples w JOIN (SELECT cultivar, MIN({c}) AS lo, MAX({c}) AS hi FROM wine_samples
                                      WHERE {c} IS NOT NULL GROUP BY cultivar) r2 USING (cultivar)

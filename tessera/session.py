@@ -7,6 +7,7 @@ without one (local tests) set it themselves before calling a job.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,12 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "tessera", *parts)
 
 
+def source_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """``output_path`` for what a job makes from the tables in ``root``: every input folder has
+    its own, so a run over one leaves the results of another readable."""
+    return output_path(spark, hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16], *parts)
+
+
 def write_table(df, path: str, partition_by: list[str] | None = None):
     """Write ``df`` as Parquet, replacing earlier output (a rerun never appends), and return
     the written table read back, which also cuts the lineage."""

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import metrics, models
 from tessera.plans import census
-from tessera.session import output_path
+from tessera.session import source_path
 
 
 def _majority(df):
@@ -26,7 +26,7 @@ def test_model_beats_majority_and_reloads(spark, medium, name, auc_bar):
     auc = metrics.roc_auc(scored.select(F.lit(name).alias("m"), F.col("label").alias("actual"),
                                         "score"), ["m"]).first().roc_auc
     assert auc >= auc_bar
-    reloaded = PipelineModel.load(output_path(spark, "models", "census", name))
+    reloaded = PipelineModel.load(source_path(spark, medium, "models", "census", name))
     again = models.binary_scores(reloaded.transform(test), "record_id")
     assert again.exceptAll(scored).count() == 0
 
