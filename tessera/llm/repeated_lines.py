@@ -12,45 +12,37 @@ from pyspark.sql import functions as F
 
 from tessera.llm.set_join import families, head_size, in_blocks
 from tessera.llm.storage import saved, scratch
-from tessera.llm.words import GAP
 from tessera.operators.joins import broadcast_if_small
 
 #: Shorter lines (headings, list items, closing phrases) repeat for good reason and stay.
 MIN_WORDS = 5
 SLACK = 3
 BLOCK = 256
-
-
-def line_words(line: Column) -> Column:
-    """Lower-cased words of a line."""
-    return F.array_remove(F.split(F.lower(line), GAP), "")
+#: White space inside a line other than the blank.
+OTHER_GAP = r"[\x09\x0B-\x0D]"
 
 
 def with_runs(lines: DataFrame) -> DataFrame:
     """``lines`` with ``runs``, the sorted distinct hashes of all runs of five of its ``words``,
-    and their number ``n``.
-
-    Each word is hashed once. Runs of two, four and five words are made from shorter ones by
-    exclusive or, shifted by place. Every step is a column of its own, so it is computed once."""
-    def joined(short: str, by: int, other: str, shift: int) -> Column:
-        ends = F.size("words") - (by + {"_one": 0, "_two": 1}[other])
-        return F.zip_with(F.slice(short, F.lit(1), ends), F.slice(other, F.lit(by + 1), ends),
-                          lambda x, y: x.bitwiseXOR(F.shiftleft(y, shift)))
-
+    and their number ``n``. Each word is hashed once."""
+    one = F.col("_one")
+    run = F.transform(F.slice(one, F.lit(1), F.size(one) - 4),
+                      lambda h, i: F.xxhash64(h, *[F.get(one, i + k) for k in range(1, 5)]))
     return (lines.withColumn("_one", F.transform("words", lambda w: F.xxhash64(w)))
-            .withColumn("_two", joined("_one", 1, "_one", 9))
-            .withColumn("_four", joined("_two", 2, "_two", 18))
-            .withColumn("runs", F.sort_array(F.array_distinct(joined("_four", 4, "_one", 36))))
-            .withColumn("n", F.size("runs").cast("long")).drop("_one", "_two", "_four"))
+            .withColumn("runs", F.sort_array(F.array_distinct(run)))
+            .withColumn("n", F.size("runs").cast("long")).drop("_one"))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """(``doc_id``, ``print``, ``line_no``, ``words``) of each line with five or more words;
-    ``print`` tells texts with the same id apart."""
-    # The text is hashed below the explode, once a document and not once a line.
-    return (docs.select("doc_id", F.xxhash64("text").alias("print"), F.split("text", "\n").alias("lines"))
-            .select("doc_id", "print", F.posexplode("lines").alias("line_no", "line"))
-            .select("doc_id", "print", "line_no", line_words(F.col("line")).alias("words"))
+    """(``doc_id``, ``print``, ``line_no``, ``words``) of each line with five or more words, in
+    lower case; ``print`` tells texts with the same id apart."""
+    # A plain blank splits much faster than a pattern, so the rare other gaps become blanks first.
+    blanks = F.when(F.col("text").rlike(OTHER_GAP), F.regexp_replace("text", OTHER_GAP, " ")).otherwise(F.col("text"))
+    words = F.transform(F.split(F.lower(blanks), "\n"), lambda line: F.array_remove(F.split(line, " "), ""))
+    # Spark works out a plain column again for every exploded row that shows it. A field of an
+    # exploded struct is a stored value, so each text is hashed and split once.
+    return (docs.select("doc_id", F.inline(F.array(F.struct(F.xxhash64("text").alias("print"), words.alias("lines")))))
+            .select("doc_id", "print", F.posexplode("lines").alias("line_no", "words"))
             .filter(F.size("words") >= MIN_WORDS))
 
 
@@ -59,16 +51,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     line before it. Lines come in the order of document id, then place in the text."""
     order = F.struct("doc_id", "print", "line_no")
     lines = saved(with_runs(lines_of(docs))
-                  .select(order.alias("at"), F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b"), "n",
-                          F.slice("runs", F.lit(1), head_size(F.col("n"), SLACK).cast("int")).alias("head"),
-                          F.monotonically_increasing_id().alias("id")))
-    # Of equal lines, the first stands for all.
-    distinct = saved(lines.groupBy("a", "b").agg(F.min(F.struct("at", "id", "n")).alias("first")).select("a", "b", "first.*"))
-    found = families(lines.select("id", "n", "head"), SLACK)
-    members = saved(in_blocks(found.join(distinct.select("id"), "id", "left_semi"), BLOCK))
+                  .select(order.alias("at"), F.xxhash64("words").alias("id"), F.xxhash64(F.lit(1), "words").alias("check"), "n",
+                          F.slice("runs", F.lit(1), head_size(F.col("n"), SLACK).cast("int")).alias("head")))
+    # Equal lines share an id, and the first of them stands for all.
+    distinct = saved(lines.groupBy("id", "check").agg(F.min("at").alias("first"), F.min("n").alias("n"), F.count("*").alias("copies")))
+    members = saved(in_blocks(families(lines.select("id", "n", "head"), SLACK), BLOCK))
 
     # The words of the few lines in question are read again rather than kept for all lines.
-    wanted = saved(distinct.join(members.select("id").distinct(), "id", "left_semi").select("id", "at", "n"))
+    wanted = saved(distinct.join(members.select("id").distinct(), "id", "left_semi").select("id", F.col("first").alias("at"), "n"))
     theirs = docs.join(broadcast_if_small(wanted.select("at.doc_id").distinct()), "doc_id", "left_semi")
     runs = saved(with_runs(lines_of(theirs).withColumn("at", order).join(broadcast_if_small(wanted.select("id", "at")), "at"))
                  .select("id", "at", "n", "runs").dropDuplicates(["id"]))
@@ -82,9 +72,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 .otherwise(9 * both >= 4 * (line["n"] + F.col("n"))))
 
     similar = saved(placed.join(block, "family").filter(F.exists("block", matches)).select("id").distinct())
-    first = distinct.join(similar.withColumn("similar", F.lit(True)), "id", "left").select("a", "b", F.col("at").alias("first"), "similar")
-    return (lines.select("a", "b", "at").join(first, ["a", "b"]).filter(F.col("similar").isNotNull() | (F.col("at") != F.col("first")))
-            .select("at.*").distinct())
+    repeated = (distinct.join(similar.withColumn("similar", F.lit(True)), "id", "left")
+                .filter((F.col("copies") > 1) | F.col("similar")).select("id", "check", "first", "similar"))
+    return (lines.select("id", "check", "at").join(repeated, ["id", "check"])
+            .filter(F.col("similar").isNotNull() | (F.col("at") != F.col("first"))).select("at.*").distinct())
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -44,14 +44,15 @@ def families(sets: DataFrame, slack: int) -> DataFrame:
     """(``family``, ``id``) with two or more ids in each family, such that any two sets with a
     similarity of 0.8 or more are in a family together.
 
-    ``sets`` has a unique ``id``, the number ``n`` of distinct tokens and the ``head``: the first
-    ``head_size(n, slack)`` tokens in ascending order. More slack drops more sets early but makes
-    longer heads."""
+    ``sets`` has an ``id``, the number ``n`` of distinct tokens and the ``head``: the first
+    ``head_size(n, slack)`` tokens in ascending order. Rows with the same id are one set. More
+    slack drops more sets early but makes longer heads."""
     spots = sets.select("id", "n", F.explode("head").alias("token"))
-    repeated = spots.groupBy("token").agg(F.count("*").alias("rows")).filter("rows > 1")
+    repeated = (spots.groupBy("token").agg(F.count("*").alias("rows"), F.min("id").alias("low"), F.max("id").alias("high"))
+                .filter("low < high").select("token", "rows"))
     shared = head_overlap(least_overlap(F.col("n")), slack)
     rarest = saved(spots.join(repeated, "token").groupBy("id", "n")
-                   .agg(F.collect_list(F.struct("rows", "token")).alias("tokens"))
+                   .agg(F.collect_set(F.struct("rows", "token")).alias("tokens"))
                    .filter(F.size("tokens") >= shared)
                    .select("id", F.explode(F.slice(F.sort_array("tokens"), F.lit(1), (F.size("tokens") - shared + 1).cast("int"))).alias("t"))
                    .select("id", F.col("t.token").alias("token")))
