@@ -1,10 +1,9 @@
 """Global ranks and running totals without a single-task window.
 
-A window with no ``partitionBy`` moves every row into one task. Instead rows are cut into
-ranges of the leading sort key (range bounds from one approximate-quantile pass), each range is
-totalled, the small table of range totals is turned into offsets, and the running total is taken
-inside each range only. Rows with an equal leading key always share a range, so the result is
-exact and independent of partitioning.
+A window with no ``partitionBy`` moves every row into one task. Instead rows are dealt into ranges
+of the whole sort key, as many as the session has shuffle partitions, and stored once. Each range
+is totalled, the small table of range totals is turned into offsets, and the running total is
+taken inside each range only. All steps read the stored rows, so they agree on the ranges.
 """
 
 from __future__ import annotations
@@ -12,75 +11,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _bounds_expr(key: Column, buckets: int) -> Column:
-    probs = [i / buckets for i in range(1, buckets)]
-    return F.percentile_approx(key.cast("double"), probs, 10 * buckets)
-
-
-def _count_below(x: Column, bounds: list[float], offset: int = 0) -> Column:
-    """Number of sorted literal ``bounds`` strictly below ``x``, as a binary search of nested
-    CASE expressions (depth log2 of the bound count)."""
-    if not bounds:
-        return F.lit(offset)
-    mid = len(bounds) // 2
-    return F.when(x > F.lit(bounds[mid]),
-                  _count_below(x, bounds[mid + 1:], offset + mid + 1)).otherwise(
-        _count_below(x, bounds[:mid], offset))
+from tessera.operators.joins import broadcast_if_small
+from tessera.session import shared_dir
 
 
 def ordered_position(df: DataFrame, order_cols: list, partition_cols: list[str] | None = None,
                      weight: str | Column | None = None, out: str = "position",
-                     buckets: int = 64, sums: dict | None = None) -> DataFrame:
+                     sums: dict | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row (or the inclusive running sum of
     ``weight``) in the order ``order_cols`` within ``partition_cols``. ``sums`` maps further
     output names to columns whose inclusive running sums are added the same way.
 
-    ``order_cols[0]`` must be a non-null numeric column; with ``weight=None`` the order columns
-    must form a total order, as positions would otherwise depend on the physical layout.
+    The order columns must form a total order, as positions would otherwise depend on the
+    physical layout. Rows with a null in ``partition_cols`` are left out.
     """
-    sums = dict(sums or {})
     parts = list(partition_cols or [])
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    lead = order[0]
-    w = F.lit(1) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-
-    if parts:
-        bounds = df.groupBy(*parts).agg(_bounds_expr(lead, buckets).alias("_bounds"))
-        staged = df.join(bounds, parts, "inner")
-        bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < lead.cast("double")))
-        staged = staged.withColumn("_bucket", bucket).drop("_bounds")
-    else:
-        row = df.agg(_bounds_expr(lead, buckets).alias("_bounds")).first()
-        bnds = sorted({float(b) for b in (row["_bounds"] or [])}) if row else []
-        staged = df.withColumn("_bucket", _count_below(lead.cast("double"), bnds))
-
-    allw = {out: w, **{k: (F.col(v) if isinstance(v, str) else v) for k, v in sums.items()}}
-    names = list(allw)
-    staged = staged.withColumns({f"_w{i}": allw[k] for i, k in enumerate(names)})
-    totals = staged.groupBy(*parts, "_bucket").agg(
-        *[F.sum(f"_w{i}").alias(f"_t{i}") for i in range(len(names))])
-    run = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    offsets = totals.select(*parts, "_bucket", *[
-        (F.sum(f"_t{i}").over(run) - F.col(f"_t{i}")).alias(f"_o{i}") for i in range(len(names))])
-    staged = staged.join(F.broadcast(offsets) if not parts else offsets, parts + ["_bucket"])
-    inner = Window.partitionBy(*parts, "_bucket").orderBy(*order)
-    running = inner.rowsBetween(Window.unboundedPreceding, 0)
-    outs = {}
-    for i, k in enumerate(names):
-        if k == out and weight is None:
-            local = F.row_number().over(inner)
-        else:
-            local = F.sum(f"_w{i}").over(running)
-        outs[k] = F.col(f"_o{i}") + local
-    drop = ["_bucket"] + [f"_w{i}" for i in range(len(names))] + [f"_o{i}" for i in range(len(names))]
-    return staged.withColumns(outs).drop(*drop)
-
-
-def string_order_key(col) -> Column:
-    """A non-negative long that orders like the first 7 UTF-8 bytes of a string (binary string
-    order), to use as the leading key of ``ordered_position`` for text. Strings sharing those
-    bytes tie on the key and are ordered by the full string inside one range."""
-    c = F.col(col) if isinstance(col, str) else col
-    head = F.hex(F.substring(F.encode(c, "UTF-8"), 1, 7))
-    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("long")
+    weights = {out: F.lit(1) if weight is None else weight, **(sums or {})}
+    weights = {k: F.col(w) if isinstance(w, str) else w for k, w in weights.items()}
+    places = range(len(weights))
+
+    shared_dir(df.sparkSession)  # the stored rows need a shared folder
+    ranged = (df.withColumns({f"_w{i}": w for i, w in enumerate(weights.values())})
+              .repartitionByRange(*parts, *order)
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    totals = ranged.groupBy(*parts, "_range").agg(*[F.sum(f"_w{i}").alias(f"_t{i}") for i in places])
+    before = Window.partitionBy(*parts).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = totals.select(*parts, "_range", *[
+        (F.sum(f"_t{i}").over(before) - F.col(f"_t{i}")).alias(f"_o{i}") for i in places])
+    inside = (Window.partitionBy(*parts, "_range").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return (ranged.join(broadcast_if_small(offsets), parts + ["_range"])
+            .withColumns({k: F.col(f"_o{i}") + F.sum(f"_w{i}").over(inside) for i, k in enumerate(weights)})
+            .drop("_range", *[f"_w{i}" for i in places], *[f"_o{i}" for i in places]))
