@@ -39,8 +39,9 @@ def group_count(df: DataFrame, by: list[str], dropna: bool = False) -> DataFrame
 
 def group_share(df: DataFrame, by: list[str], digits: int | None = 2) -> DataFrame:
     """Count and percent of the grand total per group (null keys are a group)."""
-    return group_count(df, by).select(
-        *by, "n", percent(F.col("n"), row_total(df), digits).alias("percent"))
+    # The total is a column of its own, as the share refers to it several times.
+    return (group_count(df, by).withColumn("_total", row_total(df))
+            .select(*by, "n", percent(F.col("n"), F.col("_total"), digits).alias("percent")))
 
 
 def top_categories(df: DataFrame, col: str, k: int = 10, digits: int | None = 2) -> DataFrame:
