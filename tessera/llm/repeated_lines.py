@@ -16,7 +16,7 @@ from tessera.operators.joins import broadcast_if_small
 
 #: Shorter lines (headings, list items, closing phrases) repeat for good reason and stay.
 MIN_WORDS = 5
-SLACK = 3
+SLACK = 1
 BLOCK = 256
 #: White space inside a line other than the blank.
 OTHER_GAP = r"[\x09\x0B-\x0D]"
