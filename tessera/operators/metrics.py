@@ -157,27 +157,31 @@ def roc_auc(df: DataFrame, by: list[str], actual: str = "actual",
 
 
 def approx_roc_auc(df: DataFrame, by: list[str], actual: str = "actual", score: str = "score",
-                   bins: int = 100_000, tail: float = 0.001) -> DataFrame:
-    """ROC area from a bounded summary. Per key, one sketch pass finds the ``tail`` and
-    1 - ``tail`` score quantiles; scores are cut into ``bins`` equal-width bins between them
-    (the tails are clamped into the end bins), positives and negatives are counted per bin, and
-    pairs within a bin count one half. No key's scores are sorted, the summary holds at most
-    ``bins`` rows per key, and only a pair sharing a bin can be misjudged (at most
-    sum(pos_b * neg_b) / (2 P N))."""
-    used = df.filter(F.col(score).isNotNull()).withColumn("_s", F.col(score).cast("double"))
-    rng = used.groupBy(*by).agg(F.percentile_approx("_s", [tail, 1 - tail], 10000).alias("_q"))
-    rng = rng.select(*by, F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    raw = F.floor((F.col("_s") - F.col("_lo")) / width)
-    b = F.when(F.col("_hi") <= F.col("_lo"), F.lit(0)).otherwise(
-        F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)))
-    binned = used.join(broadcast_if_small(rng), by).withColumn("_bin", b.cast("long"))
-    g = binned.groupBy(*by, "_bin").agg(F.count_if(F.col(actual) == 1).alias("pos"),
-                                        F.count_if(F.col(actual) != 1).alias("neg"))
-    g = ordered_position(g.withColumn("_desc", -F.col("_bin")), ["_desc"], by, weight="pos",
-                         out="_cum").drop("_desc")
-    area = g.groupBy(*by).agg(
-        F.sum(F.col("neg") * ((F.col("_cum") - F.col("pos")) + F.col("pos") / 2.0)).alias("_u"),
+                   cuts: int = 500) -> DataFrame:
+    """ROC area from a bounded summary, without sorting any key's scores.
+
+    One sketch pass takes ``cuts`` quantiles of the positives' scores and as many of the
+    negatives'. These are the bin edges, so between two edges lies at most about 1 / ``cuts`` of
+    either class, however crowded or unbalanced the scores are. Pairs within a bin count one half,
+    which keeps the area within about 1 / ``cuts`` of the exact one."""
+    used = df.filter(F.col(score).isNotNull()).select(
+        *by, F.col(score).cast("double").alias("_s"), (F.col(actual) == 1).alias("_pos"))
+    shares = [i / cuts for i in range(cuts + 1)]
+    none = F.array().cast("array<double>")
+    edges = used.groupBy(*by).agg(*[
+        F.coalesce(F.percentile_approx(F.when(side, F.col("_s")), shares, 20 * cuts), none).alias(name)
+        for name, side in (("_p", F.col("_pos")), ("_n", ~F.col("_pos")))])
+    edges = edges.select(*by, F.array_sort(F.array_union("_p", "_n")).alias("_edges"))
+    # Binary search for the number of edges below the score, from the largest step down.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range((2 * cuts + 2).bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get("_edges", at + step - 1) < F.col("_s"), at + step).otherwise(at))
+    binned = used.join(broadcast_if_small(edges), by).withColumn("_bin", below)
+    g = binned.groupBy(*by, "_bin").agg(F.count_if("_pos").alias("pos"), F.count_if(~F.col("_pos")).alias("neg"))
+    # A key has at most 2 * cuts + 3 bins, so its window is small.
+    higher = Window.partitionBy(*by).orderBy(F.desc("_bin")).rowsBetween(Window.unboundedPreceding, 0)
+    area = g.withColumn("_cum", F.sum("pos").over(higher)).groupBy(*by).agg(
+        F.sum(F.col("neg") * (F.col("_cum") - F.col("pos") / 2.0)).alias("_u"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return area.select(*by, safe_divide("_u", F.col("P") * F.col("N")).alias("roc_auc"))
 

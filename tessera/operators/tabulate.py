@@ -1,8 +1,8 @@
 """Counts, shares and contingency tables in long form: (row, col, n, ...).
 
 Grand totals are scalar subqueries (``DataFrame.scalar``), so a share never needs a join with
-a one-row table; zero-filled grids explode a checked, bounded list of category values into the
-distributed list of row keys, so no product of two tables is ever planned.
+a one-row table; zero-filled grids explode one array of category values into the distributed
+list of row keys, so no product of two tables is ever planned.
 """
 
 from __future__ import annotations
@@ -12,22 +12,16 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import percent, safe_divide
 
-MAX_CATEGORIES = 10000
-
 
 def row_total(df: DataFrame) -> Column:
     """The number of rows of ``df`` as a scalar-subquery Column."""
     return df.select(F.count(F.lit(1))).scalar()
 
 
-def category_values(df: DataFrame, col: str, limit: int = MAX_CATEGORIES) -> list:
-    """Distinct non-null values of a category column, sorted; fails above ``limit`` values so
-    that only a bounded list ever reaches the driver."""
-    vals = (df.select(col).filter(F.col(col).isNotNull()).distinct()
-            .limit(limit + 1).collect())
-    if len(vals) > limit:
-        raise ValueError(f"{col} has more than {limit} distinct values; not a category column")
-    return sorted(r[0] for r in vals)
+def category_values(df: DataFrame, col: str) -> Column:
+    """The distinct non-null values of a category column as one array, a scalar subquery. It is as
+    long as one row of the crosstab is wide."""
+    return df.select(F.collect_set(col)).scalar()
 
 
 def group_count(df: DataFrame, by: list[str], dropna: bool = False) -> DataFrame:
@@ -59,11 +53,13 @@ def top_categories(df: DataFrame, col: str, k: int = 10, digits: int | None = 2)
         F.col("s.n").alias("n"), F.col("s.pct").alias("percent"))
 
 
-def zero_fill(counts: DataFrame, row_keys: DataFrame, col: str, values: list,
+def zero_fill(counts: DataFrame, row_keys: DataFrame, col: str, values: list | Column,
               key_cols: list[str], n_col: str = "n") -> DataFrame:
-    """Give every row key a row for each value of ``col`` in ``values``, with ``n_col`` 0 where
-    ``counts`` has none."""
-    grid = row_keys.withColumn(col, F.explode(F.array(*[F.lit(v) for v in values])))
+    """Give every row key a row for each value of ``col`` in ``values`` (a list or an array
+    column), with ``n_col`` 0 where ``counts`` has none."""
+    if isinstance(values, list):
+        values = F.array(*[F.lit(v) for v in values])
+    grid = row_keys.withColumn(col, F.explode(values))
     return (grid.join(counts, key_cols + [col], "left")
             .withColumn(n_col, F.coalesce(F.col(n_col), F.lit(0)).cast("bigint")))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import power_feature, seeded_uniform
 from tessera.operators import clean, models, profile, tabulate
-from tessera.operators.metrics import binary_summary
+from tessera.operators.metrics import binary_summary, classification_report
 from tessera.session import source_path, spread, write_table
 from tessera.sources.tables import read_table
 
@@ -27,6 +27,9 @@ MODEL_NUMERIC = ["age", "capital_gain", "educational_num", "capital_loss", "hour
 AGE_SPLITS = [17, 30, 50, 70, 90]
 # A country with a single record in the export; it is removed before modelling.
 RARE_COUNTRIES = ["Holand-Netherlands"]
+# Group column and the measure averaged over it.
+GROUP_MEANS = [("marital_status", "capital_gain"), ("occupation", "capital_gain"),
+               ("income", "educational_num"), ("income", "hours_per_week")]
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
 
@@ -82,6 +85,15 @@ def census_income_share(spark: SparkSession, root: str) -> DataFrame:
     return tabulate.group_share(df, ["gender", "income"], 2).orderBy(F.desc("n"))
 
 
+def census_group_means(spark: SparkSession, root: str) -> DataFrame:
+    """Mean capital gain by marital status and by occupation, and mean education and working hours
+    by income class. Null is a group of its own. One scan serves all four."""
+    rows = F.array(*[F.struct(F.lit(g).alias("group_column"), F.col(g).alias("group_value"), F.lit(m).alias("measure"),
+                              F.col(m).cast("double").alias("x")) for g, m in GROUP_MEANS])
+    return (census(spark, root).select(F.inline(rows)).groupBy("group_column", "group_value", "measure")
+            .agg(F.count("x").alias("n"), F.avg("x").alias("mean")))
+
+
 def census_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pairwise-complete Pearson correlation of the six numeric columns."""
     return profile.correlation_matrix(census(spark, root), NUMERIC_RAW)
@@ -146,7 +158,7 @@ def modelling_frame(spark: SparkSession, root: str) -> DataFrame:
 def fit_and_score(spark: SparkSession, root: str, model_name: str) -> DataFrame:
     """Fit one classifier on the training rows (encoders fitted on train only), save the fitted
     pipeline, reload it and score every hold-out row with a level seen in training."""
-    df = modelling_frame(spark, root).persist()
+    df = modelling_frame(spark, root).checkpoint()
     train, test = df.filter("split = 'train'"), df.filter("split = 'test'")
     pipe = Pipeline(stages=models.encoding_stages(CATEGORICAL, MODEL_NUMERIC) +
                     [models.binary_estimator(model_name)])
@@ -185,9 +197,9 @@ def census_boosted_trees(spark, root):
     return fit_and_score(spark, root, "boosted_trees")
 
 
-def census_income_models(spark: SparkSession, root: str) -> DataFrame:
-    """The end-to-end income job: six classifiers fitted on one encoded training set, each saved
-    and reloaded to score the hold-out; one metrics row per model, written as a table."""
+def income_scores(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """Hold-out scores of six classifiers fitted on one encoded training set, each saved and
+    reloaded first. They are written as a table of ``job``, so no metric scores a row again."""
     df = modelling_frame(spark, root)
     train_raw, test_raw = df.filter("split = 'train'"), df.filter("split = 'test'")
     encoder = Pipeline(stages=models.encoding_stages(CATEGORICAL, MODEL_NUMERIC)).fit(train_raw)
@@ -207,14 +219,35 @@ def census_income_models(spark: SparkSession, root: str) -> DataFrame:
     allp = scored[0]
     for s in scored[1:]:
         allp = allp.unionByName(s)
-    summary = binary_summary(allp, ["model"]).select(
-        "model", "test_rows", "accuracy", "weighted_f1", "roc_auc", "hard_label_auc")
-    out = write_table(summary, source_path(spark, root, "tables", "census_income_metrics"))
+    out = write_table(allp, source_path(spark, root, "tables", f"{job}_scores"))
     train.unpersist()
     test.unpersist()
     return out
 
 
+def census_income_models(spark: SparkSession, root: str) -> DataFrame:
+    """The end-to-end income job: fit, save, reload and score six classifiers; one metrics row per
+    model, written as a table."""
+    summary = binary_summary(income_scores(spark, root, "census_income_models"), ["model"]).select(
+        "model", "test_rows", "accuracy", "weighted_f1", "roc_auc", "hard_label_auc")
+    return write_table(summary, source_path(spark, root, "tables", "census_income_metrics"))
+
+
+def income_report(scores: DataFrame) -> DataFrame:
+    """Confusion counts, precision, recall and f1 per model and class, with both averages, for
+    (``model``, ``label``, ``prediction``) rows."""
+    used = scores.select("model", F.col("label").cast("int").alias("actual"), F.col("prediction").cast("int").alias("predicted"))
+    counts = used.groupBy("model", F.col("actual").cast("string").alias("class")).agg(
+        *[F.count_if(F.col("predicted") == c).alias(f"predicted_{c}") for c in (0, 1)])
+    return (classification_report(used, ["model"]).join(counts, ["model", "class"], "left")
+            .select("model", "class", "predicted_0", "predicted_1", "precision", "recall", "f1", "support"))
+
+
+def census_income_report(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion matrix and classification report of the six income classifiers on the hold-out."""
+    return income_report(income_scores(spark, root, "census_income_report"))
+
+
 def _logistic_grid():
     return [{"regParam": r, "elasticNetParam": e, "maxIter": m}
             for r in (0.1, 0.5, 2.0) for e in (0.0, 0.5, 1.0) for m in (1, 5, 10)]
@@ -345,3 +378,6 @@ SELECT column_name, value, n,
 FROM c
 """
 
+CENSUS_GROUP_MEANS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{g}' AS group_column, {g} AS group_value, '{m}' AS measure, COUNT({m}) AS n, AVG({m}) AS mean "
+    f"FROM census_records GROUP BY {g}" for g, m in GROUP_MEANS)

@@ -47,40 +47,41 @@ def image_file_inventory(spark, root):
     return im.inventory(files(spark, root))
 
 
-def checked_files(spark, root) -> DataFrame:
-    p = im.with_path_parts(files(spark, root), PET_CLASSES)
-    return im.quarantine_check(p)
+def photo_verdicts(spark, root, job: str) -> DataFrame:
+    """Readable or not, with a reason, for every file. Photo bytes are read here only: the verdicts
+    are written as a small table of ``job``, and the unreadable files as its quarantine list."""
+    checked = im.quarantine_check(im.with_path_parts(files(spark, root), PET_CLASSES))
+    verdicts = write_table(checked.select("path", "split", "class", "label", "format", "readable", "reason"),
+                           source_path(spark, root, "tables", f"{job}_verdicts"))
+    write_table(verdicts.filter(~F.col("readable")).drop("label"),
+                source_path(spark, root, "tables", f"{job}_quarantine"))
+    return verdicts
 
 
 def image_file_quarantine(spark, root):
     """Readable or not, with a reason, for every file; writes the quarantine list and leaves
     the source files untouched."""
-    chk = checked_files(spark, root).select("path", "split", "class", "format", "readable",
-                                            "reason")
-    write_table(chk.filter(~F.col("readable")), source_path(spark, root, "tables", "pets_quarantine"))
-    return chk
+    return photo_verdicts(spark, root, "pets").drop("label")
 
 
-def balanced_keys(spark, root) -> DataFrame:
-    readable = checked_files(spark, root).filter("readable").select("path", "split", "class")
+def balanced_photos(spark, root, job: str) -> DataFrame:
+    readable = photo_verdicts(spark, root, job).filter("readable").select("path", "split", "class", "label")
     return im.balance_classes(readable, "path", "class", ["split"], seed=BALANCE_SEED)
 
 
 def image_class_balance(spark, root):
     """Readable photos undersampled so every class in a split matches the smallest one."""
-    return balanced_keys(spark, root).select("path", "split", "class")
+    return balanced_photos(spark, root, "pets_balance").select("path", "split", "class")
 
 
 def pets_dataset_curation(spark, root):
-    """End-to-end photo job: check files, balance classes per split, join the file payload
-    last and write the curated set laid out by split and class (a rerun replaces it)."""
-    keys = balanced_keys(spark, root)
+    """End-to-end photo job: check files and list the unreadable ones with a reason, balance
+    classes per split, join the file payload last and write the curated set laid out by split and
+    class (a rerun replaces it)."""
     payload = files(spark, root).select("path", "length", "content")
-    cur = keys.join(payload, "path").withColumn(
-        "label", (F.array_position(F.array(*[F.lit(c) for c in PET_CLASSES]), F.col("class"))
-                  - 1).cast("int"))
+    curated = balanced_photos(spark, root, "pets_curation").join(payload, "path")
     path = source_path(spark, root, "datasets", "pets_curated")
-    write_dataset(cur.select("path", "split", "class", "label", "length", "content"), path,
+    write_dataset(curated.select("path", "split", "class", "label", "length", "content"), path,
                   ["split", "class"])
     return spark.read.parquet(path).select("path", "split", "label", "length", "content")
 
@@ -145,7 +146,7 @@ def train_dense_network(train: DataFrame, hidden: int = 64, max_iter: int = 200,
 
 def dense_network_predictions(spark, root, save: bool = False) -> DataFrame:
     valid = _features(valid_images(spark, root))
-    train = valid.filter(F.col("split") == "train").persist()
+    train = valid.filter(F.col("split") == "train").checkpoint()
     model = train_dense_network(train)
     if save:
         model.write().overwrite().save(source_path(spark, root, "models", "fashion_dense_network"))

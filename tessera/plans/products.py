@@ -88,6 +88,26 @@ def product_label_encoding(spark, root):
     return vals.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
+def product_missing_fields(spark, root):
+    """Every listing that lacks a field, with the names of the fields it lacks. Only null counts as
+    missing; blank text is a value."""
+    lacking = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in TEXT_COLUMNS]))
+    return (listings(spark, root).select("listing_id", *TEXT_COLUMNS, lacking.alias("missing"))
+            .filter(F.size("missing") > 0))
+
+
+def product_level_indicators(spark, root):
+    """The top category of every listing as 0/1 indicators, one per category in ascending order.
+    Writes the wide table as well: one column per category, named after it."""
+    df = listings(spark, root)
+    # Column names have to be known to the driver; the top level of the tree is short.
+    categories = [r[0] for r in df.select("level_1").filter("level_1 IS NOT NULL").distinct().sort("level_1").collect()]
+    hits = [F.coalesce(F.col("level_1") == c, F.lit(False)).cast("int") for c in categories]
+    write_table(df.select("listing_id", *[hit.alias(c) for hit, c in zip(hits, categories)]),
+                source_path(spark, root, "tables", "product_level_columns"))
+    return df.select("listing_id", F.array(*hits).cast("array<int>").alias("indicators"))
+
+
 def product_level_pairs(spark, root):
     """Observed (level_1, level_2) pairs with rows, distinct leaves and siblings."""
     df = listings(spark, root).filter(F.col("level_1").isNotNull() & F.col("level_2").isNotNull())
@@ -224,31 +244,32 @@ def product_hierarchy_models(spark, root):
     return spark.read.parquet(path)
 
 
-def hierarchy_accuracy(test: DataFrame, paths: DataFrame, f_te: DataFrame,
-                       ct: DataFrame, cl: DataFrame) -> DataFrame:
-    """Level rows (path prefix correct) and branch rows (each branch model on the test rows of
-    its actual parent)."""
+def level_accuracy(test: DataFrame, paths: DataFrame) -> DataFrame:
+    """Share of test rows whose predicted path is right down to each level."""
     j = test.select("listing_id", *LEVELS).join(paths, "listing_id")
     ok1 = F.coalesce(F.col("pred_level_1") == F.col("level_1"), F.lit(False))
     ok2 = ok1 & F.coalesce(F.col("pred_level_2") == F.col("level_2"), F.lit(False))
     ok3 = ok2 & F.coalesce(F.col("pred_level_3") == F.col("level_3"), F.lit(False))
     levels = j.agg(F.count(F.lit(1)).alias("n"), F.avg(ok1.cast("double")).alias("a1"),
                    F.avg(ok2.cast("double")).alias("a2"), F.avg(ok3.cast("double")).alias("a3"))
-    level_rows = levels.select(F.inline(F.array(*[
+    return levels.select(F.inline(F.array(*[
         F.struct(F.lit(k).alias("level"), F.lit(None).cast("string").alias("parent"),
                  F.col("n").cast("bigint").alias("n"), F.col(f"a{k}").alias("accuracy"))
         for k in (1, 2, 3)])))
+
+
+def branch_accuracy(test: DataFrame, f_te: DataFrame, ct: DataFrame, cl: DataFrame) -> DataFrame:
+    """Accuracy of each branch model on the test rows of its actual parent."""
     routed = test.select("listing_id", F.inline(F.array(
         F.struct(F.lit(2).alias("level"), F.col("level_1").alias("parent"),
                  F.col("level_2").alias("actual")),
         F.struct(F.lit(3).alias("level"), F.concat_ws("/", "level_1", "level_2").alias("parent"),
                  F.col("level_3").alias("actual")))))
     scored = _predict_routed(f_te, routed, ct, cl)
-    branch_rows = scored.groupBy("level", "parent").agg(
+    return scored.groupBy("level", "parent").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.avg(F.coalesce(F.col("predicted") == F.col("actual"), F.lit(False)).cast("double"))
         .alias("accuracy"))
-    return level_rows.unionByName(branch_rows)
 
 
 def _predict_routed(f_te, routed, ct, cl) -> DataFrame:
@@ -264,7 +285,7 @@ def product_hierarchy_accuracy(spark, root):
     """Cascade accuracy per level and accuracy of every branch model on its own rows."""
     _, test, f_te, ct, cl = _fit_fixed(spark, root)
     paths = cascade(test, f_te, ct, cl)
-    return hierarchy_accuracy(test, paths, f_te, ct, cl)
+    return level_accuracy(test, paths).unionByName(branch_accuracy(test, f_te, ct, cl))
 
 
 def product_category_cascade(spark, root, alpha: float = 1.0):
@@ -279,8 +300,7 @@ def product_category_cascade(spark, root, alpha: float = 1.0):
     test = test.checkpoint()
     paths = write_table(cascade(test, f_te, ct, cl),
                         source_path(spark, root, "tables", "product_predicted_paths"))
-    acc = hierarchy_accuracy(test, paths, f_te, ct, cl)
-    return acc.filter(F.col("parent").isNull())
+    return level_accuracy(test, paths)
 
 
 # Reference SQL (DuckDB dialect).
@@ -341,3 +361,12 @@ PRODUCT_PROFILE_SQL = _PRODUCT_SQL["product_profile"]
 PRODUCT_RARE_CLASS_FILTER_SQL = _PRODUCT_SQL["product_rare_class_filter"]
 PRODUCT_LABEL_ENCODING_SQL = _PRODUCT_SQL["product_label_encoding"]
 PRODUCT_LEVEL_PAIRS_SQL = _PRODUCT_SQL["product_level_pairs"]
+PRODUCT_MISSING_FIELDS_SQL = """
+SELECT * FROM (
+    SELECT listing_id, description, level_1, level_2, level_3, list_filter([
+        CASE WHEN description IS NULL THEN 'description' END, CASE WHEN level_1 IS NULL THEN 'level_1' END,
+        CASE WHEN level_2 IS NULL THEN 'level_2' END, CASE WHEN level_3 IS NULL THEN 'level_3' END],
+        lambda name: name IS NOT NULL) AS missing
+    FROM product_listings)
+WHERE len(missing) > 0
+"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import safe_divide
 from tessera.operators import clean, profile, tabulate
 from tessera.operators import survey as sv
 from tessera.session import source_path, write_table
@@ -156,6 +157,26 @@ def observed_shares(df: DataFrame) -> DataFrame:
     return out
 
 
+def survey_knowledge_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Knowledge answers by gender, education and age as one wide table of shares. Detailed age
+    bands are summed into the groups of the published comparison; a share is taken among the
+    answer's respondents who told the characteristic."""
+    def share(column: str, *values: str):
+        return safe_divide(F.count_if(F.col(column).isin(*values)), F.count(column))
+
+    df = responses(spark, root).select(F.coalesce("q6", F.lit("Unknown")).alias("knowledge"), "q1", "q2",
+                                       edu_cohort().alias("edu"))
+    return (df.groupBy("knowledge").agg(
+        F.count("*").alias("respondents"),
+        share("q2", "Male").alias("male"), share("q2", "Female").alias("female"),
+        share("edu", "Degree").alias("university"), share("edu", "No degree").alias("non_university"),
+        share("q1", "18-24", "25-34", "35-44").alias("age_18_44"), share("q1", "45-54").alias("age_45_54"),
+        share("q1", "55+").alias("age_55_up"))
+        .withColumn("total_share", F.col("respondents") / tabulate.row_total(df))
+        .select("knowledge", "respondents", "total_share", "male", "female", "university", "non_university",
+                "age_18_44", "age_45_54", "age_55_up"))
+
+
 def survey_benchmark_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Observed shares beside the published ones, with the gap in points."""
     return sv.compare_to_benchmark(observed_shares(responses(spark, root)),
@@ -360,3 +381,14 @@ FROM survey_responses LEFT JOIN rep USING (urn)
 SURVEY_RESPONSE_STREAM_SQL = """
 SELECT CAST(submitted_at AS DATE) AS day, q12, COUNT(*) AS n FROM survey_responses GROUP BY ALL
 """
+
+_SHARES_SQL = ", ".join(
+    f"COUNT(*) FILTER ({c} IN ({values})) / NULLIF(COUNT({c}), 0) AS {name}" for name, c, values in [
+        ("male", "q2", "'Male'"), ("female", "q2", "'Female'"), ("university", "edu", "'Degree'"),
+        ("non_university", "edu", "'No degree'"), ("age_18_44", "q1", "'18-24', '25-34', '35-44'"),
+        ("age_45_54", "q1", "'45-54'"), ("age_55_up", "q1", "'55+'")])
+SURVEY_KNOWLEDGE_PROFILE_SQL = f"""
+WITH r AS (SELECT COALESCE(q6, 'Unknown') AS knowledge, q1, q2, {_EDU_SQL} AS edu FROM survey_responses)
+SELECT knowledge, COUNT(*) AS respondents, COUNT(*) / (SELECT COUNT(*) FROM r) AS total_share, {_SHARES_SQL}
+FROM r GROUP BY knowledge
+"""

@@ -269,7 +269,7 @@ def wine_random_forest_importance(spark, root, threshold: float = 0.15):
     """Forest importances by feature, features at or above the threshold kept, refit and the
     two hold-out accuracies compared."""
     train, test = split_mod(complete(samples(spark, root)))
-    train, test = train.persist(), test.persist()
+    train, test = train.checkpoint(), test.checkpoint()
     idx = list(range(len(WINE_FEATURES)))
     model, acc_all = _forest_accuracy(train, test, idx)
     imp = model.featureImportances.toArray().tolist()

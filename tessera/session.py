@@ -75,12 +75,15 @@ def write_table(df, path: str, partition_by: list[str] | None = None):
 
 
 def spread(df, key: str | None = None):
-    """Spread a narrow input over the cluster before CPU-heavy per-row work (text parsing,
-    pixel kernels): when the scan yields fewer splits than the default parallelism (a small or
-    single-row-group file), repartition it by ``key`` (or round robin); otherwise leave the
-    scan's own splits alone, so large inputs pay no extra shuffle."""
+    """Spread a small input over the cluster before CPU-heavy per-row work (text parsing, pixel
+    kernels). A file with one row group is one scan split, however many cores wait. When the files
+    that ``df`` reads hold too little for a full split per core, it is repartitioned by ``key`` (or
+    round robin); larger inputs keep their splits and pay no extra shuffle. File sizes come from
+    the plan, so no job runs."""
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size()))
+    if size >= target * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
         return df
     return df.repartition(target, key) if key else df.repartition(target)

@@ -10,6 +10,7 @@ SQL_CASES = [
     ("census_profile", census.CENSUS_PROFILE_SQL),
     ("census_numeric_summary", census.CENSUS_NUMERIC_SUMMARY_SQL),
     ("census_income_share", census.CENSUS_INCOME_SHARE_SQL),
+    ("census_group_means", census.CENSUS_GROUP_MEANS_SQL),
     ("census_correlation", census.CENSUS_CORRELATION_SQL),
     ("census_crosstab_margins", census.CENSUS_CROSSTAB_MARGINS_SQL),
     ("census_top_countries", census.CENSUS_TOP_COUNTRIES_SQL),

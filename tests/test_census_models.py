@@ -40,9 +40,24 @@ def test_naive_bayes_scores_every_test_row(spark, medium):
 def test_income_models_table(spark, medium):
     out = census.census_income_models(spark, medium).collect()
     assert {r.model for r in out} == set(models.BINARY_MODELS)
+    test = census.modelling_frame(spark, medium).filter("split = 'test'")
     for r in out:
         for v in (r.accuracy, r.weighted_f1, r.roc_auc, r.hard_label_auc):
             assert 0 <= v <= 1
+        # Multinomial naive Bayes is no match for these features; the others must learn.
+        if r.model != "naive_bayes":
+            assert r.accuracy >= _majority(test) + 0.02
+            assert r.roc_auc >= 0.75
+
+
+def test_income_report_follows_from_its_counts(spark):
+    rows = [("m", 0, 0)] * 5 + [("m", 0, 1)] + [("m", 1, 1)] * 2 + [("m", 1, 0)] * 2
+    out = {r["class"]: r for r in census.income_report(spark.createDataFrame(rows, "model string, label int, prediction int")).collect()}
+    assert (out["0"].predicted_0, out["0"].predicted_1, out["0"].support) == (5, 1, 6)
+    assert (out["1"].predicted_0, out["1"].predicted_1, out["1"].support) == (2, 2, 4)
+    assert out["1"].precision == pytest.approx(2 / 3) and out["1"].recall == 0.5
+    assert out["macro avg"].recall == pytest.approx((5 / 6 + 1 / 2) / 2)
+    assert out["weighted avg"].predicted_0 is None and out["weighted avg"].support == 10
 
 
 def test_tuning_grid(spark, small):

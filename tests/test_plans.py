@@ -4,6 +4,8 @@ unpartitioned window runs over row-level data."""
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tessera.plans import (census, conversations, images, predictions, products, survey,
                            training, transit, wine)
@@ -13,6 +15,15 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def unpartitioned_windows(df) -> list[str]:
+    """What each window without partition columns is ordered by. Those over the totals of ranges
+    are left out, as they see one row per range."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    # A specification lists its partition columns first, then its order, then its frame.
+    first = re.findall(r"windowspecdefinition\(([^,]*),", plan)
+    return [f for f in first if re.search(r" (ASC|DESC) |^specifiedwindowframe", f) and not f.startswith("_range#")]
+
+
 CASES = [
     (census, "census_profile"), (census, "census_numeric_summary"), (census, "census_correlation"),
     (census, "census_income_share"), (survey, "survey_likert_table"),
@@ -26,12 +37,15 @@ CASES = [
 
 @pytest.mark.parametrize("mod,name", CASES, ids=[c[1] for c in CASES])
 def test_no_python_udf_and_no_global_window(spark, small, mod, name):
-    plan = plan_of(getattr(mod, name)(spark, small))
-    assert "BatchEvalPython" not in plan
-    for spec in re.findall(r"windowspecdefinition\(([^)]*)\)", plan):
-        # an unpartitioned window starts with its ordering or frame directly
-        assert not spec.strip().startswith(("specifiedwindowframe", "unspecifiedframe")) or \
-            "row_number" not in spec
+    df = getattr(mod, name)(spark, small)
+    assert "BatchEvalPython" not in plan_of(df)
+    assert not unpartitioned_windows(df)
+
+
+def test_window_check_finds_an_unpartitioned_window(spark):
+    rows = spark.range(10)
+    assert unpartitioned_windows(rows.withColumn("n", F.row_number().over(Window.orderBy("id"))))
+    assert not unpartitioned_windows(rows.withColumn("n", F.row_number().over(Window.partitionBy("id").orderBy("id"))))
 
 
 def test_inventory_never_reads_content(spark, small):

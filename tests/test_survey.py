@@ -15,6 +15,7 @@ SQL_CASES = [
     ("survey_cohort_crosstab", survey.SURVEY_COHORT_CROSSTAB_SQL),
     ("survey_banner_table", survey.SURVEY_BANNER_TABLE_SQL),
     ("survey_banner_rollup", survey.SURVEY_BANNER_ROLLUP_SQL),
+    ("survey_knowledge_profile", survey.SURVEY_KNOWLEDGE_PROFILE_SQL),
     ("survey_benchmark_comparison", survey.SURVEY_BENCHMARK_COMPARISON_SQL),
     ("survey_crosstab_share", survey.SURVEY_CROSSTAB_SHARE_SQL),
     ("survey_category_levels", survey.SURVEY_CATEGORY_LEVELS_SQL),

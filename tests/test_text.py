@@ -9,7 +9,7 @@ from tests.oracle import assert_same
 SQL = {n: getattr(products, n.upper() + "_SQL") for n in [
     "product_normalized_text", "product_trigrams", "product_term_counts", "product_vocabulary",
     "product_tfidf", "product_profile", "product_rare_class_filter", "product_label_encoding",
-    "product_level_pairs"]}
+    "product_level_pairs", "product_missing_fields"]}
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
