@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.tabulate import category_values
+
+def column_values(df: DataFrame, col: str) -> list:
+    """The sorted distinct non-null values of ``col``, for columns to be named after them."""
+    return [r[0] for r in df.select(col).filter(F.col(col).isNotNull()).distinct().sort(col).collect()]
 
 
 def select_columns(df: DataFrame, cols) -> DataFrame:
@@ -68,7 +71,7 @@ def align_predictions(df: DataFrame, key: str, by: str, value: str,
                       values: list | None = None) -> DataFrame:
     """One row per key and one column per ``by`` value (a pivot with listed values, so no extra
     pass discovers them)."""
-    vals = values if values is not None else category_values(df, by)
+    vals = values if values is not None else column_values(df, by)
     return df.groupBy(key).pivot(by, vals).agg(F.max(value))
 
 
@@ -118,9 +121,8 @@ def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def dummy_columns(df: DataFrame, col: str, values: list | None = None) -> DataFrame:
-    """One 0/1 column per value of ``col``, none dropped; the values are a checked category
-    list, so the width stays bounded."""
-    vals = values if values is not None else category_values(df, col)
+    """One 0/1 column per value of ``col``, none dropped."""
+    vals = values if values is not None else column_values(df, col)
     return df.withColumns({f"{col}_{v}": (F.col(col) == F.lit(v)).cast("int") for v in vals})
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import normalize_text, seeded_uniform
 from tessera.operators import bayes, clean, profile, text
+from tessera.operators.relational import column_values
 from tessera.session import source_path, spread, write_table
 from tessera.sources.tables import read_table
 
@@ -100,8 +101,7 @@ def product_level_indicators(spark, root):
     """The top category of every listing as 0/1 indicators, one per category in ascending order.
     Writes the wide table as well: one column per category, named after it."""
     df = listings(spark, root)
-    # Column names have to be known to the driver; the top level of the tree is short.
-    categories = [r[0] for r in df.select("level_1").filter("level_1 IS NOT NULL").distinct().sort("level_1").collect()]
+    categories = column_values(df, "level_1")
     hits = [F.coalesce(F.col("level_1") == c, F.lit(False)).cast("int") for c in categories]
     write_table(df.select("listing_id", *[hit.alias(c) for hit, c in zip(hits, categories)]),
                 source_path(spark, root, "tables", "product_level_columns"))

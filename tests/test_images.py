@@ -45,7 +45,7 @@ def test_resize_matches_numpy(spark, small):
 
 def test_class_balance_counts(spark, medium):
     kept = images.image_class_balance(spark, medium)
-    chk = images.checked_files(spark, medium).filter("readable")
+    chk = images.image_file_quarantine(spark, medium).filter("readable")
     want = {}
     for r in chk.groupBy("split", "class").count().collect():
         want.setdefault(r.split, []).append(r["count"])
