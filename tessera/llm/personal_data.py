@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from functools import cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,28 +81,34 @@ DOT = rf"(?:{_gap}[(\[{{<]{_gap}(?:dot|\.){_gap}[)\]}}>]{_gap}|[ ]{{1,2}}dot[ ]{
 DISGUISED_ADDRESS = re.compile(
     rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]{{1,64}}(?:{DOT}[A-Za-z0-9_%+-]{{1,64}}){{0,4}}{AT}"
     rf"[A-Za-z0-9-]{{1,63}}(?:{DOT}[A-Za-z0-9-]{{1,63}}){{1,6}}", re.I)
-#: Last part of a host after a bare "at", which is also a common word.
-TOP_LEVEL = re.compile(r"(?:com|org|net|edu|gov|info|io|co|uk|de|fr|es|it|eu|us|ca|au|jp|cn|in|br|ru|nl|ch|at|be)\b", re.I)
+#: Last part of a host after a bare "at", which is also a common word: country codes and general endings.
+TOP_LEVEL = frozenset("""
+ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg
+ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi
+gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw
+ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng
+ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn
+so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws
+ye yt za zm zw aero app asia biz blog cat club cloud com coop dev edu email example gov info int jobs mil mobi museum
+name net online org page pro shop site store tech tel test travel wiki xyz""".split())
+#: Words before "at" that lead to a place or a web site and name no mailbox.
+NO_MAILBOX = frozenset("""
+a an the i me us you him her it them is are was were be been and or but not here there look looks looked looking stare
+stared staring found available online hosted published posted site website page pages more details visit live read
+""".split())
+#: Words that make "dot" a plain noun when they stand before or after it.
+BEFORE_NOUN = frozenset("a an the this that each every any some no one my your his her its our their".split())
+AFTER_NOUN = frozenset("""
+on and of or that which with from for was were are has had will can near above below between under over where when while
+then than but if into onto moves moved marks appears""".split())
 ADDRESS_PART = re.compile(rf"(?P<at>{AT})|(?P<dot>{DOT})", re.I)
 BRACKETED_DOT = re.compile(rf"(?<=[0-9]){_gap}[(\[{{]{_gap}(?:dot|\.){_gap}[)\]}}]{_gap}(?=[0-9])|(?<=[0-9]) dot (?=[0-9])", re.I)
-BRACKETED_AT = tuple(a + b for a in "([{<" for b in ("at", "@", " at", " @"))
-PAIR_OF_DIGITS = re.compile(rf"\b{_digit}[ ,-]+{_digit}\b")
-FOREIGN = re.compile(r"[\u00ad\u0370-\u052f\u0660-\u0669\u06f0-\u06f9\u0966-\u096f\u200b-\u200d\u2060\u2460-\u24ff\ufeff\uff00-\uffef]|[\U0001d400-\U0001d7ff]")
-
-
-def may_be_disguised(text: str) -> bool:
-    """Whether a text shows a sign of any disguise. Plain substring tests come first, as nearly
-    all texts fail them."""
-    low = text.lower()
-    if "[." in low or "(." in low or "dot" in low and re.search(r"\bdot\b", low) or any(a in low for a in BRACKETED_AT):
-        return True
-    if any(w in low for w in DIGIT_WORDS if w not in ("one", "oh")) or "one one" in low:
-        if PAIR_OF_DIGITS.search(low):
-            return True
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    return bool((codes.max() > 0x36F or (codes == 0xAD).any()) and FOREIGN.search(text))
+BRACKETED = re.compile(rf"[(\[{{<]{_gap}(?:at|@|dot|\.)", re.I)
+BARE_AT = re.compile(r"[ ](?:at|@)[ ]{1,2}[A-Za-z0-9-]{1,63}\.[A-Za-z0-9-]", re.I)
+PAIR_OF_DIGITS = re.compile(rf"\b{_digit}(?:[ ,-]+|[ ]+(?:dot|point)[ ]+){_digit}")
 
 
+@cache
 def plain_character(c: str) -> str:
     """The ASCII character that ``c`` looks like or stands for, else ``c``; nothing if it is
     invisible."""
@@ -118,6 +124,35 @@ def plain_character(c: str) -> str:
     return flat if len(flat) == 1 and flat < "\u007f" else c
 
 
+def may_be_disguised(text: str) -> bool:
+    """Whether undoing disguises can change a text at all: true for every text that any of the
+    patterns would rewrite. Nearly all texts fail these tests, which are cheaper."""
+    low = text.lower()
+    return (not text.isascii() and any(plain_character(c) != c for c in set(text))
+            or " dot " in low or bool(BRACKETED.search(text) or BARE_AT.search(text) or PAIR_OF_DIGITS.search(low)))
+
+
+def is_address(match: str) -> bool:
+    """Whether what has the form of a disguised address is meant as one. A bracketed or joined at
+    sign says so; a bare one needs a host that ends in letters, and the word "at" also needs
+    words around it that do not read as a sentence."""
+    if re.search(r"[(\[{<]\s*(?:at|@)|[^ ]@|@[^ ]", match, re.I):
+        return True
+    local, host = re.split(r"[ ]+(?:at|@)[ ]+", match, maxsplit=1, flags=re.I)
+    *names, last = re.split(DOT, host, flags=re.I)
+    if not re.fullmatch(r"[a-z]{2,}|xn--[a-z0-9-]+", last, re.I):
+        return False
+    if "@" in match:
+        return True
+    # "at home.It was": a sentence that begins without a blank before it.
+    if local.lower() in NO_MAILBOX or host.endswith("." + last) and last.istitle() and not names[0].istitle():
+        return False
+    if last.lower() in TOP_LEVEL:
+        return True
+    spelled = not host.endswith("." + last)
+    return spelled and names[-1].lower() not in BEFORE_NOUN and last.lower() not in AFTER_NOUN
+
+
 class Rewritten:
     """A text with, for every character, the source span that it stands for."""
 
@@ -151,11 +186,9 @@ def find_disguised(text: str) -> list[tuple[int, int, int]]:
     out.replace([(m.start(), m.end(), ".") for m in BRACKETED_DOT.finditer(out.text)])
     edits = []
     for m in DISGUISED_ADDRESS.finditer(out.text):
-        whole = m.group()
-        last = re.split(DOT, whole, flags=re.I)[-1]
-        if re.search(r"[(\[{<]\s*(?:at|@)|@", whole, re.I) or TOP_LEVEL.fullmatch(last):
+        if is_address(m.group()):
             edits += [(m.start() + p.start(), m.start() + p.end(), "@" if p.lastgroup == "at" else ".")
-                      for p in ADDRESS_PART.finditer(whole)]
+                      for p in ADDRESS_PART.finditer(m.group())]
     out.replace(edits)
     return [(out.starts[a], kind, out.ends[b - 1]) for a, kind, b in find_spans(out.text)]
 

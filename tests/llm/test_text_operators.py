@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from tessera.llm import personal_data
 from tessera.llm.contamination import Passages, best_end, find_leaks, without_leaks
 from tessera.llm.hidden_markov import CLASSES, HiddenMarkov, score_texts
 from tessera.llm.languages import ContextTrees, language, learn_languages
@@ -77,6 +78,26 @@ def test_disguises_are_mapped_back_to_the_source():
         assert all_spans(text) == []
 
 
+def test_bare_at_and_any_ending():
+    """All addresses are made up."""
+    for found in ("jane at example.com", "jane @ example.com", "ann at example dot pl", "ann at example dot photography", "jo @ example.se"):
+        assert [(KINDS[k], a, b) for a, k, b, _ in all_spans(found)] == [("email", 0, len(found))]
+    for text in ("stayed at home.It was late", "visit us at example.com", "2 @ 4.99 each", "aim at the dot above"):
+        assert all_spans(text) == []
+
+
+def test_cheap_signs_miss_no_disguise(monkeypatch):
+    """Texts of made-up parts give the same spans whether or not they are looked at for signs first."""
+    rng = random.Random(9)
+    parts = ["jane", "example", "com", "pl", " at ", " @ ", "@", ".", " dot ", " DOT ", "(at)", "{ @ }", "[ . ]", "(dot)", " ", " ", "10", "7",
+             "one", "oh", "Two", " point ", "plus ", "-", "\u00a0", "\u2024", "\u2074", "\u09e7", "\u0430", "\u00ad", "\u00e9"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(4, 16))) for _ in range(20000)]
+    texts += ["oh one oh one", "four point two point seven point one", "jane\u00a0at\u00a0example.com"]
+    quick = [all_spans(t) for t in texts]
+    monkeypatch.setattr(personal_data, "may_be_disguised", lambda text: True)
+    assert quick == [all_spans(t) for t in texts] and sum(any(s[3] for s in q) for q in quick) > 100
+
+
 def test_main_text_leaves_out_boilerplate():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><header><a href=/>Home</a></header>
       <nav><ul><li><a href=/a>A</a><li><a href=/b>B</a></ul></nav><div class="cookie-notice">We use cookies.</div>
