@@ -15,6 +15,7 @@ from tessera.llm.near_copies import one_of_each
 from tessera.llm.quality import keep_good
 from tessera.llm.repeated_lines import without_repeated_lines
 from tessera.llm.storage import saved
+from tessera.llm.words import WORD
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that repeat an earlier one, and documents of which no word is left."""
     left = without_repeated_lines(docs)
-    words_left = F.coalesce(F.length(F.trim("text")), F.lit(0)) > 0
+    words_left = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
     return (left.filter((F.col("lines_removed") == 0) | words_left)
             .withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))

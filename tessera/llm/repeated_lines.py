@@ -1,8 +1,9 @@
 """Remove lines that repeat an earlier line, exactly or nearly, anywhere in the corpus.
 
-A line is the set of its runs of five words. Prefix and length filters leave small families of
-lines that may match; there each line is compared with the earlier ones until one is found whose
-Jaccard similarity is 0.8 or more. Everything runs as DataFrame expressions.
+A line is the set of its runs of five words; a shorter line is one run, the whole line, and so
+repeats only exactly. Prefix and length filters leave small families of lines that may match;
+there each line is compared with the earlier ones until one is found whose Jaccard similarity is
+0.8 or more. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from tessera.llm.set_join import families, head_size, in_blocks
 from tessera.llm.storage import saved, scratch
 from tessera.operators.joins import broadcast_if_small
 
-#: Shorter lines (headings, list items, closing phrases) repeat for good reason and stay.
-MIN_WORDS = 5
+WIDTH = 5
 SLACK = 1
 BLOCK = 256
 #: White space inside a line other than the blank.
@@ -24,17 +24,17 @@ OTHER_GAP = r"[\x09\x0B-\x0D]"
 
 def with_runs(lines: DataFrame) -> DataFrame:
     """``lines`` with ``runs``, the sorted distinct hashes of all runs of five of its ``words``,
-    and their number ``n``. Each word is hashed once."""
+    and their number ``n``. Each word is hashed once. A line with fewer words has one run."""
     one = F.col("_one")
-    run = F.transform(F.slice(one, F.lit(1), F.size(one) - 4),
-                      lambda h, i: F.xxhash64(h, *[F.get(one, i + k) for k in range(1, 5)]))
+    run = F.transform(F.slice(one, F.lit(1), F.greatest(F.size(one) - WIDTH + 1, F.lit(1))),
+                      lambda h, i: F.xxhash64(h, *[F.get(one, i + k) for k in range(1, WIDTH)]))
     return (lines.withColumn("_one", F.transform("words", lambda w: F.xxhash64(w)))
             .withColumn("runs", F.sort_array(F.array_distinct(run)))
             .withColumn("n", F.size("runs").cast("long")).drop("_one"))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """(``doc_id``, ``print``, ``line_no``, ``words``) of each line with five or more words, in
+    """(``doc_id``, ``print``, ``line_no``, ``words``) of each line that has a word, in
     lower case; ``print`` tells texts with the same id apart."""
     # A plain blank splits much faster than a pattern, so the rare other gaps become blanks first.
     blanks = F.when(F.col("text").rlike(OTHER_GAP), F.regexp_replace("text", OTHER_GAP, " ")).otherwise(F.col("text"))
@@ -43,7 +43,7 @@ def lines_of(docs: DataFrame) -> DataFrame:
     # exploded struct is a stored value, so each text is hashed and split once.
     return (docs.select("doc_id", F.inline(F.array(F.struct(F.xxhash64("text").alias("print"), words.alias("lines")))))
             .select("doc_id", "print", F.posexplode("lines").alias("line_no", "words"))
-            .filter(F.size("words") >= MIN_WORDS))
+            .filter(F.size("words") > 0))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -52,10 +52,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     order = F.struct("doc_id", "print", "line_no")
     lines = saved(with_runs(lines_of(docs))
                   .select(order.alias("at"), F.xxhash64("words").alias("id"), F.xxhash64(F.lit(1), "words").alias("check"), "n",
+                          (F.size("words") >= WIDTH).alias("long"),
                           F.slice("runs", F.lit(1), head_size(F.col("n"), SLACK).cast("int")).alias("head")))
     # Equal lines share an id, and the first of them stands for all.
     distinct = saved(lines.groupBy("id", "check").agg(F.min("at").alias("first"), F.min("n").alias("n"), F.count("*").alias("copies")))
-    members = saved(in_blocks(families(lines.select("id", "n", "head"), SLACK), BLOCK))
+    # A line that is one short run is similar to its copies only, and those are known by now.
+    members = saved(in_blocks(families(lines.filter("long").select("id", "n", "head"), SLACK), BLOCK))
 
     # The words of the few lines in question are read again rather than kept for all lines.
     wanted = saved(distinct.join(members.select("id").distinct(), "id", "left_semi").select("id", F.col("first").alias("at"), "n"))
@@ -81,9 +83,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` less its repeated lines, and ``lines_removed``.
 
-    Only lines of five or more words are compared; blank and shorter ones stay. A null text stays
-    null. Rows with equal id and text are one document and keep the same lines. A column that is
-    already named ``lines_removed`` is replaced."""
+    Blank lines stay. A null text stays null. Rows with equal id and text are one document and
+    keep the same lines. A column that is already named ``lines_removed`` is replaced."""
     plain = docs.drop("lines_removed")
     with scratch(docs.sparkSession):
         removed = saved(repeated_lines(plain.select("doc_id", "text"))

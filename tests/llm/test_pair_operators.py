@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import line_dedup
 from tessera.llm.near_copies import group_documents, one_of_each
 from tessera.llm.repeated_lines import without_repeated_lines
 from tessera.llm.vectors import link_vectors
@@ -77,7 +78,7 @@ def test_lines_match_brute_force(spark):
         want[i] = 0
         for line in (text or "").split("\n"):
             words = tuple(line.lower().split())
-            if len(words) < 5:
+            if not words:
                 continue
             own = runs(line.lower())
             want[i] += words in exact or any(9 * len(own & s) >= 4 * (len(own) + len(s)) for s in seen)
@@ -85,10 +86,19 @@ def test_lines_match_brute_force(spark):
             seen.append(own)
     got = {r.doc_id: r for r in without_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()}
     assert {i: r.lines_removed for i, r in got.items()} == want
-    assert all(r.text.count("short line") == 1 for i, r in got.items() if i < 90)
+    assert [i for i, r in got.items() if "short line" in (r.text or "")] == [0]
     assert got[90].text is None and got[91].text == ""
 
 
+def test_no_short_line_of_a_copy_stays(spark):
+    text = "one two three four five six\n\nAll rights reserved.\nof."
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "all  rights reserved.\nall rights"), (4, "of.\nof")], DOCS)
+    got = {r.doc_id: (r.text, r.lines_removed) for r in without_repeated_lines(docs).collect()}
+    assert got == {1: (text, 0), 2: ("", 3), 3: ("all rights", 1), 4: ("of", 1)}
+    spaced = docs.select("doc_id", F.regexp_replace("text", "\n", "\n\n").alias("text"), F.length("text").cast("long").alias("n_chars"))
+    assert sorted(r.doc_id for r in line_dedup(spark, spaced, "").collect()) == [1, 3, 4]
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(5, 16))
