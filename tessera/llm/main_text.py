@@ -19,21 +19,31 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr img".split())
-SILENT = frozenset("head script style noscript template textarea select button svg math iframe object canvas "
+SILENT = frozenset("head title script style noscript template textarea select button svg math iframe object canvas "
                    "audio video datalist".split())
+#: Anything else ends a head that has no end tag.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template head".split())
 #: Elements that an element of the same group closes when its own end tag is missing.
 CLOSED_BY_NEXT = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",),
                   "td": ("td", "th"), "th": ("td", "th")}
 CONTAINERS = frozenset("ul ol dl table tbody article section div body main nav aside".split())
 
+#: Elements that hold the content itself. Words in their names tell of the page's layout or topics.
+WHOLE = frozenset("html body main article".split())
+#: Evidence against a block never sums to more than one sure sign, so evidence for it still counts.
+LEAST_EVIDENCE = -9.0
+
 #: Evidence of each element for content (above 0) or boilerplate (below 0).
 TAG_WEIGHT = {"article": 4.0, "main": 3.0, "p": 0.5, "blockquote": 0.5, "pre": 0.5, "h1": 0.5, "nav": -9.0,
               "footer": -9.0, "aside": -9.0, "form": -9.0, "menu": -9.0, "dialog": -9.0, "header": -4.0, "address": -2.0}
 NAME_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:(?P<out>ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|"
-    r"modal|overlay|newsletter|subscribe|signup|login|menu|nav\w*|breadcrumbs?|sidebar|side|widgets?|related|recommended|"
+    r"(?:^|[\s_-])(?:(?P<out>ads?|advert\w*|adsense|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|alert|popup|"
+    r"modal|overlay|newsletter|subscribe|signup|login|breadcrumbs?|related|recommended|"
     r"share|sharing|social|comments?|commentlist|disqus|respond|replies|footer|masthead|toolbar|pagination|pager|search|"
-    r"skip|legal|copyright)|(?P<into>article|post|entry|story|content|main|text|body))(?=$|[\s_-])", re.I)
+    r"skip|legal|copyright)|(?P<beside>banner|menu|nav\w*|sidebar|side|widgets?)|"
+    r"(?P<into>article|post|entry|story|content|main|text|body))(?=$|[\s_-])", re.I)
+#: A wrapper of the whole page is often named after what stands beside the text, so that says less.
+NAMED = {"out": -9.0, "beside": -5.0}
 ROLES = {"navigation": -9.0, "banner": -6.0, "contentinfo": -9.0, "complementary": -9.0, "search": -9.0, "dialog": -9.0,
          "alert": -9.0, "form": -9.0, "main": 3.0, "article": 4.0}
 
@@ -64,7 +74,17 @@ class Blocks(HTMLParser):
             self.blocks.append(Block(text, parent, evidence, self.linked))
         self.pieces, self.linked = [], 0
 
+    def _end_head(self, tag: str = "") -> None:
+        """Close an open head before what cannot stand in it: text, or an element ``tag``."""
+        if tag == "body":
+            heads = [i for i, x in enumerate(self.open) if x[0] == "head"]
+            if heads:
+                self._close(heads[0])
+        elif self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        self._end_head(tag)
         if tag not in INLINE:
             self._end_block()
         for i in range(len(self.open) - 1, 0, -1):
@@ -81,15 +101,17 @@ class Blocks(HTMLParser):
         for name, value in attrs:
             if name in ("class", "id") and value:
                 found = [m.lastgroup for m in NAME_WORDS.finditer(value)]
-                own += -9.0 if "out" in found else 1.5 if found else 0.0
+                against = min((NAMED.get(f, 0.0) for f in found), default=0.0) if tag not in WHOLE else 0.0
+                own += against or (1.5 if "into" in found else 0.0)
             elif name == "role" and value:
                 own += ROLES.get(value.lower(), 0.0)
             elif name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and value and re.search(r"display\s*:\s*none", value):
                 silent = True
         self.made += 1
         self.links += tag == "a"
-        # What lies in boilerplate stays boilerplate, whatever it is called inside.
-        self.open.append((tag, self.made, evidence + (min(own, 0.0) if evidence < -8 else own), silent or tag in SILENT))
+        if tag == "main":  # never part of boilerplate, whatever the elements around it are called
+            evidence = max(evidence, 0.0)
+        self.open.append((tag, self.made, max(LEAST_EVIDENCE, evidence + own), silent or tag in SILENT))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -109,6 +131,8 @@ class Blocks(HTMLParser):
         return None
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.open[-1][3]:
             self.pieces.append(data)
             if self.links:

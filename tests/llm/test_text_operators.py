@@ -108,6 +108,20 @@ def test_main_text_leaves_out_boilerplate():
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
 
 
+def test_layout_names_and_open_heads_keep_the_text():
+    text = "A first sentence that says something, with a comma. A second one follows it, and it is long enough to read as prose."
+    for page in (f"<body class='single right-sidebar'><p>{text}</p></body>",
+                 f"<article class='post category-legal tag-search'><p>{text}</p></article>",
+                 f"<body><div class='layout has-sidebar'><article><p>{text}</p></article></div></body>",
+                 f"<body><div class='page legal'><main><p>{text}</p></main></div></body>",
+                 f"<html><head><title>T</title><meta charset=utf-8><body><p>{text}</p></body></html>",
+                 f"<html><head><title>T</title><p>{text}</p></html>",
+                 f"<html><head><title>T</title>{text}</html>"):
+        assert main_text(page) == text
+    for page in (f"<div class=sidebar><p>{text}</p></div>", f"<body><aside class=post><p>{text}</p></aside></body>", f"<body><div id=comments><article class=comment-body><p>{text}</p></article></div>"):
+        assert main_text(page) == ""
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(8)
     for _ in range(60):
