@@ -8,6 +8,7 @@ found, Myers' bit-parallel method measures the edit distance of the whole item a
 from __future__ import annotations
 
 from functools import reduce
+from os.path import commonprefix
 
 import ahocorasick
 import pandas as pd
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 #: One edit is allowed for so many characters of an item; pieces are about as long.
 CHARS_PER_EDIT = 20
-#: An item under this many characters says too little to tell a leak from chance inside a
-#: longer text, so it must be the whole text.
+#: An item under this many characters is often part of longer words by chance, so it must begin
+#: and end where words do.
 MIN_CHARS = 40
 ITEMS_AT_ONCE = 50_000
 HITS = "array<struct<item_id:long,start:int,end:int,distance:int>>"
@@ -53,17 +54,36 @@ def best_end(item: str, text: str, budget: int) -> tuple[int, int] | None:
     return best
 
 
+def between_words(text: str, at: int) -> bool:
+    """Whether no word of ``text`` goes on across ``at``."""
+    return at in (0, len(text)) or not (text[at - 1].isalnum() and text[at].isalnum())
+
+
+def whole_words(item: str, text: str, at: int, budget: int) -> tuple[int, int, int] | None:
+    """(distance, start, end) of the best match of ``item`` near ``at`` that cuts no word of
+    ``text``; nothing if it takes more edits than ``budget``, which is 0 or 1."""
+    best = None
+    for start in range(max(0, at - budget), min(len(text), at + budget) + 1):
+        if not between_words(text, start):
+            continue
+        for end in range(max(start, start + len(item) - budget), min(len(text), start + len(item) + budget) + 1):
+            if between_words(text, end):
+                part = text[start:end]
+                same = len(commonprefix((item, part)))
+                tail = len(commonprefix((item[same:][::-1], part[same:][::-1])))
+                distance = max(len(item), len(part)) - same - tail
+                if distance <= budget and (best is None or (distance, abs(start - at)) < (best[0], abs(best[1] - at))):
+                    best = distance, start, end
+    return best
+
+
 class Passages:
     """Items with their pieces, ready to be searched for."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = sorted({(i, t) for i, text in items if (t := plain(text))})
-        self.whole: dict[str, list[int]] = {}
         pieces: dict[str, list[tuple[int, int]]] = {}
-        for k, (item_id, text) in enumerate(self.items):
-            if len(text) < MIN_CHARS:
-                self.whole.setdefault(text, []).append(item_id)
-                continue
+        for k, (_, text) in enumerate(self.items):
             parts = len(text) // CHARS_PER_EDIT + 1
             cuts = [len(text) * p // parts for p in range(parts + 1)]
             for a, b in zip(cuts, cuts[1:]):
@@ -78,7 +98,7 @@ class Passages:
         """(item id, start, end, distance) of each passage in the text, in positions of its
         lower-case form with single spaces."""
         text = plain(text)
-        found = [(i, 0, len(text), 0) for i in self.whole.get(text, ())] if text else []
+        found: list[tuple[int, int, int, int]] = []
         if not len(self.pieces) or not text:
             return found
         done: dict[int, int] = {}
@@ -89,7 +109,11 @@ class Passages:
                 if last < done.get(k, 0):
                     continue
                 budget = len(item) // CHARS_PER_EDIT
-                if at >= 0 and text.startswith(item, at):
+                if len(item) < MIN_CHARS:
+                    if not (hit := whole_words(item, text, at, budget)):
+                        continue
+                    distance, start, end = hit
+                elif at >= 0 and text.startswith(item, at):
                     start, end, distance = at, at + len(item), 0
                 else:
                     low = max(0, at - budget)

@@ -50,6 +50,17 @@ def test_passages_are_found_in_spite_of_edits(spark):
     assert Passages([]).find("any text") == []
 
 
+def test_short_passages_are_found_inside_longer_texts():
+    known = Passages([(1, "What is the capital of France?"), (2, "art of war"), (3, "Who was the first king")])
+    found = lambda text: [(i, text.lower()[a:b], d) for i, a, b, d in known.find(text)]
+    assert found("Quiz: what is the capital of France? Paris.") == [(1, "what is the capital of france?", 0)]
+    assert found("Quiz: what is the capitol of France? Paris.") == [(1, "what is the capitol of france?", 1)]
+    assert found("what is a capitol of France?") == found("start of warning") == found("the art of wax") == []
+    assert found("The Art of War, then art of war") == [(2, "art of war", 0)] * 2
+    assert found("who was the first king") == [(3, "who was the first king", 0)]
+    assert found("so who was the first kings of it") == [(3, "who was the first kings", 1)]
+
+
 def test_plain_spans_match_their_patterns():
     """The fast search against plain patterns on texts of digits and signs; all values are made up."""
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
