@@ -68,6 +68,21 @@ def bucket_links(unit: np.ndarray, buckets: np.ndarray, table: int, copies: np.n
             return links, label
 
 
+def in_shares(spots: DataFrame) -> DataFrame:
+    """Deal the vectors of each bucket into pairs of blocks, and those into shares that are
+    compared in one go. ``spots`` has ``rep``, ``table``, ``bucket`` and ``width``. A row is
+    copied once for each block of its bucket, so the shares are as many as these copies need."""
+    crowds = (spots.groupBy("bucket", "width").agg(F.count("*").alias("_n")).filter("_n > 1")
+              .withColumn("blocks", F.ceil(F.col("_n") / BLOCK).cast("int")).checkpoint())
+    copies = crowds.agg(F.sum(F.col("_n") * F.col("blocks"))).first()[0] or 0
+    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    return (spots.join(crowds, ["bucket", "width"]).withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("rep", "table", "bucket", "width", "own", F.least("own", "other").alias("low"),
+                    F.greatest("own", "other").alias("high"))
+            .withColumn("share", F.pmod(F.xxhash64("bucket", "width", "low", "high"), F.lit(copies // ROWS_AT_ONCE + 1))))
+
+
 def link_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = RECALL) -> DataFrame:
     """Per vector of ``vectors`` (``vec_id``, ``embedding``): ``n_links`` (other vectors at
     ``cosine`` or more), ``component_id`` (smallest id reachable by links) and ``kept``
@@ -103,16 +118,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = REC
     signed = (one_each.dropDuplicates(["_a", "_b"]).select(F.col("vec_id").alias("rep"), "copies", "embedding")
               .mapInPandas(sign, "rep long, copies long, unit binary, buckets array<long>").checkpoint())
 
-    spots = signed.select("rep", F.posexplode("buckets").alias("table", "bucket"), F.length("unit").alias("width"))
-    crowds = (spots.groupBy("bucket", "width").agg(F.count("*").alias("_n")).filter("_n > 1")
-              .withColumn("blocks", F.ceil(F.col("_n") / BLOCK).cast("int")))
-    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    dealt = (spots.join(crowds, ["bucket", "width"]).withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("rep", "table", "bucket", "width", "own", F.least("own", "other").alias("low"),
-                     F.greatest("own", "other").alias("high")))
-    shares = n * tables // ROWS_AT_ONCE + 1
-    dealt = dealt.withColumn("share", F.pmod(F.xxhash64("bucket", "width", "low", "high"), F.lit(shares)))
+    dealt = in_shares(signed.select("rep", F.posexplode("buckets").alias("table", "bucket"), F.length("unit").alias("width")))
 
     def compare(batch: pd.DataFrame) -> pd.DataFrame:
         out = []

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import line_dedup
+from tessera.llm import vectors
 from tessera.llm.near_copies import group_documents, one_of_each
 from tessera.llm.repeated_lines import without_repeated_lines
 from tessera.llm.vectors import link_vectors
@@ -116,6 +117,14 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
 
 
+def test_shares_of_a_large_bucket_stay_bounded(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 10)
+    monkeypatch.setattr(vectors, "ROWS_AT_ONCE", 200)
+    spots = spark.range(2000).selectExpr("id AS rep", "0 AS table", "7L AS bucket", "128 AS width")
+    sizes = [r["count"] for r in vectors.in_shares(spots).groupBy("share").count().collect()]
+    assert sum(sizes) == 2000 * 200 and max(sizes) < 5 * 200
+
+
 @pytest.mark.parametrize("operator", [group_documents, without_repeated_lines])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
