@@ -345,6 +345,7 @@ def whiten(vectors: DataFrame, fitted: Whitening, column: str = "embedding", int
         found = pa.StructArray.from_arrays([deviation, whitened], ["deviation", "whitened"])
         return found.take(pa.array(np.cumsum(usable) - 1, mask=~usable))
 
+    place = place.asNondeterministic()  # else the filter below would run it a second time
     return vectors.withColumn(into, place(F.col(f"`{column}`"))).filter(F.col(f"`{into}`").isNotNull())
 
 
