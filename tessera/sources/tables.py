@@ -69,6 +69,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "wine_samples": WINE,
     "image_pixels": IMAGE_PIXELS,
     "image_files": IMAGE_FILES,
+    "photo_files": IMAGE_FILES,
     "training_history": TRAINING_HISTORY,
     "model_predictions": MODEL_PREDICTIONS,
     "transit_stops": TRANSIT_STOPS,
