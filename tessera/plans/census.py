@@ -15,7 +15,8 @@ from tessera.functions.columns import power_feature, seeded_uniform
 from tessera.operators import clean, models, profile, tabulate
 from tessera.operators.metrics import binary_summary, classification_report
 from tessera.session import source_path, spread, write_table
-from tessera.sources.tables import read_table
+from tessera.sources.files import import_csv
+from tessera.sources.tables import CENSUS, read_table
 
 CATEGORICAL = ["workclass", "education", "marital_status", "occupation", "relationship", "race",
                "gender", "native_country"]
@@ -38,6 +39,12 @@ def census(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "census_records")
 
 
+def census_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The census records of a CSV export at ``path``, read with their declared types. Malformed
+    lines are set aside with their raw text."""
+    return import_csv(spark, path, CENSUS, source_path(spark, path, "tables", "census_csv"))
+
+
 def clean_census(raw: DataFrame) -> DataFrame:
     """'?' to null in every string column, rows missing any field but record_id and fnlwgt
     dropped, the rare country dropped, numeric columns as doubles, age bucket and age squared
@@ -63,6 +70,11 @@ def census_clean(spark: SparkSession, root: str) -> DataFrame:
     return write_table(out, source_path(spark, root, "tables", "census_clean"))
 
 
+def census_clean_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The modelling table, straight from a CSV export."""
+    return write_table(clean_census(census_from_csv(spark, path)), source_path(spark, path, "tables", "census_clean"))
+
+
 def census_profile(spark: SparkSession, root: str) -> DataFrame:
     """Type, row, non-null, null, '?' and distinct counts of every raw column, in one scan."""
     return profile.column_profile(census(spark, root), sentinel="?")

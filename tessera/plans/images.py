@@ -25,6 +25,7 @@ PET_CLASSES = ["cat", "dog"]
 GARMENT_NAMES = ["T-shirt/top", "Trouser", "Pullover", "Dress", "Coat", "Sandal", "Shirt",
                  "Sneaker", "Bag", "Ankle boot"]
 SIDE = 28
+EMBEDDING_SIZE = 64
 BALANCE_SEED = 17
 
 
@@ -205,13 +206,18 @@ def image_batch_scoring(spark, root):
 
 
 def embedding_head_classifier(spark, root, reg: float = 0.01, mixing: float = 0.0):
-    """Regularised multinomial logistic head on precomputed embeddings; hold-out scored."""
-    emb = read_table(spark, root, "embeddings").filter(F.col("embedding").isNotNull())
-    emb = emb.withColumn("features", array_to_vector("embedding")).withColumn(
-        "test", F.pmod("vec_id", F.lit(5)) == 0)
-    model = LogisticRegression(regParam=reg, elasticNetParam=mixing, family="multinomial",
-                               maxIter=100, featuresCol="features", labelCol="label").fit(
-        emb.filter(~F.col("test")))
+    """Regularised multinomial logistic head on precomputed embeddings, as stored: vectors with a
+    missing or non-finite value, or of another length, take no part, and training leaves out rows
+    without a label. A fifth is held out and scored."""
+    usable = (F.size("embedding") == EMBEDDING_SIZE) & F.forall(
+        "embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    emb = (read_table(spark, root, "embeddings").filter(F.col("embedding").isNotNull() & usable)
+           .withColumn("features", array_to_vector("embedding"))
+           .withColumn("test", F.pmod("vec_id", F.lit(5)) == 0))
+    # Features keep their scale, so that the penalty falls on the weights of the stored values.
+    model = LogisticRegression(regParam=reg, elasticNetParam=mixing, family="multinomial", standardization=False,
+                               maxIter=1000, tol=1e-9, featuresCol="features", labelCol="label").fit(
+        emb.filter(~F.col("test") & F.col("label").isNotNull()))
     scored = model.transform(emb.filter("test"))
     probs = vector_to_array("probability")
     return scored.select("vec_id", "label", F.col("prediction").cast("int").alias("predicted"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import normalize_text, seeded_uniform
 from tessera.operators import bayes, clean, profile, text
 from tessera.operators.relational import column_values
-from tessera.session import source_path, spread, write_table
+from tessera.session import case_sensitive, source_path, spread, write_table
 from tessera.sources.tables import read_table
 
 LEVELS = ["level_1", "level_2", "level_3"]
@@ -103,8 +103,9 @@ def product_level_indicators(spark, root):
     df = listings(spark, root)
     categories = column_values(df, "level_1")
     hits = [F.coalesce(F.col("level_1") == c, F.lit(False)).cast("int") for c in categories]
-    write_table(df.select("listing_id", *[hit.alias(c) for hit, c in zip(hits, categories)]),
-                source_path(spark, root, "tables", "product_level_columns"))
+    with case_sensitive(spark):  # codes may differ in case only
+        write_table(df.select("listing_id", *[hit.alias(c) for hit, c in zip(hits, categories)]),
+                    source_path(spark, root, "tables", "product_level_columns"))
     return df.select("listing_id", F.array(*hits).cast("array<int>").alias("indicators"))
 
 

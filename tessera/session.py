@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -74,6 +76,18 @@ def write_table(df, path: str, partition_by: list[str] | None = None):
         else df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def case_sensitive(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, column names that differ in case only are different columns."""
+    name = "spark.sql.caseSensitive"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def spread(df, key: str | None = None):
     """Spread a small input over the cluster before CPU-heavy per-row work (text parsing, pixel
     kernels). A file with one row group is one scan split, however many cores wait. When the files

@@ -2,17 +2,40 @@ import os
 
 from pyspark.sql import types as T
 
+from tessera.plans import census
 from tessera.sources import files
 from tessera.sources.tables import CENSUS, read_table
 
 
-def test_csv_round_trip_with_declared_schema(spark, small, tmp_path):
+def write_export(df, path):
+    """A CSV export of ``df`` with a header line in each file."""
+    df.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def test_census_from_csv(spark, small, tmp_path):
     df = read_table(spark, small, "census_records")
-    out = str(tmp_path / "census_csv")
-    df.write.option("header", True).csv(out)
-    back = files.read_csv(spark, out, schema=CENSUS)
+    out = str(tmp_path / "export")
+    write_export(df.repartition(3), out)
+    back = census.census_from_csv(spark, out)
     assert back.schema == CENSUS
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+    cleaned, want = census.census_clean_from_csv(spark, out), census.census_clean(spark, small)
+    assert cleaned.schema == want.schema and cleaned.exceptAll(want).count() == want.exceptAll(cleaned).count() == 0
+
+
+def test_csv_text_survives_and_malformed_lines_are_set_aside(spark, tmp_path):
+    texts = ["a,b", 'say "hi"', '"', "back\\slash", '\\"both\\"', "end\\", "line\nbreak", "cr\rhere", "crlf\r\nx", "  outer  ", "", None,
+             "?", "É语", "#hash", "\t", "\n", ",", "null", "\\N", 'x\n"y",z\n', "012"]
+    schema = T.StructType().add("id", "long").add("text", "string").add("age", "integer")
+    df = spark.createDataFrame([(i, t, None if i % 5 else i) for i, t in enumerate(texts)], schema)
+    out, into = str(tmp_path / "export"), str(tmp_path / "imported")
+    write_export(df.repartition(2), out)
+    bad = ["7,few", "8,x,abc", '9,"a, b",1,2', "x,y,3"]
+    spark.createDataFrame([("id,text,age",), *((b,) for b in bad)], "line string").coalesce(1).write.mode("append").text(out)
+    for _ in range(2):
+        got = files.import_csv(spark, out, schema, into)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, df.collect()))
+        assert sorted(r.line for r in spark.read.parquet(f"{into}/malformed").collect()) == sorted(bad)
 
 
 def test_multiplex_files(spark, tmp_path):
