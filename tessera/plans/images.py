@@ -25,7 +25,7 @@ PET_CLASSES = ["cat", "dog"]
 GARMENT_NAMES = ["T-shirt/top", "Trouser", "Pullover", "Dress", "Coat", "Sandal", "Shirt",
                  "Sneaker", "Bag", "Ankle boot"]
 SIDE = 28
-EMBEDDING_SIZE = 64
+EMBEDDING_LENGTH = 64
 BALANCE_SEED = 17
 
 
@@ -205,11 +205,11 @@ def image_batch_scoring(spark, root):
         "image_id", "split", "label", "s.probabilities", "s.predicted")
 
 
-def embedding_head_classifier(spark, root, reg: float = 0.01, mixing: float = 0.0):
+def embedding_head_classifier(spark, root, reg: float = 0.01, mixing: float = 0.0, length: int = EMBEDDING_LENGTH):
     """Regularised multinomial logistic head on precomputed embeddings, as stored: vectors with a
-    missing or non-finite value, or of another length, take no part, and training leaves out rows
+    missing or non-finite value, or of another ``length``, take no part, and training leaves out rows
     without a label. A fifth is held out and scored."""
-    usable = (F.size("embedding") == EMBEDDING_SIZE) & F.forall(
+    usable = (F.size("embedding") == length) & F.forall(
         "embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     emb = (read_table(spark, root, "embeddings").filter(F.col("embedding").isNotNull() & usable)
            .withColumn("features", array_to_vector("embedding"))

@@ -81,7 +81,7 @@ def test_embedding_head_learns_separable_classes(spark, tmp_path):
         rows.append((i, [float(v) for v in centers[c] + rng.normal(size=8)], c))
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
     df.write.parquet(str(tmp_path / "embeddings.parquet"))
-    p = images.embedding_head_classifier(spark, str(tmp_path))
+    p = images.embedding_head_classifier(spark, str(tmp_path), length=8)
     assert p.count() == 120 and p.select("vec_id").distinct().count() == 120
     acc = p.select(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
     assert acc >= 0.9
