@@ -11,6 +11,8 @@ from tessera.operators import bayes, clean, profile, text
 from tessera.operators.relational import column_values
 from tessera.session import case_sensitive, source_path, spread, write_table
 from tessera.sources.tables import read_table
+from tessera.streaming.jobs import FILES_A_BATCH, read_stream, stream_source
+from tessera.streaming.sinks import stream_dir, write_epoch
 
 LEVELS = ["level_1", "level_2", "level_3"]
 TEXT_COLUMNS = ["description"] + LEVELS
@@ -189,7 +191,7 @@ def seeded_split(df: DataFrame, seed: int = CASCADE_SEED, test_share: float = 0.
 
 def product_naive_bayes(spark, root):
     """Level-1 category of each test listing from trigram TF-IDF naive Bayes."""
-    train, test = fixed_split(rare_class_filter(listings(spark, root)))
+    train, test = fixed_split(rare_class_filter(listings(spark, root)).checkpoint())
     f_tr, f_te, v = train_features(train, test)
     labels = tree_labels(train).filter(F.col("level") == 1)
     ct, cl = bayes.fit(f_tr, labels, "listing_id", v)
@@ -203,10 +205,10 @@ def product_naive_bayes(spark, root):
 def _fit_fixed(spark, root):
     """Fit the tree on the fixed split. The fitted tables and the test features are read by
     every cascade level, so they are checkpointed once (to the shared checkpoint folder)."""
-    train, test = fixed_split(rare_class_filter(listings(spark, root)))
+    train, test = fixed_split(rare_class_filter(listings(spark, root)).checkpoint())
     f_tr, f_te, v = train_features(train, test)
     ct, cl = fit_tree(train, f_tr, v)
-    return train, test.checkpoint(), f_te, ct.checkpoint(), cl.checkpoint()
+    return train, test, f_te, ct.checkpoint(), cl.checkpoint()
 
 
 def product_hierarchy_predict(spark, root):
@@ -292,18 +294,72 @@ def product_hierarchy_accuracy(spark, root):
 def product_category_cascade(spark, root, alpha: float = 1.0):
     """End-to-end product job on a seeded 80/20 split: TF-IDF fitted on train, the whole tree
     fitted and stored, predicted paths written, accuracy reported per level."""
-    train, test = seeded_split(rare_class_filter(listings(spark, root)))
+    train, test = seeded_split(rare_class_filter(listings(spark, root)).checkpoint())
     f_tr, f_te, v = train_features(train, test)
     ct, cl = fit_tree(train, f_tr, v, alpha)
     path = source_path(spark, root, "models", "product_tree_cascade")
     model_table(ct, cl).write.mode("overwrite").partitionBy("level").parquet(path)
     ct, cl = split_model_table(spark.read.parquet(path))
-    test = test.checkpoint()
     paths = write_table(cascade(test, f_te, ct, cl),
                         source_path(spark, root, "tables", "product_predicted_paths"))
     return level_accuracy(test, paths)
 
 
+# ---- scoring new listings as they arrive ---------------------------------------------------
+
+def save_scoring_models(spark: SparkSession, root: str) -> str:
+    """Fit the category tree on the training listings and save all that scoring needs: the idf of
+    every known trigram and one parameter table for the tree. Returns their folder."""
+    path = source_path(spark, root, "models", "product_scoring")
+    train, _ = fixed_split(rare_class_filter(listings(spark, root)).checkpoint())
+    counts = text.term_counts(with_trigrams(train), "listing_id", "trigrams").checkpoint()
+    idf = write_table(text.idf_table(text.document_frequency(counts), train.count()), f"{path}/idf")
+    features = text.tfidf(counts, idf, "listing_id").checkpoint()
+    model_table(*fit_tree(train, features, idf.count())).write.mode("overwrite").partitionBy("level").parquet(f"{path}/tree")
+    return path
+
+
+def predict_paths(new: DataFrame, models: str) -> DataFrame:
+    """Category paths of listings (``listing_id``, ``description``) by the models saved in the folder
+    ``models``. A listing without a known trigram gets the commonest class at every level."""
+    spark = new.sparkSession
+    idf = spark.read.parquet(f"{models}/idf")
+    class_terms, classes = split_model_table(spark.read.parquet(f"{models}/tree"))
+    new = new.select("listing_id", "description").checkpoint()
+    counts = text.term_counts(with_trigrams(new), "listing_id", "trigrams", idf)
+    features = text.tfidf(counts, idf, "listing_id").checkpoint()
+    return cascade(new, features, class_terms, classes)
+
+
+def score_new_listings(spark: SparkSession, incoming: DataFrame, models: str, into: str) -> DataFrame:
+    """Score the stream ``incoming`` until what has arrived is done, and return the paths predicted so
+    far. Every micro-batch writes its paths to ``into``/paths and its listings without a description
+    to ``into``/without_description. A later call goes on where this one stopped. A listing that
+    arrives again is scored again, and its last path counts."""
+    def score(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        write_epoch(batch.filter("description IS NULL"), f"{into}/without_description", epoch_id)
+        write_epoch(predict_paths(batch.filter("description IS NOT NULL"), models), f"{into}/paths", epoch_id)
+        batch.unpersist()
+
+    (incoming.writeStream.foreachBatch(score).option("checkpointLocation", f"{into}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    levels = [f"pred_{level}" for level in LEVELS]
+    schema = "listing_id long, " + ", ".join(f"{c} string" for c in levels) + ", epoch long"
+    last = F.max_by(F.struct(*levels), "epoch").alias("path")
+    return (spark.read.schema(schema).parquet(f"{into}/paths")
+            .groupBy("listing_id").agg(last).select("listing_id", "path.*"))
+
+
+def product_listing_scoring(spark, root, max_files: int = FILES_A_BATCH):
+    """Predict the category path of newly arriving listings (a fifth of the ids) as a stream, with
+    models fitted on the others and saved beforehand."""
+    models = save_scoring_models(spark, root)
+    new = F.pmod(F.col("listing_id"), F.lit(5)) == 0
+    incoming = read_stream(spark, root, "product_listings", max_files).filter(new)
+    return score_new_listings(spark, incoming, models, stream_dir(spark, "product_scoring", stream_source(root, "product_listings")))
+
+
 # Reference SQL (DuckDB dialect).
 
 _NORM = "lower(regexp_replace(description, '[^\\p{L}\\p{Nd}\\s\\p{Z}]', '', 'g'))"

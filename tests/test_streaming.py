@@ -22,17 +22,17 @@ def test_survey_tally_matches_batch_count(spark, small, tmp_path):
     _feed(spark, small, "survey_responses", root, ["urn"], 4)
     files = [f for f in os.listdir(f"{root}/survey_responses.parquet") if f.endswith(".parquet")]
     assert len(files) >= 2
-    got = survey_response_tally(spark, root)
+    got = survey_response_tally(spark, root, max_files=1)
     con = duck(small)
     assert_same(got, con, survey.SURVEY_RESPONSE_STREAM_SQL)
-    again = survey_response_tally(spark, root)
+    again = survey_response_tally(spark, root, max_files=1)
     assert again.exceptAll(got).count() == 0 and got.exceptAll(again).count() == 0
 
 
 def test_best_epoch_stream_matches_batch(spark, small, tmp_path):
     root = str(tmp_path)
     _feed(spark, small, "training_history", root, ["run_id", "epoch", "logged_at"], 5)
-    got = training_best_epoch_live(spark, root)
+    got = training_best_epoch_live(spark, root, max_files=1)
     assert_same(got, duck(small), training.TRAINING_BEST_EPOCH_SQL)
 
 
