@@ -99,3 +99,85 @@ def connected_components(canon: DataFrame, nodes: DataFrame, node_id: str = "sto
         F.col("_id").alias("node"), F.coalesce("component_id", "_id").alias("component_id"))
     sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return comp.join(sizes, "component_id").select("node", "component_id", "component_size")
+
+
+def weighted_rank(edges: DataFrame, nodes: DataFrame, node_id: str = "stop_id", damping: float = 0.85,
+                  tolerance: float = 1e-4) -> DataFrame:
+    """(node, score): PageRank over undirected ``edges`` (a, b, weight), each counted both ways and by
+    weight. Scores are within ``tolerance`` of their exact value, relative to it, and sum to 1.
+
+    What nodes without edges give away follows from their number, so it needs no iteration. The rest
+    is a fixed point, approached in steps that also lean on the one before (Chebyshev's method, which
+    undirected graphs allow); a step costs one join and one aggregate over the edges. The last
+    change, seen per unit of weight, bounds the error, and the steps go on until it is small enough."""
+    both = edges.select("weight", F.inline(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("to")),
+                                                   F.struct(F.col("b").alias("node"), F.col("a").alias("to")))))
+    links = both.groupBy("node", "to").agg(F.sum("weight").cast("double").alias("weight")).checkpoint()
+    totals = links.groupBy("node").agg(F.sum("weight").alias("total"))
+    ids = nodes.select(F.col(node_id).alias("node")).checkpoint()
+    n, linked = ids.count(), totals.count()
+    if not n:
+        return ids.withColumn("score", F.lit(0.0))
+    base = (1 - damping) / (n - damping * (n - linked))  # every node's share, and all that one without edges has
+    links = links.join(totals, "node").withColumn("share", damping * F.col("weight") / F.col("total"))
+    links = links.select("node", "to", "share").repartition("node").persist()
+    whole = totals.agg(F.sum("total")).first()[0] or 1.0
+    start = F.col("total") * (base * linked / (1 - damping) / whole)  # exact if nobody ever jumped
+    state = totals.select("node", "total", start.alias("score"), F.lit(0.0).alias("before")).checkpoint()
+    lean = 1.0
+    while True:
+        arrived = (state.join(links, "node").groupBy(F.col("to").alias("node"))
+                   .agg((F.sum(F.col("score") * F.col("share")) + base).alias("next")))
+        moved = state.join(arrived, "node").withColumn("change", F.abs(F.col("next") - F.col("score")) / F.col("total"))
+        state = moved.select("node", "total", (lean * (F.col("next") - F.col("before")) + F.col("before")).alias("score"),
+                             F.col("score").alias("before"), "next", "change").checkpoint()
+        worst, least = state.agg(F.max("change"), F.min(F.col("next") / F.col("total"))).first()
+        if worst is None or damping * worst / (1 - damping) <= tolerance * least:
+            break
+        lean = 1 / (1 - damping ** 2 / 2) if lean == 1.0 else 1 / (1 - damping ** 2 * lean / 4)
+        state = state.drop("next", "change")
+    links.unpersist()
+    return ids.join(state.select("node", "next"), "node", "left").select("node", F.coalesce("next", F.lit(base)).alias("score"))
+
+
+def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """(node, hops, source) for every node of ``edges`` (a, b) that a chain of edges joins to one of
+    the ``sources`` (node): the fewest edges to a source, and the smallest source that near.
+
+    Long chains don't take long: each direction of an edge looks ahead through nodes with just one
+    way on, twice as far in every round. That leaves a graph of junctions, dead ends and sources,
+    with lengths. There, distances spread until none changes."""
+    both = edges.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("end")),
+                                         F.struct(F.col("b").alias("node"), F.col("a").alias("end"))))).distinct().checkpoint()
+    stops = sources.select("node", F.lit(True).alias("is_source"))
+    plain = (both.groupBy("node").count().join(stops, "node", "left")
+             .filter("count = 2 AND is_source IS NULL").select("node").checkpoint())
+    passing = plain.select(F.col("node").alias("end"), F.lit(True).alias("open"))
+    ahead = both.join(passing, "end", "left").select(
+        "node", F.col("end").alias("first"), "end", F.col("node").alias("last"), F.lit(1).alias("length"),
+        F.coalesce("open", F.lit(False)).alias("open")).checkpoint()
+    reach, most = 1, plain.count()
+    while reach <= most and not ahead.filter("open").isEmpty():  # what is open beyond that goes in circles
+        on = ahead.select(F.col("node").alias("end"), F.col("first").alias("then"), F.col("end").alias("far"),
+                          F.col("last").alias("far_last"), F.col("length").alias("more"), F.col("open").alias("far_open"))
+        further = (ahead.filter("open").join(on, "end").filter("then <> last")
+                   .select("node", "first", F.col("far").alias("end"), F.col("far_last").alias("last"),
+                           (F.col("length") + F.col("more")).alias("length"), F.col("far_open").alias("open")))
+        ahead = ahead.filter("NOT open").unionByName(further).checkpoint()
+        reach *= 2
+    ways = ahead.filter("NOT open").groupBy("node", "end").agg(F.min("length").alias("length")).checkpoint()
+    between = ways.join(plain, "node", "left_anti")
+
+    def spread(labels: DataFrame, over: DataFrame) -> DataFrame:
+        near = over.join(labels.withColumnRenamed("node", "end"), "end").select("node", F.struct(
+            (F.col("label.hops") + F.col("length")).alias("hops"), F.col("label.source").alias("source")).alias("label"))
+        return labels.unionByName(near).groupBy("node").agg(F.min("label").alias("label"))
+
+    labels = sources.select("node", F.struct(F.lit(0).alias("hops"), F.col("node").alias("source")).alias("label")).checkpoint()
+    seen = None
+    while True:
+        now = labels.agg(F.count("*"), F.sum("label.hops"), F.sum(F.col("label.source").cast("decimal(38,0)"))).first()
+        if now == seen:
+            break
+        seen, labels = now, spread(labels, between).checkpoint()
+    return spread(labels, ways.join(plain, "node", "left_semi")).select("node", "label.*")

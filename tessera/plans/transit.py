@@ -1,5 +1,5 @@
 """Transit network workload: load the multiplex network into one clean undirected edge table
-and summarise layers, stops and connected components."""
+summarise layers, stops and connected components, rank the stops and find the nearest interchanges."""
 
 from __future__ import annotations
 
@@ -57,6 +57,23 @@ def transit_components(spark: SparkSession, root: str) -> DataFrame:
     return cc.select(F.col("node").alias("stop_id"), "component_id", "component_size")
 
 
+def transit_stop_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Importance of every stop in the network: PageRank over all layers, weighted by link."""
+    stops, canon, _ = network(spark, root)
+    return graph.weighted_rank(canon, stops).withColumnRenamed("node", "stop_id")
+
+
+def transit_interchange_distance(spark: SparkSession, root: str) -> DataFrame:
+    """For every stop, the fewest links to a stop with links in several layers, and which one it is;
+    both null if none can be reached."""
+    stops, canon, _ = network(spark, root)
+    canon = canon.checkpoint()
+    changes = graph.node_summary(canon).filter("layers > 1").select("node")
+    near = graph.nearest_source(canon, changes)
+    return (stops.join(near, stops["stop_id"] == near["node"], "left")
+            .select("stop_id", "hops", F.col("source").alias("interchange_id")))
+
+
 # Reference SQL (DuckDB dialect).
 
 _CANON = """
