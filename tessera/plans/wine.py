@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import gaussian_noise
 from tessera.operators import neighbors as nn
-from tessera.operators import profile, sampling
+from tessera.operators import metrics, profile, sampling
 from tessera.session import source_path, write_table
 from tessera.sources.tables import WINE_FEATURES, read_table
 
@@ -204,10 +204,10 @@ def wine_knn_grid_search(spark, root):
         F.col("_best").isNotNull().alias("is_best"))
 
 
-def nested_cv(df: DataFrame, folds: int = 5, ks=range(1, 11), metrics=nn.METRICS) -> DataFrame:
+def nested_predictions(df: DataFrame, folds: int = 5, ks=range(1, 11), metrics=nn.METRICS) -> DataFrame:
     """Nested validation: for test fold i the validation fold is (i + 1) mod folds and the rest
     train; the best (metric, k) on validation (ties to the first in candidate order) is refitted
-    on train plus validation and scored on fold i. One neighbour search serves every role."""
+    on train plus validation and predicts fold i. One neighbour search serves every role."""
     k_max = max(ks)
     n = fold_neighbors(df, folds, k_max, metrics)
     # Validation role: queries in fold v = (i + 1) mod folds, neighbours outside {i, v}.
@@ -228,8 +228,12 @@ def nested_cv(df: DataFrame, folds: int = 5, ks=range(1, 11), metrics=nn.METRICS
     # Test role: queries in fold i, neighbours from every other fold.
     te = nn.rerank(n, k_max, ["query_id", "metric"]).join(
         best, (F.col("query_fold") == F.col("fold")) & (F.col("metric") == F.col("best_metric")))
-    tv = nn.vote(te, ["query_id", "fold", "actual", "best_metric", "best_k"], k_col="best_k")
-    return tv.groupBy("fold", "best_metric", "best_k").agg(
+    return nn.vote(te, ["query_id", "fold", "actual", "best_metric", "best_k"], k_col="best_k")
+
+
+def nested_cv(df: DataFrame, **settings) -> DataFrame:
+    """Accuracy and chosen candidate of each test fold of ``nested_predictions``."""
+    return nested_predictions(df, **settings).groupBy("fold", "best_metric", "best_k").agg(
         F.avg((F.col("predicted") == F.col("actual")).cast("double")).alias("accuracy"))
 
 
@@ -238,6 +242,42 @@ def wine_nested_cv(spark, root):
     return nested_cv(complete(samples(spark, root)))
 
 
+def wine_nested_confusion(spark, root, sigma: float = 0.5):
+    """Confusion matrices of the nested validation summed over its test folds, on clean features and
+    on features with Gaussian noise, side by side. Writes precision and recall per cultivar too."""
+    df = complete(samples(spark, root))
+    noisy = df.withColumn("features", gaussian_noise("features", "sample_id", sigma, SEED))
+    both = nested_predictions(df).withColumn("variant", F.lit("clean")).unionByName(
+        nested_predictions(noisy).withColumn("variant", F.lit("noisy")))
+    counts = metrics.confusion_counts(both, ["variant"]).checkpoint()
+    grid = (df.agg(F.collect_set("label").alias("cultivars"))
+            .select(F.explode("cultivars").alias("actual"), "cultivars").select("actual", F.explode("cultivars").alias("predicted")))
+    each = [F.sum(F.when(F.col("variant") == v, F.col("n"))).alias(f"n_{v}") for v in ("clean", "noisy")]
+    matrix = grid.join(counts.groupBy("actual", "predicted").agg(*each), ["actual", "predicted"], "left").fillna(0)
+    long = matrix.select(F.inline(F.array(*[F.struct(F.lit(v).alias("variant"), "actual", "predicted", F.col(f"n_{v}").alias("n"))
+                                            for v in ("clean", "noisy")])))
+    write_table(metrics.per_class(long, ["variant"]), source_path(spark, root, "tables", "wine_nested_report"))
+    return matrix.select(F.col("actual").cast("int"), F.col("predicted").cast("int"), "n_clean", "n_noisy")
+
+
+def wine_learning_curve(spark, root, steps: int = 10, k: int = 5):
+    """Hold-out accuracy of neighbour voting against the number of training rows. The training rows
+    come in ``steps`` parts, each step adding one; a single search keeps the nearest rows of every
+    part, from which those of any step follow."""
+    train, test = split_mod(complete(samples(spark, root)))
+    part = F.pmod(F.floor(F.col("id") / 5), F.lit(steps))
+    near = nn.knn_candidates(_ids(test), _ids(train).withColumn("part", part), k, group_col="part")
+    later = near.withColumn("step", F.explode(F.sequence(F.col("group") + 1, F.lit(steps).cast("long"))))
+    votes = nn.vote(nn.rerank(later, k, ["query_id", "step"]), ["query_id", "step"], k=k)
+    right = votes.join(test.select(F.col("sample_id").alias("query_id"), F.col("label").alias("actual")), "query_id")
+    accuracy = right.groupBy("step").agg(F.avg((F.col("predicted") == F.col("actual")).cast("double")).alias("accuracy"))
+    sizes = _ids(train).groupBy((part + 1).alias("first")).agg(F.count("*").alias("rows"))
+    trained = (sizes.withColumn("step", F.explode(F.sequence("first", F.lit(steps).cast("long"))))
+               .groupBy("step").agg(F.sum("rows").alias("train_rows")))
+    trained = spark.range(1, steps + 1).withColumnRenamed("id", "step").join(trained, "step", "left").fillna(0, ["train_rows"])
+    return trained.join(accuracy, "step", "left").select(F.col("step").cast("int").alias("step"), "train_rows", "accuracy")
+
+
 def wine_noise_robustness(spark, root, sigma: float = 0.5):
     """Nested validation on clean features and on features with Gaussian noise (seeded per
     sample and feature), listed together with their mean and population deviation."""
