@@ -5,6 +5,9 @@ are compared as a family with one of them, the pivot, as reference: once every m
 differences from the pivot are known, the overlap of any two members follows from the overlap of
 those differences. Members are ordered by size, so each block of them skips all that are too
 short or too long to match.
+
+A crowded family is first compared with one of its members, the lead. Documents similar to the lead
+are one group already and needn't meet each other; only the others still meet everyone.
 """
 
 from __future__ import annotations
@@ -66,6 +69,33 @@ def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
             return label
 
 
+def like_the_lead(group: pd.DataFrame) -> pd.DataFrame:
+    """The rows of ``group`` with a similarity of 0.8 or more to its ``is_lead`` row."""
+    lead = group[group.is_lead].iloc[0]
+    first, rest = np.frombuffer(lead.tokens, np.uint64), group[~group.is_lead & (group.id != lead.id)]
+    sets = [np.frombuffer(t, np.uint64) for t in rest.tokens]
+    similar = [9 * np.isin(s, first, assume_unique=True).sum() >= 4 * (len(s) + len(first)) for s in sets]
+    ids = rest.id[np.array(similar, bool)]
+    return pd.DataFrame({"u": ids, "v": lead.id})
+
+
+def dealt_out(members: DataFrame, known: DataFrame) -> DataFrame:
+    """(``id``, ``family``, ``low``, ``high``): the rows to compare in one go. Families of one block
+    are compared whole. In others, each block meets each block of the open rows, those that
+    ``known`` (``u``, ``family``) doesn't link to the family's lead."""
+    crowded = members.filter("blocks > 1")
+    rest = crowded.join(known.select(F.col("u").alias("id"), "family"), ["id", "family"], "left_anti")
+    lead = crowded.groupBy("family").agg(F.min("id").alias("id"))
+    rest = saved(rest.join(lead, ["id", "family"], "left_anti").select("id", "family", "blocks"))
+    sizes = rest.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("open_blocks"))
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    all_rows = crowded.join(sizes, "family").select("id", "family", F.col("own").alias("low"), each("open_blocks").alias("high"))
+    open_rows = rest.join(sizes, "family").select(
+        "id", "family", each("blocks").alias("low"), F.pmod(F.xxhash64(F.lit(1), "id"), F.col("open_blocks")).cast("int").alias("high"))
+    whole = members.filter("blocks = 1").select("id", "family", F.lit(0).alias("low"), F.lit(0).alias("high"))
+    return whole.unionByName(all_rows).unionByName(open_rows)
+
+
 def _grouped(docs: DataFrame) -> DataFrame:
     """``group_documents``, still reading its intermediate tables."""
     docs = docs.select("doc_id", "text")
@@ -83,26 +113,34 @@ def _grouped(docs: DataFrame) -> DataFrame:
         describe, "doc_id long, n long, print_a long, print_b long, head array<long>"))
     usable = described.filter("n > 0 AND doc_id IS NOT NULL")
     equal = usable.groupBy("print_a", "print_b", "n").agg(F.min("doc_id").alias("first"))
-    first = equal.select(F.col("first").alias("id")).distinct()
-    found = families(usable.select(F.col("doc_id").alias("id"), "n", "head"), SLACK)
-    members = saved(in_blocks(found.join(first, "id", "left_semi"), BLOCK))
+    equal = saved(equal)
+    first = broadcast_if_small(equal.select(F.col("first").alias("id")).distinct())
+    distinct = usable.select(F.col("doc_id").alias("id"), "n", "head").join(first, "id", "left_semi")
+    members = saved(in_blocks(families(distinct, SLACK), BLOCK))
 
     def load(batches):
         for b in batches:
             yield pd.DataFrame({"id": b.doc_id, "tokens": [shingle_hashes(t, WIDTH).tobytes() for t in b.text]})
 
-    wanted = broadcast_if_small(members.select(F.col("id").alias("doc_id")).distinct())
-    tokens = docs.join(wanted, "doc_id", "left_semi").mapInPandas(load, "id long, tokens binary")
-    dealt = (members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("id", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    def tokens_of(rows: DataFrame) -> DataFrame:
+        wanted = broadcast_if_small(rows.select(F.col("id").alias("doc_id")).distinct())
+        return docs.join(wanted, "doc_id", "left_semi").mapInPandas(load, "id long, tokens binary")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("id", ignore_index=True)
+        group = group.drop_duplicates("id").sort_values("id", ignore_index=True)
         label = linked_sets([np.frombuffer(t, np.uint64) for t in group.tokens])
         ids = group.id.to_numpy()
         return pd.DataFrame({"u": ids, "v": ids[label]})[label != np.arange(len(ids))]
 
-    links = saved(dealt.join(tokens, "id").groupBy("family", "low", "high").applyInPandas(compare, "u long, v long"))
+    crowded = members.filter("blocks > 1")
+    leads = crowded.groupBy("family").agg(F.min("id").alias("id"), F.first("blocks").alias("blocks"))
+    leads = leads.select("id", "family", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("own"), F.lit(True).alias("is_lead"))
+    meeting = crowded.select("id", "family", "own", F.lit(False).alias("is_lead")).unionByName(leads)
+    known = saved(meeting.join(tokens_of(crowded), "id").groupBy("family", "own")
+                  .applyInPandas(lambda key, group: like_the_lead(group).assign(family=key[0]), "u long, v long, family long"))
+    links = saved(dealt_out(members, known).join(tokens_of(members), "id").groupBy("family", "low", "high")
+                  .applyInPandas(compare, "u long, v long"))
+    links = links.unionByName(known.select("u", "v"))
     same = (usable.join(equal, ["print_a", "print_b", "n"]).filter(F.col("doc_id") != F.col("first"))
             .select(F.col("doc_id").alias("u"), F.col("first").alias("v")))
     labels = component_labels(links.unionByName(same))
@@ -118,7 +156,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
     Null, empty and blank texts have no runs and link with nothing; a row without an id links
     with nothing either. Rows that share an id are one document of the graph. Of documents with
     equal runs only the one with the smallest id is compared with others. A family of over 1000
-    documents is compared block by block in separate tasks."""
+    documents is compared block by block in separate tasks, see ``dealt_out``."""
     with scratch(docs.sparkSession):
         return saved(_grouped(docs), outlives=True)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import line_dedup
-from tessera.llm import vectors
+from tessera.llm import near_copies, vectors
 from tessera.llm.near_copies import group_documents, one_of_each
 from tessera.llm.repeated_lines import without_repeated_lines
 from tessera.llm.vectors import link_vectors
@@ -49,7 +49,9 @@ def corpus():
     return texts + texts[:5] + ["", "  \n ", "two words", "Two  WORDS", "É one", "é one"]
 
 
-def test_groups_match_brute_force(spark):
+@pytest.mark.parametrize("block", [1000, 4])
+def test_groups_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK", block)
     texts = dict(enumerate(corpus())) | {9001: None}
     sets = {i: runs(t) for i, t in texts.items()}
     linked = [(a, b) for a in sets for b in sets if a < b and sets[a]
