@@ -30,7 +30,7 @@ CLASSES = 2 + FREQUENT + ENDINGS
 STATES, ROUNDS = 8, 5
 FIRST_GUESS_DOCS = 512
 SEGMENT, SEGMENTS_AT_ONCE = 256, 512
-TOKENS_PER_BLOCK = 500_000
+TOKENS_PER_BLOCK = 750_000
 
 
 def class_of(word: bytes, frequent: dict[bytes, int]) -> int:
@@ -170,8 +170,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     probability by smoothed word frequencies) and ``score`` (by the hidden Markov model).
 
     Learning takes every row that is not held out. A null text is empty: it is one end. The
-    vocabulary is never held whole by one task. Documents are dealt into blocks of about half a
-    million tokens, and each block gets the counts of its own words."""
+    vocabulary is never held whole by one task. Documents are dealt into blocks of about 750,000
+    tokens, and each block gets the counts of its own words."""
     docs = docs.select("doc_id", "text", "held_out")
     counts = saved(count_words(docs.filter(~F.col("held_out"))))
     n, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
