@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import saved
-from tessera.operators.joins import broadcast_if_small
 
 
 def least_overlap(n: Column) -> Column:
@@ -49,10 +48,8 @@ def families(sets: DataFrame, slack: int) -> DataFrame:
     ``head_size(n, slack)`` tokens in ascending order. Rows with the same id are one set. More
     slack drops more sets early but makes longer heads."""
     spots = sets.select("id", "n", F.explode("head").alias("token"))
-    # Most tokens have one set only, so the others are often few enough to send to every task.
-    repeated = broadcast_if_small(saved(
-        spots.groupBy("token").agg(F.count("*").alias("rows"), F.min("id").alias("low"), F.max("id").alias("high"))
-        .filter("low < high").select("token", "rows")))
+    repeated = saved(spots.groupBy("token").agg(F.count("*").alias("rows"), F.min("id").alias("low"), F.max("id").alias("high"))
+                     .filter("low < high").select("token", "rows"))
     shared = head_overlap(least_overlap(F.col("n")), slack)
     rarest = saved(spots.join(repeated, "token").groupBy("id", "n")
                    .agg(F.collect_set(F.struct("rows", "token")).alias("tokens"))
