@@ -4,6 +4,8 @@ classifier, batch scoring) plus a classifier head on precomputed embeddings."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import argmax, decode_labels
 from tessera.operators import images as im
 from tessera.operators import metrics
+from tessera.operators.sampling import assign_folds
 from tessera.operators.scoring import batch_score, centroid_softmax
 from tessera.session import source_path, spread, write_table
 from tessera.sources.files import write_dataset
@@ -162,6 +165,25 @@ def fashion_dense_network(spark, root):
     return dense_network_predictions(spark, root)
 
 
+def fashion_cross_validation(spark, root, folds: int = 5, seed: int = 29):
+    """Cross-validated accuracy of the garment network on the training images. Every fold trains a new
+    network on the others; the folds run side by side."""
+    images = valid_images(spark, root).filter(F.col("split") == "train").select("image_id", "label", "pixels")
+    images = _features(assign_folds(images, "image_id", folds, seed)).select("image_id", "label", "features", "fold").checkpoint()
+
+    def run(fold: int) -> tuple:
+        scored = train_dense_network(images.filter(F.col("fold") != fold)).transform(images.filter(F.col("fold") == fold))
+        right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+        return fold, *scored.agg(F.count("*"), right).first()
+
+    with ThreadPoolExecutor(folds) as pool:
+        rows = list(pool.map(run, range(folds)))
+    accuracies = [r[2] for r in rows]
+    summary = float(np.mean(accuracies)), float(np.std(accuracies))
+    return spark.createDataFrame([(*r, *summary) for r in rows],
+                                 "fold int, images long, accuracy double, mean_accuracy double, std_accuracy double")
+
+
 def fashion_image_classifier(spark, root):
     """End-to-end garment job: quarantine wrong shapes, rescale once, train, save the model,
     write test predictions and report per-class precision, recall and F1."""
