@@ -7,31 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def select_by_type(df: DataFrame, types: tuple[type, ...]) -> DataFrame:
-    """Keep the columns whose Spark type is one of ``types`` (e.g. ``(T.StringType,)``)."""
-    return df.select(*[f.name for f in df.schema.fields if isinstance(f.dataType, types)])
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename by name, all at once; keys absent from ``df`` are ignored."""
-    return df.toDF(*[mapping.get(c, c) for c in df.columns])
-
-
 def rename_by_position(df: DataFrame, mapping: dict[int, str]) -> DataFrame:
     """Rename by 0-based column position, all at once, so a shift such as q7_0 -> q7_1 while
     q7_1 -> q7_2 never collides."""
     return df.toDF(*[mapping.get(i, c) for i, c in enumerate(df.columns)])
 
 
-def cast_columns(df: DataFrame, types: dict[str, str], lenient: bool = False) -> DataFrame:
-    """Cast the listed columns in place; ``lenient`` turns unparseable values into null."""
-    def conv(c):
-        if c not in types:
-            return F.col(c)
-        return (F.try_cast(F.col(c), types[c]) if lenient else F.col(c).cast(types[c])).alias(c)
-    return df.select(*[conv(c) for c in df.columns])
-
-
 def sentinel_to_null(df: DataFrame, token: str = "?", cols: list[str] | None = None) -> DataFrame:
     """Turn cells whose whole value equals ``token`` into null in every (or the listed) string
     column; values are compared exactly, without trimming."""
@@ -97,14 +78,3 @@ def drop_rare_classes(df: DataFrame, cols: list[str], min_count: int = 10) -> Da
                 .filter(F.col("_n") >= min_count).select(c))
         df = df.join(keep, [c], "left_semi")
     return df
-
-
-def patch_cells(df: DataFrame, key: str, patches: DataFrame) -> DataFrame:
-    """Overwrite single cells from a (key, column, value) table of string patches."""
-    cols = [r[0] for r in patches.select("column").distinct().collect()]
-    wide = patches.groupBy(F.col("key").alias(key)).pivot("column", cols).agg(F.first("value"))
-    wide = wide.select(key, *[F.col(c).alias(f"_p_{c}") for c in cols])
-    joined = df.join(wide, key, "left")
-    return joined.select(*[F.when(F.col(f"_p_{c}").isNotNull(), F.col(f"_p_{c}"))
-                           .otherwise(F.col(c)).alias(c) if c in cols else F.col(c)
-                           for c in df.columns])

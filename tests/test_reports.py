@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import images, products, wine
 from tessera.session import source_path
