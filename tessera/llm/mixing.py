@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import set_apart
 from tessera.llm.words import WORD
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -66,11 +67,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     Inside a source the order is a hash of id and text, so reruns agree. The last document that
     a source gives may be cut to meet the target. Null and blank texts have size 0 and are never
     taken. Equal rows are separate rows. Columns of the input named like an added one are
-    replaced. A large source is cut into chunks of about 4096 rows whose sizes are summed first,
+    replaced; all others stay as they are. A large source is cut into chunks of about 4096 rows whose sizes are summed first,
     so no task holds a whole source."""
     added = ("size", "source_size", "target", "taken", "positions")
     key = F.xxhash64("doc_id", "text")
-    plain = docs.drop(*added)
+    plain, given = set_apart(docs.drop(*added), "doc_id", "text", "source")
     sized = (plain
              .withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
              .withColumn("_key", key))
@@ -108,7 +109,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
             .withColumn("positions", F.array_compact(F.array(*moments)))
             .withColumn("_first", F.coalesce(F.get("positions", F.lit(0)), F.lit(2.0)))
             .orderBy("_first", "_key")
-            .select(*[F.col(f"`{c}`") for c in plain.columns], *added))
+            .select(*given, *added))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

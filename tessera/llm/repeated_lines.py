@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.set_join import families, head_size, in_blocks
-from tessera.llm.storage import saved, scratch
+from tessera.llm.storage import saved, scratch, set_apart
 from tessera.operators.joins import broadcast_if_small
 
 WIDTH = 5
@@ -84,8 +84,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` less its repeated lines, and ``lines_removed``.
 
     Blank lines stay. A null text stays null. Rows with equal id and text are one document and
-    keep the same lines. A column that is already named ``lines_removed`` is replaced."""
-    plain = docs.drop("lines_removed")
+    keep the same lines. A column that is already named ``lines_removed`` is replaced; all others
+    stay as they are."""
+    plain, given = set_apart(docs.drop("lines_removed"), "doc_id", "text")
     with scratch(docs.sparkSession):
         removed = saved(repeated_lines(plain.select("doc_id", "text"))
                         .groupBy(F.col("doc_id").alias("_id"), F.col("print").alias("_print"))
@@ -96,7 +97,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     return (plain.join(broadcast_if_small(removed), changed, "left")
             .withColumn("lines_removed", F.size(gone))
             .withColumn("text", F.when(F.col("lines_removed") > 0, F.array_join(kept, "\n")).otherwise(F.col("text")))
-            .select(*[F.col(f"`{c}`") for c in plain.columns], "lines_removed"))
+            .select(*given, "lines_removed"))
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.session import shared_dir
 
@@ -46,3 +47,11 @@ def saved(df: DataFrame, outlives: bool = False) -> DataFrame:
     finally:
         spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def set_apart(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with every column but ``used`` under a name of its own, so that no helper column can
+    clash with it, and the columns that give all of them back under their old names."""
+    own = {u.lower(): u for u in used}
+    names = [own.get(c.lower(), f"input_{i}") for i, c in enumerate(docs.columns)]
+    return docs.toDF(*names), [F.col(n).alias(c) for n, c in zip(names, docs.columns)]
