@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left
 from functools import cache
 
 import pandas as pd
@@ -200,8 +201,12 @@ def all_spans(text: str | None) -> list[tuple[int, int, int, bool]]:
         return []
     plain = find_spans(text)
     found = [(*s, False) for s in plain]
+    # Spans of one kind never overlap, so the only one that can reach into a later span is the last
+    # to begin before its end.
+    starts, ends = ([[s[i] for s in plain if s[1] == k] for k in range(len(KINDS))] for i in (0, 2))
     for start, kind, end in find_disguised(text):
-        if not any(k == kind and a < end and start < b for a, k, b in plain):
+        before = bisect_left(starts[kind], end)
+        if not before or ends[kind][before - 1] <= start:
             found.append((start, kind, end, True))
     return sorted(found)
 
