@@ -7,6 +7,7 @@ found, Myers' bit-parallel method measures the edit distance of the whole item a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from os.path import commonprefix
 
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 #: One edit is allowed for so many characters of an item; pieces are about as long.
 CHARS_PER_EDIT = 20
-#: An item under this many characters is often part of longer words by chance, so it must begin
-#: and end where words do.
-MIN_CHARS = 40
+#: An item under this many characters is often part of longer words by chance, so by default it
+#: must begin and end where words do.
+WHOLE_WORDS_UNDER = 40
 ITEMS_AT_ONCE = 50_000
 HITS = "array<struct<item_id:long,start:int,end:int,distance:int>>"
 
@@ -78,9 +79,11 @@ def whole_words(item: str, text: str, at: int, budget: int) -> tuple[int, int, i
 
 
 class Passages:
-    """Items with their pieces, ready to be searched for."""
+    """Items with their pieces, ready to be searched for. Items of fewer than
+    ``whole_words_under`` characters match whole words only."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], whole_words_under: int = WHOLE_WORDS_UNDER):
+        self.whole_words_under = whole_words_under
         self.items = sorted({(i, t) for i, text in items if (t := plain(text))})
         pieces: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text) in enumerate(self.items):
@@ -109,7 +112,7 @@ class Passages:
                 if last < done.get(k, 0):
                     continue
                 budget = len(item) // CHARS_PER_EDIT
-                if len(item) < MIN_CHARS:
+                if len(item) < self.whole_words_under:
                     if not (hit := whole_words(item, text, at, budget)):
                         continue
                     distance, start, end = hit
@@ -128,41 +131,43 @@ class Passages:
         return found
 
 
-def passages(known: Passages, text: Column) -> Column:
-    """The benchmark passages in each whole text; none in a null or empty one."""
-    shared = SparkSession.active().sparkContext.broadcast([(i, t) for i, t in known.items])
+def passages(items: DataFrame, text: Column, whole_words_under: int) -> Column:
+    """The passages of ``items`` in each whole text; none in a null or empty one."""
+    shared = SparkSession.active().sparkContext.broadcast([tuple(r) for r in items.collect()])
 
     @F.pandas_udf(HITS)
-    def find(texts: pd.Series) -> pd.Series:
-        search = Passages(shared.value)
-        return pd.Series([[dict(zip(("item_id", "start", "end", "distance"), h)) for h in search.find(t)] for t in texts],
-                         dtype=object)
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        search = Passages(shared.value, whole_words_under)
+        for texts in batches:
+            yield pd.Series([[dict(zip(("item_id", "start", "end", "distance"), h)) for h in search.find(t)] for t in texts],
+                            dtype=object)
 
     return find(text)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(``doc_id``, ``item_id``, ``start``, ``end``, ``distance``) of each benchmark passage in
-    ``docs``. The benchmark is the query set: it is taken in blocks of about 50,000 items, and
-    every block is searched for in all documents. Items with a null id or text are left out."""
+def in_blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """The items that have an id and a text, in blocks of about 50,000."""
     items = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text")
     blocks = items.count() // ITEMS_AT_ONCE + 1
-    parts = []
-    for b in range(blocks):
-        own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b)
-        known = Passages([tuple(r) for r in own.collect()])
-        parts.append(docs.select("doc_id", F.inline(passages(known, F.col("text")))))
-    return reduce(DataFrame.unionByName, parts)
+    return [items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b) for b in range(blocks)]
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, null and empty texts among them."""
-    items = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text")
-    blocks = items.count() // ITEMS_AT_ONCE + 1
+def find_leaks(docs: DataFrame, benchmark: DataFrame, whole_words_under: int = WHOLE_WORDS_UNDER) -> DataFrame:
+    """(``doc_id``, ``item_id``, ``start``, ``end``, ``distance``) of each benchmark passage in
+    ``docs``. The benchmark is the query set: it is taken in blocks, and every block is searched
+    for in all documents. Items with a null id or text are left out; repeated items count once.
+    Items of fewer than ``whole_words_under`` characters must begin and end where words do; 0 lets
+    every item begin and end anywhere."""
+    return reduce(DataFrame.unionByName, [
+        docs.select("doc_id", F.inline(passages(items, F.col("text"), whole_words_under))) for items in in_blocks(benchmark)])
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, whole_words_under: int = WHOLE_WORDS_UNDER) -> DataFrame:
+    """The documents that hold no benchmark passage (see ``find_leaks``), null and empty texts
+    among them."""
     names = [F.col(f"`{c}`") for c in docs.columns]
-    for b in range(blocks):
-        own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b)
-        docs = docs.filter(F.size(passages(Passages([tuple(r) for r in own.collect()]), F.col("text"))) == 0)
+    for items in in_blocks(benchmark):
+        docs = docs.filter(F.size(passages(items, F.col("text"), whole_words_under)) == 0)
     return docs.select(*names)
 
 
