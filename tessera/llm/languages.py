@@ -1,16 +1,14 @@
 """Language of a text by prediction by partial matching.
 
-Each language has a tree of byte contexts of up to three bytes with counts of what follows. The
-cost of a byte is its code length in the longest context that the tree has; a context escapes to
-the next shorter one for bytes it has not seen. The counts are frozen after learning, so every
-node's code lengths are laid out in a table and a text costs one lookup a byte. The language that
+Each language has a tree of contexts of up to three bytes with counts of the byte that follows.
+The cost of a byte is its code length in the longest context that the language has; a context
+escapes to the next shorter one for bytes it has not seen. The counts are frozen after learning,
+so the code length of every run that any language has seen is worked out once. The language that
 codes the whole text in the fewest bits wins.
 """
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,97 +16,120 @@ from pyspark.sql import functions as F
 
 from tessera.llm.words import draw
 
-SYMBOLS = 64
-#: Contexts of three bytes seen less often are left to their shorter context.
-MIN_CONTEXT = 16
-LETTER = re.compile(r"[^\W\d_]")
-
-#: Bytes that the trees tell apart: ASCII letters without case; bytes beyond ASCII by their low
-#: five bits, which drops the case of accented Latin letters; everything else is one symbol.
-SYMBOL = np.zeros(256, np.uint8)
-SYMBOL[65:91] = SYMBOL[97:123] = np.arange(1, 27)
-SYMBOL[128:192] = 27 + np.arange(128, 192) % 32
-SYMBOL[192:256] = 59 + np.arange(192, 256) % 5
-
-
-def contexts_of(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte, the code of the three symbols before it and its own symbol."""
-    s = np.zeros(3 + len(raw := np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)), np.int32)
-    s[3:] = SYMBOL[raw]
-    return (s[:-3] << 12) | (s[1:-2] << 6) | s[2:-1], s[3:]
-
-
-def count_contexts(docs: DataFrame) -> DataFrame:
-    """(``lang``, ``code``, ``n``): how often each run of four symbols occurs in all texts of a
-    language. Rows with a null text or language are left out."""
+LONGEST = 3
+#: Trees are learned from about this many bytes of text in all, shared evenly by the languages. A
+#: language with less text than its share gives all of it. This bounds the size of the trees.
+SAMPLE_BYTES = 16_000_000
+BYTES_AT_ONCE = 65_536
+
+
+def runs_of(text: str) -> np.ndarray:
+    """For every byte of a text, the number made of the three bytes before it and itself. The
+    text begins after three zero bytes."""
+    raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    s = np.zeros(LONGEST + len(raw), np.uint32)
+    s[LONGEST:] = raw
+    return (s[:-3] << 24) | (s[1:-2] << 16) | (s[2:-1] << 8) | s[3:]
+
+
+def sampled(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
+    """(``text``, ``lang``) of the documents to learn from: of each language as large a share as
+    fits, drawn by a hash of the text and, if there is one, of ``doc_id``. Rows with a null text or
+    language are left out."""
+    marks = [c for c in ("doc_id", "text") if c in docs.columns]
+    known = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", *marks)
+    sizes = {r.lang: r.size for r in known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
+    share = sample_bytes / max(1, len(sizes))
+    large = {lang: share / size for lang, size in sizes.items() if size > share}
+    if not large:
+        return known
+    chance = F.coalesce(F.create_map(*[F.lit(x) for pair in large.items() for x in pair])[F.col("lang")], F.lit(1.0))
+    return known.filter(F.xxhash64(*marks) / F.lit(2.0 ** 64) + 0.5 <= chance)
+
+
+def count_runs(docs: DataFrame) -> DataFrame:
+    """(``lang``, ``run``, ``n``): how often each run of four bytes occurs in the texts of a
+    language."""
     def count(batches):
         for b in batches:
             for lang, texts in b.text.groupby(b.lang):
-                codes = [(c << 6) | s for c, s in map(contexts_of, texts)]
-                n = np.bincount(np.concatenate(codes), minlength=1)
-                seen = np.flatnonzero(n)
-                yield pd.DataFrame({"lang": lang, "code": seen.astype(np.int32), "n": n[seen]})
+                run, n = np.unique(np.concatenate([runs_of(t) for t in texts]), return_counts=True)
+                yield pd.DataFrame({"lang": lang, "run": run.astype(np.int64), "n": n})
+
+    return (docs.mapInPandas(count, "lang string, run long, n long")
+            .groupBy("lang", "run").agg(F.sum("n").alias("n")))
+
 
-    known = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    return (known.mapInPandas(count, "lang string, code int, n long")
-            .groupBy("lang", "code").agg(F.sum("n").alias("n")))
+def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the sorted ``keys``, and the places of those."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    known = keys[at] == wanted
+    return known, at[known]
 
 
 class ContextTrees:
-    """Code lengths in bits of every symbol in every context, for each language."""
+    """Code lengths in bits, by length of context, of all runs that were seen, for each language."""
 
     def __init__(self, counts: pd.DataFrame):
-        """``counts`` has ``lang``, ``code`` and ``n``; at most 64^4 rows a language, as many as
-        the distinct byte runs."""
+        """``counts`` has ``lang``, ``run`` and ``n``."""
         self.langs = sorted(counts.lang.unique())
-        total = np.bincount(counts.code.to_numpy() >> 6, counts.n.to_numpy(), SYMBOLS ** 3) if len(counts) else np.zeros(SYMBOLS ** 3)
-        long = np.flatnonzero(total >= MIN_CONTEXT)
-        # Nodes: the frequent contexts of three symbols, then all contexts of two.
-        self.node = (len(long) + np.arange(SYMBOLS ** 3) % SYMBOLS ** 2).astype(np.int32)
-        self.node[long] = np.arange(len(long))
-        self.bits = np.zeros(((len(long) + SYMBOLS ** 2) * SYMBOLS, max(1, len(self.langs))), np.float32)
-        for k, lang in enumerate(self.langs):
-            own = counts[counts.lang == lang]
-            code, n = own.code.to_numpy(), own.n.to_numpy().astype(np.float64)
-            chance = np.full((1, SYMBOLS), 1 / SYMBOLS)
-            for order in range(3):
-                seen = np.bincount(code % SYMBOLS ** (order + 1), n, SYMBOLS ** (order + 1))
-                chance = self._escaped(seen.reshape(-1, SYMBOLS), np.tile(chance, (SYMBOLS ** min(order, 1), 1)))
-            row = self.node[code >> 6]
-            deep = row < len(long)
-            seen = np.bincount(row[deep] * SYMBOLS + code[deep] % SYMBOLS, n[deep], len(long) * SYMBOLS)
-            top = self._escaped(seen.reshape(-1, SYMBOLS), chance[long % SYMBOLS ** 2])
-            self.bits[:, k] = -np.log2(np.concatenate([top, chance])).ravel()
-
-    @staticmethod
-    def _escaped(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Chances in contexts with counts ``seen``: a context with d distinct symbols among n
-        escapes with d / (n + d) to the chances of its shorter context."""
-        n, distinct = seen.sum(1, keepdims=True), np.count_nonzero(seen, axis=1)[:, None]
-        return np.where(n > 0, (seen + distinct * shorter) / np.maximum(n + distinct, 1), shorter)
+        #: Per length of context: runs, their bits, contexts, and the bits of leaving them.
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+        if not self.langs:
+            return
+        run, times = counts.run.to_numpy().astype(np.uint32), counts.n.to_numpy()
+        lang = np.searchsorted(self.langs, counts.lang.to_numpy())
+        keys, chance = None, None
+        for length in range(LONGEST + 1):
+            shorter_keys, shorter = keys, chance
+            keys, place = np.unique(run & np.uint32(256 ** (length + 1) - 1), return_inverse=True)
+            n = np.zeros((len(keys), len(self.langs)))
+            np.add.at(n, (place, lang), times)
+            contexts, place = np.unique(keys >> np.uint32(8), return_inverse=True)
+            total, distinct = np.zeros((2, len(contexts), len(self.langs)))
+            np.add.at(total, place, n)
+            np.add.at(distinct, place, n > 0)
+            # A context with d distinct bytes among n escapes with the chance d / (n + d).
+            leave = np.where(total > 0, distinct / np.maximum(total + distinct, 1), 1.0)
+            below = shorter[np.searchsorted(shorter_keys, keys & np.uint32(256 ** length - 1))] if length else 1 / 256
+            chance = n / np.maximum(total + distinct, 1)[place] + leave[place] * below
+            self.levels.append((keys, -np.log2(chance).astype(np.float32), contexts, -np.log2(leave).astype(np.float32)))
 
     def code_lengths(self, text: str) -> np.ndarray:
         """Bits that each language needs for the whole text."""
-        context, symbol = contexts_of(text)
-        at = self.node[context] * SYMBOLS + symbol
-        return np.array([self.bits[at[i:i + 65536]].sum(0, dtype=np.float64) for i in range(0, len(at), 65536)]).sum(0)
-
-
-def learn_languages(docs: DataFrame) -> ContextTrees:
-    """Trees from every text with a language."""
-    return ContextTrees(count_contexts(docs).toPandas().sort_values(["lang", "code"]))
+        runs, bits = runs_of(text), np.zeros(len(self.langs))
+        for i in range(0, len(runs), BYTES_AT_ONCE):
+            rest = runs[i:i + BYTES_AT_ONCE]
+            for length in range(LONGEST, -1, -1):
+                keys, cost, contexts, leaving = self.levels[length]
+                known, at = find(keys, rest)
+                bits += cost[at].sum(0, dtype=np.float64)
+                rest = rest[~known]
+                if not len(rest):
+                    break
+                bits += leaving[find(contexts, rest >> np.uint32(8))[1]].sum(0, dtype=np.float64)
+                rest = rest & np.uint32(256 ** length - 1) if length else rest
+            else:
+                bits += 8 * len(rest)
+        return bits
+
+
+def learn_languages(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> ContextTrees:
+    """Trees from a sample of the texts that have a language, see ``sampled``."""
+    return ContextTrees(count_runs(sampled(docs, sample_bytes)).toPandas().sort_values(["lang", "run"]))
 
 
 def language(trees: ContextTrees, text: Column) -> Column:
     """``lang`` (``und`` for a null text, one without letters, or if nothing was learned) and
-    ``score``, the chance of that language against the others given the whole text."""
+    ``score``, the chance of that language against the others given the whole text. Of languages
+    with equal code lengths the first by name wins."""
     shared = SparkSession.active().sparkContext.broadcast(trees)
 
     @F.pandas_udf("lang string, score double")
     def tell(texts: pd.Series) -> pd.DataFrame:
         known, out = shared.value, []
         for t in texts:
-            if not t or not known.langs or not LETTER.search(t):
+            if not t or not known.langs or not any(map(str.isalpha, t)):
                 out.append(("und", 0.0))
                 continue
             bits = known.code_lengths(t)
