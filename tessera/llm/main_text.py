@@ -9,7 +9,7 @@ tied by smoothness edges. The minimum cut is the cheapest labelling of the whole
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -28,11 +28,18 @@ CLOSED_BY_NEXT = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "
                   "td": ("td", "th"), "th": ("td", "th")}
 CONTAINERS = frozenset("ul ol dl table tbody article section div body main nav aside".split())
 
+#: Parts of names that tell how a page is laid out, not what an element holds.
+STATE = re.compile(r"(?<![a-z])(?:(?:has|with|no|without)[_-][a-z]+|[a-z]+[_-](?:enabled|disabled|active|inactive|visible|open|closed|ready|on|off))"
+                   r"(?![a-z])", re.I)
+
 #: Elements that hold the content itself. Words in their names tell of the page's layout or topics.
 WHOLE = frozenset("html body main article".split())
 #: Evidence against a block never sums to more than one sure sign, so evidence for it still counts.
 LEAST_EVIDENCE = -9.0
 
+#: Held against every block of a page, unless that leaves the page without content.
+DOUBT = 1.0
+
 #: Evidence of each element for content (above 0) or boilerplate (below 0).
 TAG_WEIGHT = {"article": 4.0, "main": 3.0, "p": 0.5, "blockquote": 0.5, "pre": 0.5, "h1": 0.5, "nav": -9.0,
               "footer": -9.0, "aside": -9.0, "form": -9.0, "menu": -9.0, "dialog": -9.0, "header": -4.0, "address": -2.0}
@@ -48,13 +55,23 @@ ROLES = {"navigation": -9.0, "banner": -6.0, "contentinfo": -9.0, "complementary
          "alert": -9.0, "form": -9.0, "main": 3.0, "article": 4.0}
 
 
+class Element:
+    """An element with the one around it, its own evidence, and how much text is inside."""
+
+    __slots__ = ("tag", "above", "block", "own", "chars", "evidence")
+
+    def __init__(self, tag: str, above: int, block: int, own: float):
+        self.tag, self.above, self.block, self.own = tag, above, block, own
+        self.chars, self.evidence = 0, 0.0
+
+
 class Block:
-    """Text between two block boundaries, with its parent element and summed evidence."""
+    """Text between two block boundaries, with the element and the block element that it ends in."""
 
     __slots__ = ("text", "parent", "evidence", "linked")
 
-    def __init__(self, text: str, parent: int, evidence: float, linked: int):
-        self.text, self.parent, self.evidence, self.linked = text, parent, evidence, linked
+    def __init__(self, text: str, parent: int, linked: int):
+        self.text, self.parent, self.evidence, self.linked = text, parent, 0.0, linked
 
 
 class Blocks(HTMLParser):
@@ -64,22 +81,22 @@ class Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, float, bool]] = [("", 0, 0.0, False)]  # tag, id, evidence, silent
-        self.made, self.pieces, self.linked, self.links = 0, [], 0, 0
+        self.elements = [Element("", 0, 0, 0.0)]
+        self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, place in elements, silent
+        self.depth: Counter[str] = Counter()  # open elements by tag
+        self.pieces, self.linked = [], 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            _, parent, evidence, _ = next(x for x in reversed(self.open) if x[0] not in INLINE)
-            self.blocks.append(Block(text, parent, evidence, self.linked))
+            self.blocks.append(Block(text, self.elements[self.open[-1][1]].block, self.linked))
         self.pieces, self.linked = [], 0
 
     def _end_head(self, tag: str = "") -> None:
         """Close an open head before what cannot stand in it: text, or an element ``tag``."""
-        if tag == "body":
+        if tag == "body" and self.depth["head"]:
             heads = [i for i, x in enumerate(self.open) if x[0] == "head"]
-            if heads:
-                self._close(heads[0])
+            self._close(heads[0])
         elif self.open[-1][0] == "head" and tag not in IN_HEAD:
             self._close(len(self.open) - 1)
 
@@ -87,43 +104,43 @@ class Blocks(HTMLParser):
         self._end_head(tag)
         if tag not in INLINE:
             self._end_block()
-        for i in range(len(self.open) - 1, 0, -1):
+        ended = CLOSED_BY_NEXT.get(tag, ())
+        for i in range(len(self.open) - 1, 0, -1) if any(self.depth[t] for t in ended) else ():
             above = self.open[i][0]
-            if above in CLOSED_BY_NEXT.get(tag, ()):
+            if above in ended:
                 self._close(i)
                 break
             if above in CONTAINERS:
                 break
         if tag in VOID:
             return
-        evidence, silent = self.open[-1][2:]
+        _, above, silent = self.open[-1]
         own = TAG_WEIGHT.get(tag, 0.0)
         for name, value in attrs:
             if name in ("class", "id") and value:
-                found = [m.lastgroup for m in NAME_WORDS.finditer(value)]
+                found = [m.lastgroup for m in NAME_WORDS.finditer(STATE.sub(" ", value))]
                 against = min((NAMED.get(f, 0.0) for f in found), default=0.0) if tag not in WHOLE else 0.0
                 own += against or (1.5 if "into" in found else 0.0)
             elif name == "role" and value:
                 own += ROLES.get(value.lower(), 0.0)
             elif name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and value and re.search(r"display\s*:\s*none", value):
                 silent = True
-        self.made += 1
-        self.links += tag == "a"
-        if tag == "main":  # never part of boilerplate, whatever the elements around it are called
-            evidence = max(evidence, 0.0)
-        self.open.append((tag, self.made, max(LEAST_EVIDENCE, evidence + own), silent or tag in SILENT))
+        made = len(self.elements)
+        self.elements.append(Element(tag, above, self.elements[above].block if tag in INLINE else made, own))
+        self.depth[tag] += 1
+        self.open.append((tag, made, silent or tag in SILENT))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
 
     def _close(self, i: int) -> None:
-        self.links -= sum(x[0] == "a" for x in self.open[i:])
+        self.depth.subtract(x[0] for x in self.open[i:])
         del self.open[i:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
-        for i in range(len(self.open) - 1, 0, -1):
+        for i in range(len(self.open) - 1, 0, -1) if self.depth[tag] else ():
             if self.open[i][0] == tag:
                 return self._close(i)
             if tag in INLINE and self.open[i][0] not in INLINE:
@@ -133,21 +150,38 @@ class Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._end_head()
-        if not self.open[-1][3]:
+        if not self.open[-1][2]:
             self.pieces.append(data)
-            if self.links:
+            if self.depth["a"]:
                 self.linked += len(data)
 
     def close(self) -> None:
         super().close()
         self._end_block()
+        self._sum_evidence()
+
+    def _sum_evidence(self) -> None:
+        """Give each block the evidence of all elements around it, from the outermost inwards."""
+        for b in self.blocks:
+            self.elements[b.parent].chars += len(b.text)
+        for e in reversed(self.elements[1:]):
+            self.elements[e.above].chars += e.chars
+        for e in self.elements[1:]:
+            around = self.elements[e.above].evidence
+            if e.tag == "main":  # never part of boilerplate, whatever the elements around it are called
+                around = max(around, 0.0)
+            # Some sites put one form around the whole page.
+            own = e.own - TAG_WEIGHT["form"] if e.tag == "form" and 2 * e.chars > self.elements[0].chars else e.own
+            e.evidence = max(LEAST_EVIDENCE, around + own)
+        for b in self.blocks:
+            b.evidence = self.elements[b.parent].evidence
 
 
 def content_odds(block: Block) -> float:
     """Log odds that a block is content: its elements' evidence, less for links and for short
     text, more for sentences."""
     n = len(block.text)
-    return (block.evidence - 1.0 - 3.0 * min(1.0, block.linked / n) + min(2.0, n / 100)
+    return (block.evidence - DOUBT - 3.0 * min(1.0, block.linked / n) + min(2.0, n / 100)
             + min(1.0, 0.5 * sum(block.text.count(c) for c in ".,;")))
 
 
@@ -224,7 +258,10 @@ def main_text(html: str | None) -> str:
         if last.get(b.parent, i - 1) < i - 1:
             ties.append((last[b.parent], i, 0.5))
         last[b.parent] = i
-    kept = minimum_cut([content_odds(b) for b in blocks], ties)
+    odds = [content_odds(b) for b in blocks]
+    kept = minimum_cut(odds, ties)
+    if not any(kept):  # a page of a few short words
+        kept = minimum_cut([o + DOUBT for o in odds], ties)
     return " ".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 

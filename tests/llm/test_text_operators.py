@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.llm import personal_data
 from tessera.llm.contamination import Passages, best_end, find_leaks, without_leaks
 from tessera.llm.hidden_markov import CLASSES, HiddenMarkov, score_texts
-from tessera.llm.languages import ContextTrees, language, learn_languages
+from tessera.llm.languages import ContextTrees, language, learn_languages, runs_of
 from tessera.llm.main_text import main_text, minimum_cut
 from tessera.llm.mixing import mix_sources
 from tessera.llm.personal_data import KINDS, all_spans, find_spans, luhn
@@ -61,6 +62,30 @@ def test_short_passages_are_found_inside_longer_texts():
     assert found("so who was the first kings of it") == [(3, "who was the first kings", 1)]
 
 
+def test_passages_match_brute_force():
+    """Items with edits inside their budget, in random texts, against the distance at every place."""
+    rng = random.Random(12)
+    for size in (12, 25, 45, 90):
+        items = [(i, "".join(rng.choices("abcdefgh", k=size))) for i in range(6)]
+        known = Passages(items, whole_words_under=0)
+        for _ in range(30):
+            i, item = rng.choice(items)
+            changed = list(item)
+            for _ in range(rng.randint(0, size // 20 + 1)):
+                changed[rng.randrange(size)] = rng.choice("abcdefgh")
+            text = "".join(rng.choices("abcdefgh", k=20)) + "".join(changed) + "".join(rng.choices("abcdefgh", k=20))
+            want = {k for k, t in items if edit_distance_inside(t, text) <= size // 20}
+            assert {h[0] for h in known.find(text)} == want
+
+
+def test_many_disguised_spans():
+    """Made-up addresses: every disguised one is found once, and none twice that is plain too."""
+    text = "ann(at)example.com bob@example.com " * 10_000
+    start = time.process_time()
+    spans = all_spans(text)
+    assert len(spans) == 20_000 and sum(s[3] for s in spans) == 10_000 and time.process_time() - start < 20
+
+
 def test_plain_spans_match_their_patterns():
     """The fast search against plain patterns on texts of digits and signs; all values are made up."""
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -133,6 +158,23 @@ def test_layout_names_and_open_heads_keep_the_text():
         assert main_text(page) == ""
 
 
+def test_wrappers_of_a_whole_page_keep_its_text():
+    text = "A first sentence that says something, with a comma. A second one follows it, and it is long enough to read as prose."
+    menu = "<nav><a href=/>Home</a></nav>"
+    assert main_text(f"<div class='search-enabled'><article><p>{text}</p></article></div>") == text
+    assert main_text(f"<body><form id=page>{menu}<div id=content><p>{text}</p></div></form></body>") == text
+    assert main_text(f"<body><form>Your name <input></form><p>{text}</p></body>") == text
+    assert main_text("<h1>Hi</h1><p>Short text.</p>") == "Hi Short text."
+    assert main_text(menu) == main_text("<div class=search>Find a page</div>") == ""
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    for part in ("<b>x", "<b>x<br>", "<div>x</p>", "<li>x"):
+        start = time.process_time()
+        main_text(part * 50_000)
+        assert time.process_time() - start < 20
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(8)
     for _ in range(60):
@@ -149,14 +191,34 @@ def test_languages_of_unseen_texts(spark):
     speak = {"aa": ["tion", "the", "ing", "er"], "bb": ["sch", "ein", "ung", "ü"]}
     text = lambda lang, k: " ".join("".join(rng.choices(speak[lang], k=3)) for _ in range(k))
     docs = spark.createDataFrame([(text(lang, 60), lang) for lang in speak for _ in range(20)] + [(None, "aa"), ("x", None)], "text string, lang string")
-    trees = learn_languages(docs)
-    new = spark.createDataFrame([(text("aa", 5), "aa"), (text("bb", 5), "bb"), (None, "und"), ("12 !?", "und"), ("", "und")], "text string, want string")
+    trees = learn_languages(docs, sample_bytes=12_000)
+    new = spark.createDataFrame([(text("aa", 5), "aa"), (text("bb", 5), "bb"), (None, "und"), ("12 !?", "und"), ("", "und"), ("½ ² ①", "und"), (text("bb", 40_000), "bb")], "text string, want string")
     for r in new.select("want", language(trees, F.col("text")).alias("got")).collect():
         assert r.got.lang == r.want and 0 <= r.got.score <= 1
     empty = ContextTrees(pd.DataFrame({"lang": [], "code": np.array([], int), "n": np.array([], int)}))
     assert empty.langs == []
 
 
+def test_code_lengths_match_a_plain_recursion():
+    rng = random.Random(7)
+    learned = {"aa": ["".join(rng.choices("abé ", k=30)) for _ in range(5)], "bb": ["".join(rng.choices("bcü", k=9))]}
+    rows = [(lang, int(run)) for lang, texts in learned.items() for t in texts for run in runs_of(t)]
+    counts = pd.DataFrame(rows, columns=["lang", "run"]).value_counts().rename("n").reset_index()
+    trees = ContextTrees(counts)
+
+    def chance(seen, context, byte):
+        """Of ``byte`` after ``context``; ``seen`` lists runs of four bytes."""
+        shorter = chance(seen, context[1:], byte) if context else 1 / 256
+        after = [r[3] for r in seen if r[3 - len(context):3] == context]
+        return (after.count(byte) + len(set(after)) * shorter) / (len(after) + len(set(after))) if after else shorter
+
+    for text in ("abé", "cab ü", "zz", "\x00", "語a"):
+        raw = bytes(3) + text.encode()
+        want = [-sum(math.log2(chance([r.to_bytes(4, "big") for k, r in rows if k == lang], raw[i - 3:i], raw[i])) for i in range(3, len(raw)))
+                for lang in ("aa", "bb")]
+        assert np.allclose(trees.code_lengths(text), want, rtol=1e-5)
+
+
 def test_factorisation_machine_learns_an_interaction():
     x = np.random.default_rng(0).choice([0.0, 1.0], (4000, 6)).astype(np.float32)
     y = (x[:, 0] == x[:, 1]).astype(np.float32)
