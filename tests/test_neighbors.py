@@ -81,3 +81,12 @@ def test_nested_confusion(spark, small):
     folds = {r[0]: r[1] for r in data.groupBy(F.col("sample_id") % 5).count().collect()}
     right = sum(round(r.accuracy * folds[r.fold]) for r in wine.wine_nested_cv(spark, small).collect())
     assert sum(r.n_clean for r in got if r.actual == r.predicted) == right
+
+
+def test_visits_stay_off_the_driver(spark, tmp_path):
+    """Read from a small file, the visits look small as well, but their number isn't. What is broadcast
+    is the table of cells, to both sides."""
+    spark.createDataFrame(rows_of(np.random.default_rng(2), 60), SCHEMA).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    plan = nn.knn_candidates(rows, rows, 3, cell_rows=12)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("rightHint=(strategy=broadcast)") == 2
