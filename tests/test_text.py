@@ -104,3 +104,25 @@ def test_cascade_paths_exist_in_tree(spark, small):
     bad = paths.join(tree, (paths.pred_level_1 == tree.level_1) & (paths.pred_level_2 == tree.level_2)
                      & (paths.pred_level_3 == tree.level_3), "left_anti")
     assert bad.count() == 0
+
+
+def test_terms_are_counted_without_a_shuffle(spark, tmp_path):
+    rows = [(1, ["b", "a", "b"]), (2, []), (3, None), (4, ["a", None])]
+    schema = "id long, terms array<string>"
+    got = text.term_counts(spark.createDataFrame(rows, schema), "id", "terms")
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "a", 1), (1, "b", 2), (4, "a", 1)]
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    more = spark.createDataFrame(rows + [(1, ["b", "c"]), (None, ["a"]), (None, ["a"])], schema)
+    got = {(r.id, r.term): r["count"] for r in text.term_counts(more, "id", "terms").collect()}
+    assert got == {(1, "a"): 1, (1, "b"): 3, (1, "c"): 1, (4, "a"): 1, (None, "a"): 2}
+
+
+def test_fitted_weights_are_computed_once(spark):
+    from tessera.operators import bayes
+    features = spark.createDataFrame([(1, "x", 1.0), (2, "x", 2.0), (2, "y", 1.0)], "id long, term string, weight double")
+    labels = spark.createDataFrame([(i, level, parent, c) for i in (1, 2) for level, parent, c in [(1, "", "a"), (2, "a", f"b{i}")]],
+                                   "id long, level int, parent string, class string")
+    terms, _ = bayes.fit(features, labels, "id", 2)
+    assert "Exchange" not in terms._jdf.queryExecution().executedPlan().toString()
+    got = {(r["class"], r.term): round(2.718281828459045 ** r.log_ratio - 1, 9) for r in terms.collect()}
+    assert got == {("a", "x"): 3, ("a", "y"): 1, ("b1", "x"): 1, ("b2", "x"): 2, ("b2", "y"): 1}
