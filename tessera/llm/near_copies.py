@@ -27,6 +27,8 @@ WIDTH = 5
 SLACK = 16
 BLOCK = 1000
 COLUMNS_AT_ONCE = 4096
+#: Texts whose word runs a task holds in memory at a time.
+TEXTS_AT_ONCE = 500
 
 
 def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
@@ -101,7 +103,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
 
     def describe(batches):
-        for b in batches:
+        for b in (batch[at:at + TEXTS_AT_ONCE] for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
             sets = [shingle_hashes(t, WIDTH) for t in b.text]
             yield pd.DataFrame({"doc_id": b.doc_id.astype("Int64"), "n": [len(s) for s in sets],
                                 "print_a": [int(s.sum().view(np.int64)) for s in sets],
@@ -119,7 +121,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     members = saved(in_blocks(families(distinct, SLACK), BLOCK))
 
     def load(batches):
-        for b in batches:
+        for b in (batch[at:at + TEXTS_AT_ONCE] for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
             yield pd.DataFrame({"id": b.doc_id, "tokens": [shingle_hashes(t, WIDTH).tobytes() for t in b.text]})
 
     def tokens_of(rows: DataFrame) -> DataFrame:
