@@ -65,3 +65,13 @@ def test_top_level_indicators(spark, small):
     assert [sum(column) for column in zip(*rows)] == counts
     wide = spark.read.parquet(source_path(spark, small, "tables", "product_level_columns"))
     assert len(wide.columns) == len(counts) + 1 and wide.count() == len(rows)
+
+
+def test_spread_adds_partitions_with_the_input(spark, tmp_path, monkeypatch):
+    from tessera import session
+    spark.range(20_000).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    cores = spark.sparkContext.defaultParallelism
+    assert session.spread(rows, "id").rdd.getNumPartitions() == cores
+    monkeypatch.setattr(session, "SPREAD_BYTES", 2000)
+    assert session.spread(rows, "id").rdd.getNumPartitions() > 4 * cores
