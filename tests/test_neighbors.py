@@ -90,3 +90,12 @@ def test_visits_stay_off_the_driver(spark, tmp_path):
     rows = spark.read.parquet(f"{tmp_path}/rows")
     plan = nn.knn_candidates(rows, rows, 3, cell_rows=12)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("rightHint=(strategy=broadcast)") == 2
+
+
+@pytest.mark.parametrize("search", [
+    lambda spark, root: wine.holdout_neighbors(spark, root, 3), lambda spark, root: wine._cv_votes(spark, root, 10, 3),
+    lambda spark, root: wine.fold_neighbors(wine.complete(wine.samples(spark, root)), 5, 3)], ids=["holdout", "folds", "nested"])
+def test_samples_stay_off_the_driver(spark, small, search):
+    """The true labels are as many as the samples. They join by a shuffle; only the table of cells, and
+    that on both sides of the search, is broadcast."""
+    assert search(spark, small)._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange") == 2
