@@ -92,6 +92,16 @@ def test_visits_stay_off_the_driver(spark, tmp_path):
     assert plan.count("rightHint=(strategy=broadcast)") == 2
 
 
+def test_votes_for_every_k(spark):
+    """One vote per k, ties to the smallest label, equal to separate votes."""
+    near = spark.createDataFrame([(q, r, (q * r * 7 + r // 2) % 3) for q in range(20) for r in range(1, 13 - q % 4)],
+                                 "query_id long, rank int, neighbor_label long")
+    got = nn.vote_each(near, ["query_id"], range(3, 13))
+    assert "Generate explode" not in got._jdf.queryExecution().optimizedPlan().toString()
+    want = {(r.query_id, k): r.predicted for k in range(3, 13) for r in nn.vote(near, ["query_id"], k=k).collect()}
+    assert {(r.query_id, r.k): r.predicted for r in got.collect()} == want
+
+
 @pytest.mark.parametrize("search", [
     lambda spark, root: wine.holdout_neighbors(spark, root, 3), lambda spark, root: wine._cv_votes(spark, root, 10, 3),
     lambda spark, root: wine.fold_neighbors(wine.complete(wine.samples(spark, root)), 5, 3)], ids=["holdout", "folds", "nested"])
