@@ -265,9 +265,13 @@ def wine_learning_curve(spark, root, steps: int = 10, k: int = 5):
     train, test = split_mod(complete(samples(spark, root)))
     part = F.pmod(F.floor(F.col("id") / 5), F.lit(steps))
     near = nn.knn_candidates(_ids(test), _ids(train).withColumn("part", part), k, group_col="part")
-    later = near.withColumn("step", F.explode(F.sequence(F.col("group") + 1, F.lit(steps).cast("long"))))
-    votes = nn.vote(nn.rerank(later, k, ["query_id", "step"]), ["query_id", "step"], k=k)
-    right = votes.join(test.select(F.col("sample_id").alias("query_id"), F.col("label").alias("actual")), "query_id")
+    # A query's nearest rows of all parts fit in one row, and every step votes there.
+    each = near.groupBy("query_id").agg(
+        F.array_sort(F.collect_list(F.struct("distance", "neighbor_id", "group", "neighbor_label"))).alias("near"))
+    first = lambda step: F.transform(F.slice(F.filter("near", lambda n: n["group"] < step), 1, k), lambda n: n["neighbor_label"])
+    votes = each.select("query_id", F.inline(F.transform(F.sequence(F.lit(1).cast("long"), F.lit(steps).cast("long")), lambda step: F.struct(
+        step.alias("step"), nn.majority(first(step)).alias("predicted")))))
+    right = votes.join(by_shuffle(test.select(F.col("sample_id").alias("query_id"), F.col("label").alias("actual"))), "query_id")
     accuracy = right.groupBy("step").agg(F.avg((F.col("predicted") == F.col("actual")).cast("double")).alias("accuracy"))
     sizes = _ids(train).groupBy((part + 1).alias("first")).agg(F.count("*").alias("rows"))
     trained = (sizes.withColumn("step", F.explode(F.sequence("first", F.lit(steps).cast("long"))))
