@@ -24,6 +24,8 @@ IMAGE_EXTENSIONS = ["jpg", "jpeg", "png"]
 # File signatures (hex): JPEG start and end markers, PNG start signature and IEND trailer.
 JPEG_START, JPEG_END = "FFD8FF", "FFD9"
 PNG_START, PNG_END = "89504E470D0A1A0A", "49454E44AE426082"
+#: Images that are resampled at a time.
+WARP_PIECE = 128
 
 
 def with_path_parts(files: DataFrame, classes: list[str] | None = None) -> DataFrame:
@@ -175,6 +177,13 @@ def _warp_batch(pixels: pd.Series, theta: pd.Series, zoom: pd.Series, dy: pd.Ser
     return pd.Series(list(out))
 
 
+def _warp_pieces(*columns: pd.Series, height: int, width: int, piece: int = WARP_PIECE) -> pd.Series:
+    """``_warp_batch``, ``piece`` images at a time: its grids take many times the room of the images."""
+    parts = [_warp_batch(*[c.iloc[at:at + piece] for c in columns], height, width)
+             for at in range(0, max(len(columns[0]), 1), piece)]
+    return pd.concat(parts, ignore_index=True)
+
+
 def augment(df: DataFrame, key: str, pixels: str, height: int, width: int, copies: int = 1,
             seed: int = 0, max_rotation_deg: float = 15.0, max_zoom: float = 0.1,
             max_shift: float = 0.1, flip: bool = True) -> DataFrame:
@@ -199,7 +208,7 @@ def augment(df: DataFrame, key: str, pixels: str, height: int, width: int, copie
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def warp(p: pd.Series, t: pd.Series, z: pd.Series, dy: pd.Series, dx: pd.Series,
              fl: pd.Series) -> pd.Series:
-        return _warp_batch(p, t, z, dy, dx, fl, height, width)
+        return _warp_pieces(p, t, z, dy, dx, fl, height=height, width=width)
 
     warped = warp(F.col(pixels), F.col("_t"), F.col("_z"), F.col("_dy"), F.col("_dx"),
                   F.col("_f"))

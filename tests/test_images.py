@@ -1,7 +1,11 @@
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import images as im
 from tessera.plans import images
 from tests.conftest import data_dir, duck
 from tests.oracle import assert_same
@@ -106,3 +110,22 @@ def test_warp_identity_and_flip():
     assert np.allclose(same[0], img)
     flipped = _warp_batch(pd.Series([img]), one(0.0), one(1.0), one(0.0), one(0.0), one(True), 4, 4)
     assert np.allclose(flipped[0].reshape(4, 4), img.reshape(4, 4)[:, ::-1])
+
+
+def test_warping_takes_little_more_room_than_its_images():
+    """Pieces give the same pixels as one large batch, in a fraction of its memory."""
+    n, side = 2000, 28
+    rng = np.random.default_rng(4)
+    columns = [pd.Series(list(rng.uniform(0, 255, (n, side * side)))),
+               *[pd.Series(rng.uniform(a, b, n)) for a, b in ((-.2, .2), (.9, 1.1), (-3, 3), (-3, 3))], pd.Series(rng.random(n) < .5)]
+
+    def run(work):
+        tracemalloc.start()
+        result = np.stack(work(*columns, height=side, width=side))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return result, peak / result.nbytes
+
+    (whole, large), (pieces, little) = run(im._warp_batch), run(im._warp_pieces)
+    assert np.array_equal(whole, pieces) and little < 4 < large
+    assert len(im._warp_pieces(*[c[:0] for c in columns], height=side, width=side)) == 0
