@@ -1,52 +1,13 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables of the corpus operators, and their helper columns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
-from uuid import uuid4
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import shared_dir
-
-
-DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
-
-
-@contextmanager
-def scratch(spark: SparkSession) -> Iterator[None]:
-    """Tables saved inside the block go to a new folder that is removed at its end, but for those
-    that are said to outlive it."""
-    folder = f"{shared_dir(spark)}/scratch-{uuid4().hex}"
-    token = _scratch.set(folder)
-    try:
-        yield
-    finally:
-        _scratch.reset(token)
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
+from tessera.session import saved, scratch
 
-def saved(df: DataFrame, outlives: bool = False) -> DataFrame:
-    """``df`` written as Parquet to a new folder under ``spark.checkpoint.dir`` and read back, so
-    that later steps neither repeat its work nor depend on the executors that did it. The shuffle
-    files of the write are dropped as soon as it is done."""
-    spark = df.sparkSession
-    parent = None if outlives else _scratch.get()
-    path = f"{parent or shared_dir(spark)}/table-{uuid4().hex}"
-    before = spark.conf.get(DROP_SHUFFLES, "false")
-    spark.conf.set(DROP_SHUFFLES, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(DROP_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["saved", "scratch", "set_apart"]
 
 
 def set_apart(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:

@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import text
 from tessera.plans import conversations, products
+from tessera.session import shared_dir
 from tests.conftest import data_dir, duck
 from tests.oracle import assert_same
 
@@ -126,3 +129,17 @@ def test_fitted_weights_are_computed_once(spark):
     assert "Exchange" not in terms._jdf.queryExecution().executedPlan().toString()
     got = {(r["class"], r.term): round(2.718281828459045 ** r.log_ratio - 1, 9) for r in terms.collect()}
     assert got == {("a", "x"): 3, ("a", "y"): 1, ("b1", "x"): 1, ("b2", "x"): 2, ("b2", "y"): 1}
+
+
+def test_product_features_leave_two_tables(spark, small):
+    """Term counts, vocabulary and checkpoints don't stay on disk once the features are saved, and a
+    predicted path is read from the saved classes of its levels."""
+    shared = Path(shared_dir(spark).removeprefix("file:"))
+    stored = lambda: {p for p in shared.rglob("*") if p.name.startswith(("table-", "scratch-", "rdd-"))}
+    train, test = products.fixed_split(products.rare_class_filter(products.listings(spark, small), 2))
+    before = stored()
+    features, others, size = products.train_features(train, test)
+    assert len(stored() - before) == 2 and size == features.select("term").distinct().count()
+    paths = products.cascade(test, others, *products.fit_tree(train, features, size))
+    assert "term#" not in paths._jdf.queryExecution().optimizedPlan().toString()
+    assert paths.count() == test.count() > 0
