@@ -18,6 +18,8 @@ from tessera.operators.joins import broadcast_if_small
 WIDTH = 5
 SLACK = 1
 BLOCK = 256
+#: More words than a line can hold.
+MAX_WORDS = 1 << 30
 #: White space inside a line other than the blank.
 OTHER_GAP = r"[\x09\x0B-\x0D]"
 
@@ -25,9 +27,11 @@ OTHER_GAP = r"[\x09\x0B-\x0D]"
 def with_runs(lines: DataFrame) -> DataFrame:
     """``lines`` with ``runs``, the sorted distinct hashes of all runs of five of its ``words``,
     and their number ``n``. Each word is hashed once. A line with fewer words has one run."""
-    one = F.col("_one")
-    run = F.transform(F.slice(one, F.lit(1), F.greatest(F.size(one) - WIDTH + 1, F.lit(1))),
-                      lambda h, i: F.xxhash64(h, *[F.get(one, i + k) for k in range(1, WIDTH)]))
+    # A run is a row of the word hashes and their shifted copies. Zipped arrays are built at once, while
+    # looking up each neighbour of a word by its place costs more than the hashing itself.
+    shifted = F.arrays_zip(*[F.slice("_one", k + 1, MAX_WORDS) for k in range(WIDTH)])
+    full = F.slice(shifted, F.lit(1), F.greatest(F.size("_one") - WIDTH + 1, F.lit(1)))
+    run = F.transform(full, lambda words: F.xxhash64(words))
     return (lines.withColumn("_one", F.transform("words", lambda w: F.xxhash64(w)))
             .withColumn("runs", F.sort_array(F.array_distinct(run)))
             .withColumn("n", F.size("runs").cast("long")).drop("_one"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import line_dedup
 from tessera.llm import near_copies, vectors
 from tessera.llm.near_copies import group_documents, one_of_each
-from tessera.llm.repeated_lines import without_repeated_lines
+from tessera.llm.repeated_lines import with_runs, without_repeated_lines
 from tessera.llm.vectors import link_vectors
 
 DOCS = "doc_id long, text string"
@@ -93,6 +93,14 @@ def test_lines_match_brute_force(spark):
     assert got[90].text is None and got[91].text == ""
 
 
+def test_runs_of_short_and_long_lines(spark):
+    lines = [[f"w{i}" for i in range(n)] for n in range(1, 13)] + [["a", "b"] * 6]
+    got = {tuple(r.words): r for r in with_runs(spark.createDataFrame([(w,) for w in lines], "words array<string>")).collect()}
+    assert [got[tuple(w)].n for w in lines] == [len({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))}) for w in lines]
+    assert set(got[tuple(lines[5])].runs) < set(got[tuple(lines[6])].runs)
+    assert not set(got[tuple(lines[3])].runs) & set(got[tuple(lines[4])].runs)
+
+
 def test_no_short_line_of_a_copy_stays(spark):
     text = "one two three four five six\n\nAll rights reserved.\nof."
     docs = spark.createDataFrame([(1, text), (2, text), (3, "all  rights reserved.\nall rights"), (4, "of.\nof")], DOCS)
