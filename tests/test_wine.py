@@ -131,3 +131,12 @@ def test_random_forest_importance(spark, medium):
     assert len(rows) == 13 and any(r.selected for r in rows)
     assert abs(sum(r.importance for r in rows) - 1) < 1e-6
     assert rows[0].accuracy_all >= 0.9
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_nested_validation_searches_once(spark, small):
+    # The search is stored, so no plan that reads it holds or repeats it.
+    assert "CoGroup" not in plan_of(wine.nested_predictions(wine.complete(wine.samples(spark, small))))
