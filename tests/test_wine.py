@@ -140,3 +140,13 @@ def plan_of(df):
 def test_nested_validation_searches_once(spark, small):
     # The search is stored, so no plan that reads it holds or repeats it.
     assert "CoGroup" not in plan_of(wine.nested_predictions(wine.complete(wine.samples(spark, small))))
+
+
+def test_noise_robustness_reads_one_row_per_fold(spark, small):
+    got = wine.wine_noise_robustness(spark, small)
+    assert "parquet" not in plan_of(got).lower()
+    rows = got.collect()
+    assert sorted((r.variant, r.fold) for r in rows) == [(v, f) for v in ("clean", "noisy") for f in range(5)]
+    for v in ("clean", "noisy"):
+        own = [r for r in rows if r.variant == v]
+        assert abs(own[0].mean_accuracy - sum(r.accuracy for r in own) / 5) < 1e-12
