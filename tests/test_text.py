@@ -143,3 +143,9 @@ def test_product_features_leave_two_tables(spark, small):
     paths = products.cascade(test, others, *products.fit_tree(train, features, size))
     assert "term#" not in paths._jdf.queryExecution().optimizedPlan().toString()
     assert paths.count() == test.count() > 0
+
+
+def test_tfidf_deals_out_the_terms_once_by_term_and_once_by_listing(spark, small):
+    """Counting listings and weighing terms share one shuffle of the terms."""
+    plan = products.product_tfidf(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(term") == 1 and "Join" not in plan
