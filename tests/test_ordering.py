@@ -30,3 +30,11 @@ def test_rows_of_one_range_are_not_all_rows(spark):
     ranged = df.repartitionByRange(8, "lead", "id")
     assert ranged.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10000
     assert ordered_position(df, ["lead", "id"]).filter("position != id + 1").isEmpty()
+
+
+def test_positions_from_many_ranges_need_no_second_shuffle(spark):
+    """Each range is numbered where it is stored, so no task holds several of them."""
+    ranked = ordered_position(spark.range(20000).select((F.col("id") * 7 % 20000).alias("id")), ["id"], ranges=40)
+    assert ranked.filter("position != id + 1").isEmpty() and ranked.count() == 20000
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_range" not in plan.split("BroadcastExchange")[0]

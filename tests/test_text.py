@@ -149,3 +149,16 @@ def test_tfidf_deals_out_the_terms_once_by_term_and_once_by_listing(spark, small
     """Counting listings and weighing terms share one shuffle of the terms."""
     plan = products.product_tfidf(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(term") == 1 and "Join" not in plan
+
+
+def test_vocabulary_of_a_large_input_is_sorted_in_more_ranges(spark, small, monkeypatch):
+    """With little of the files to a task, there are more ranges than the session has partitions."""
+    from tessera import session
+    ranges = []
+    position = text.ordered_position
+    monkeypatch.setattr(session, "SPREAD_BYTES", 2000)
+    monkeypatch.setattr(text, "ordered_position", lambda *a, **kw: ranges.append(kw["ranges"]) or position(*a, **kw))
+    rows = products.product_vocabulary(spark, small).sort("term_index").collect()
+    assert ranges[0] > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [r.term_index for r in rows] == list(range(len(rows)))
+    assert [r.term for r in rows] == sorted(r.term for r in rows)
