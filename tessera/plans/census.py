@@ -31,6 +31,9 @@ RARE_COUNTRIES = ["Holand-Netherlands"]
 # Group column and the measure averaged over it.
 GROUP_MEANS = [("marital_status", "capital_gain"), ("occupation", "capital_gain"),
                ("income", "educational_num"), ("income", "hours_per_week")]
+# Bytes of the export's files in one partition of the modelling rows. Tree ensembles keep about 1 KB a
+# row in memory, some 60 times what the row takes in the files.
+MODEL_PART_BYTES = 1 << 20
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
 
@@ -162,7 +165,7 @@ def census_random_split(spark: SparkSession, root: str) -> DataFrame:
 
 def modelling_frame(spark: SparkSession, root: str) -> DataFrame:
     """Clean rows with the binary label (1.0 for '>50K') and the train/test split."""
-    df = clean_census(spread(census(spark, root), "record_id")).withColumn(
+    df = clean_census(spread(census(spark, root), "record_id", MODEL_PART_BYTES)).withColumn(
         "label", (F.col("income") == ">50K").cast("double"))
     return with_split(df)
 

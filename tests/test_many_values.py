@@ -75,3 +75,15 @@ def test_spread_adds_partitions_with_the_input(spark, tmp_path, monkeypatch):
     assert session.spread(rows, "id").rdd.getNumPartitions() == cores
     monkeypatch.setattr(session, "SPREAD_BYTES", 2000)
     assert session.spread(rows, "id").rdd.getNumPartitions() > 4 * cores
+
+
+def test_modelling_rows_are_dealt_to_small_partitions(spark, small, tmp_path):
+    """Tree ensembles hold far more of a row than its files do, so 5 MB of records make more partitions
+    than there are cores."""
+    from tessera.plans import census
+    few = census.census(spark, small).filter("native_country <> '?' AND workclass <> '?' AND occupation <> '?'").limit(10)
+    many = few.drop("record_id", "fnlwgt").crossJoin(spark.range(60_000).select("id")).withColumns(
+        {"record_id": F.monotonically_increasing_id(), "fnlwgt": F.xxhash64("id", "age")}).drop("id")
+    many.coalesce(1).write.parquet(f"{tmp_path}/census_records.parquet")
+    frame = census.modelling_frame(spark, str(tmp_path))
+    assert frame.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
